@@ -179,7 +179,7 @@ def conform_index_history(history: DataFrame) -> DataFrame:
     """
     text = F.col("base_period")
     iso = text.rlike(r"^\d{4}-\d{2}-\d{2}$")
-    parsed = F.when(iso, F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    parsed = F.when(iso, F.try_to_date(text, "yyyy-MM-dd"))
     return history.select(
         "id",
         "computed_at_utc",
