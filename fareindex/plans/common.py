@@ -7,18 +7,31 @@ one Parquet table per name (``fare_observations.parquet`` and so on).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fareindex.operators.clean import flag_observations, usable
 from fareindex.operators.serving import latest_index
-from fareindex.session import use_utc
+from fareindex.session import table_path, use_utc
 from fareindex.sources.tables import read_table
 
 # Run instant used when a plan is run without one (the scheduler passes its own).
 DEFAULT_BATCH_TIME = dt.datetime(2026, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
+def store_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Where a job over the tables in ``tables_dir`` stores its table ``name``.
+
+    Stored tables are kept apart per input folder, so jobs over different
+    inputs never read each other's results.
+    """
+    folder = os.path.abspath(tables_dir).rstrip("/")
+    key = f"{os.path.basename(folder)}-{hashlib.sha1(folder.encode()).hexdigest()[:10]}"
+    return table_path(spark, key, name)
+
+
 def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, tables_dir, "fare_observations")

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from fareindex.operators import clean as C
 from fareindex.operators import index as I
-from fareindex.plans.common import CLEAN_CTES, DEFAULT_BATCH_TIME, usable_rows
-from fareindex.session import table_path
+from fareindex.plans.common import CLEAN_CTES, DEFAULT_BATCH_TIME, store_path, usable_rows
 from fareindex.sources.tables import write_partition
 
 INDEX_TABLE = "route_index"
@@ -32,7 +31,7 @@ def compute_route_index(spark: SparkSession, tables_dir: str,
                         batch_time: dt.datetime = DEFAULT_BATCH_TIME) -> DataFrame:
     """Route index of one run from usable cleaned rows, appended to the index table."""
     rows = I.route_index(usable_rows(spark, tables_dir), batch_time)
-    return append_index_rows(rows, table_path(spark, INDEX_TABLE), batch_time)
+    return append_index_rows(rows, store_path(spark, tables_dir, INDEX_TABLE), batch_time)
 
 
 _ROUTE_INDEX_BODY = """

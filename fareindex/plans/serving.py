@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareindex.operators import serving as S
-from fareindex.plans.common import CLEAN_CTES, LATEST_CTE, LATEST_ONLY_CTES, index_history, latest, usable_rows
-from fareindex.session import table_path
+from fareindex.plans.common import (
+    CLEAN_CTES,
+    LATEST_CTE,
+    LATEST_ONLY_CTES,
+    index_history,
+    latest,
+    store_path,
+    usable_rows,
+)
 from fareindex.sources.tables import read_table
 
 INDEX_JSON_FOLDER = "index_latest_json"
@@ -25,7 +32,7 @@ select id, origin, destination, computed_at_utc, base_period, index_value, n_obs
 def index_latest_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest index per route as JSON records, also written as text files for the serving layer."""
     records = S.latest_index_json(latest(spark, tables_dir))
-    out = table_path(spark, INDEX_JSON_FOLDER)
+    out = store_path(spark, tables_dir, INDEX_JSON_FOLDER)
     records.select("record").write.mode("overwrite").text(out)
     return records
 
@@ -141,7 +148,7 @@ left join f on l.origin = f.origin and l.destination = f.destination
 
 def index_history_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conformed index history, written as its own table (created when absent, replaced otherwise)."""
-    out = table_path(spark, CONFORMED_HISTORY_TABLE)
+    out = store_path(spark, tables_dir, CONFORMED_HISTORY_TABLE)
     S.conform_index_history(index_history(spark, tables_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
