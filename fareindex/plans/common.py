@@ -21,14 +21,19 @@ from fareindex.sources.tables import read_table
 DEFAULT_BATCH_TIME = dt.datetime(2026, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
+# Layout version of stored tables and stream checkpoints. Raised whenever a
+# job's stored state changes meaning, so old state is never resumed.
+STORE_VERSION = 2
+
+
 def store_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     """Where a job over the tables in ``tables_dir`` stores its table ``name``.
 
-    Stored tables are kept apart per input folder, so jobs over different
-    inputs never read each other's results.
+    Stored tables are kept apart per input folder (and layout version), so
+    jobs over different inputs never read each other's results.
     """
     folder = os.path.abspath(tables_dir).rstrip("/")
-    key = f"{os.path.basename(folder)}-{hashlib.sha1(folder.encode()).hexdigest()[:10]}"
+    key = f"{os.path.basename(folder)}-{hashlib.sha1(folder.encode()).hexdigest()[:10]}-v{STORE_VERSION}"
     return table_path(spark, key, name)
 
 
