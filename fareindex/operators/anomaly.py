@@ -164,4 +164,4 @@ def static_z_alerts(usable_rows: DataFrame, threshold: float = STATIC_Z_THRESHOL
         F.round(F.abs("z"), 2).alias("z"),
         F.round(100 * (F.col("price_d") - F.col("mu")) / F.col("mu"), 1).alias("dev_pct"),
         F.when(F.col("price_d") > F.col("mu"), "SPIKE").otherwise("DROP").alias("kind"),
-    ).orderBy(F.desc("z"))
+    ).orderBy(F.desc("z"), "id")

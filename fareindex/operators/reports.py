@@ -273,5 +273,5 @@ def platform_avg(latest_fares: DataFrame) -> DataFrame:
     return (
         latest_fares.groupBy("airline")
         .agg(F.floor(F.avg(_price()) + 0.5).cast("bigint").alias("avg_price"))
-        .orderBy(F.desc("avg_price"))
+        .orderBy(F.desc("avg_price"), F.asc_nulls_first("airline"))
     )

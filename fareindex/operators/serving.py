@@ -141,7 +141,7 @@ def route_metrics(latest: DataFrame, usable_rows: DataFrame) -> DataFrame:
             "min_fare",
             "max_fare",
         )
-        .orderBy(F.desc("cpi"))
+        .orderBy(F.desc("cpi"), "origin", "destination")
     )
 
 

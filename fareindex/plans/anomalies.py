@@ -63,7 +63,7 @@ k as (select *, row_number() over (partition by origin, destination order by obs
 select id, origin || ' → ' || destination as route, airline, p as price, round_even(mu, 0)::bigint as expected,
        round(abs(zz), 2) as z, round(100 * (p - mu) / mu, 1) as dev_pct,
        case when p > mu then 'SPIKE' else 'DROP' end as kind
-from k where rn <= 2 order by abs(zz) desc
+from k where rn <= 2 order by round(abs(zz), 2) desc, id
 """
 
 

@@ -167,7 +167,7 @@ PLATFORM_AVG_SQL = CLEAN_CTES + """
   where coalesce(is_duplicate, false) = false and coalesce(is_outlier, false) = false and price is not null
   order by observed_at_utc desc, id desc limit 5000)
 select airline, floor(avg(price::double) + 0.5)::bigint as avg_price from served group by airline
-order by avg_price desc
+order by avg_price desc, airline nulls first
 """
 
 

@@ -128,7 +128,7 @@ select l.origin, l.destination, l.index_value as cpi, l.index_value - 100 as cha
             when l.index_value < 95 then 'LOW' else 'NORMAL' end as label,
        coalesce(f.n_obs, 0) as n_obs, coalesce(f.n_airlines, 0) as n_airlines, f.mean_fare, f.min_fare, f.max_fare
 from latest l left join f using (origin, destination)
-order by cpi desc
+order by cpi desc, origin, destination
 """
 
 
