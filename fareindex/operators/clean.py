@@ -8,8 +8,9 @@ Plan shape (chosen for skewed data, where one route or one key may hold a
 large share of all rows):
 
 * Duplicates: the first row of each duplicate key is found with an
-  aggregate (``min`` of ``(observed_at_utc, id)``), which Spark combines
-  map-side, so a hot key never gathers its rows in one task. The winners are
+  aggregate (``min`` of ``(observed_at_utc, id)`` packed in one decimal),
+  which Spark combines map-side in a hash aggregate, so a hot key never
+  gathers its rows in one task. The winners are
   joined back on ``id``, which is unique and spreads evenly.
 * Outliers: exact quartiles per (route, departure day) with the ``percentile``
   aggregate, also combined map-side (its buffer is a value -> count map, so it
@@ -34,6 +35,26 @@ IQR_FENCE = 1.5
 MIN_PRICES_FOR_OUTLIERS = 4
 
 
+# 10**19 exceeds every BIGINT id, so ``micros * 10**19 + id`` keeps the order of
+# ``(observed_at_utc, id)`` in one DECIMAL(38,0) (timestamps need at most 17 digits).
+_ID_SPAN = "10000000000000000000"
+
+
+def time_id_order(ts: str = "observed_at_utc", ident: str = "id") -> Column:
+    """One DECIMAL(38,0) number that sorts like ``(ts, id)`` for non-negative ids.
+
+    Taking its ``min`` keeps the aggregate hash-based (a struct minimum would
+    force a sort-based aggregate).
+    """
+    span = F.lit(_ID_SPAN).cast("decimal(38,0)")
+    return F.unix_micros(F.col(ts)).cast("decimal(38,0)") * span + F.col(ident).cast("decimal(38,0)")
+
+
+def id_of_order(order: Column) -> Column:
+    """The id part of :func:`time_id_order`."""
+    return (order % F.lit(_ID_SPAN).cast("decimal(38,0)")).cast("bigint")
+
+
 def first_of_keys(obs: DataFrame) -> DataFrame:
     """``first_id``: the id of the first row of every duplicate key.
 
@@ -41,9 +62,9 @@ def first_of_keys(obs: DataFrame) -> DataFrame:
     observation; NULLs equal NULLs (grouping treats them alike). The first row
     is the least ``(observed_at_utc, id)``.
     """
-    keyed = obs.select("id", "observed_at_utc", *DUPLICATE_KEY[:-1], hour_bucket().alias("hour_bucket"))
-    firsts = keyed.groupBy(*DUPLICATE_KEY).agg(F.min(F.struct("observed_at_utc", "id"))["id"].alias("first_id"))
-    return firsts.select("first_id")
+    keyed = obs.select(*DUPLICATE_KEY[:-1], hour_bucket().alias("hour_bucket"), time_id_order().alias("o"))
+    firsts = keyed.groupBy(*DUPLICATE_KEY).agg(F.min("o").alias("first"))
+    return firsts.select(id_of_order(F.col("first")).alias("first_id"))
 
 
 def duplicate_flags(obs: DataFrame) -> DataFrame:

@@ -11,11 +11,14 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fareindex.operators.clean import flag_observations, usable
 from fareindex.operators.serving import latest_index
+from fareindex.schema import RAW_SCHEMA
 from fareindex.session import table_path, use_utc
-from fareindex.sources.tables import read_table
+from fareindex.sources.tables import path_exists, read_table, table_location
 
 # Run instant used when a plan is run without one (the scheduler passes its own).
 DEFAULT_BATCH_TIME = dt.datetime(2026, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -42,9 +45,41 @@ def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "fare_observations")
 
 
+FLAGGED_SCHEMA = T.StructType(
+    RAW_SCHEMA.fields
+    + [T.StructField("is_duplicate", T.BooleanType()), T.StructField("is_outlier", T.BooleanType())]
+)
+FLAGS_TABLE = "observation_flags"
+
+
+def raw_version(spark: SparkSession, tables_dir: str) -> str:
+    """Fingerprint of the raw observation files: their paths, sizes and modification times.
+
+    Only file metadata is read (the content column is pruned), and it is
+    reduced to one row on the executors.
+    """
+    files = spark.read.format("binaryFile").load(table_location(tables_dir, "fare_observations"))
+    row = files.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("length").alias("bytes"),
+        F.max("modificationTime").alias("mtime"),
+        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h"),
+    ).first()
+    return hashlib.sha1(repr(tuple(row)).encode()).hexdigest()[:16]
+
+
 def flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw observations with duplicate and outlier flags (the clean rules)."""
-    return flag_observations(observations(spark, tables_dir))
+    """Raw observations with duplicate and outlier flags (the clean rules).
+
+    The flags of one version of the raw files are computed once and stored;
+    every query over the same files reads that table, so the reporting
+    queries scan one table with pushed-down filters instead of repeating the
+    flagging shuffles. New or changed raw files give a new version.
+    """
+    path = store_path(spark, tables_dir, f"{FLAGS_TABLE}/{raw_version(spark, tables_dir)}")
+    if not path_exists(spark, path):
+        flag_observations(observations(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.schema(FLAGGED_SCHEMA).parquet(path)
 
 
 def usable_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
