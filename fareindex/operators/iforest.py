@@ -41,18 +41,63 @@ def average_path_length(n: np.ndarray | float) -> np.ndarray:
     return out
 
 
-def _grow(sample: np.ndarray, depth: int, limit: int, rng: np.random.Generator,
-          cuts: list[float], leaf_len: list[float]) -> None:
-    """In-order growth of one 1-D isolation tree: ``cuts`` are sorted split points,
-    ``leaf_len`` the path length of each leaf between them."""
-    lo, hi = sample.min(), sample.max()
-    if depth >= limit or sample.size <= 1 or lo == hi:
-        leaf_len.append(depth + float(average_path_length(np.array([sample.size]))[0]))
-        return
-    cut = rng.uniform(lo, hi)
-    _grow(sample[sample < cut], depth + 1, limit, rng, cuts, leaf_len)
-    cuts.append(cut)
-    _grow(sample[sample >= cut], depth + 1, limit, rng, cuts, leaf_len)
+def grow_forest(samples: np.ndarray, limit: int, rng: np.random.Generator) -> tuple[np.ndarray, ...]:
+    """Grow one 1-D isolation tree per row of ``samples`` (each row sorted, values in [0, 1]).
+
+    Trees grow level by level for all trees at once: every open node is an
+    index range of its tree's sorted sample; a cut is drawn uniformly between
+    the node's smallest and largest value, and the sample splits at it. A node
+    closes at the depth limit, with one value left, or when all its values are
+    equal; its path length is its depth plus the expected depth of the points
+    it still holds.
+
+    Returns leaves as ``(tree, lower bound, path length)``: within a tree the
+    leaves partition the line, each covering ``[lower, next lower)``.
+    """
+    n_trees, psi = samples.shape
+    stride = 4.0  # values and cuts lie in [0, 1]; tree t is shifted by t * stride
+    flat = (samples + np.arange(n_trees)[:, None] * stride).ravel()
+    tree = np.arange(n_trees)
+    lo_i = np.zeros(n_trees, dtype=np.int64)
+    hi_i = np.full(n_trees, psi, dtype=np.int64)
+    lower = np.full(n_trees, -1.0)
+    out_tree, out_lower, out_len = [], [], []
+    for depth in range(limit + 1):
+        size = hi_i - lo_i
+        lo_v = samples[tree, np.minimum(lo_i, psi - 1)]
+        hi_v = samples[tree, np.maximum(hi_i - 1, 0)]
+        leaf = (depth >= limit) | (size <= 1) | (lo_v == hi_v)
+        out_tree.append(tree[leaf])
+        out_lower.append(lower[leaf])
+        out_len.append(depth + average_path_length(size[leaf]))
+        keep = ~leaf
+        if not keep.any():
+            break
+        tree, lo_i, hi_i, lower, lo_v, hi_v = tree[keep], lo_i[keep], hi_i[keep], lower[keep], lo_v[keep], hi_v[keep]
+        cut = lo_v + rng.random(tree.size) * (hi_v - lo_v)
+        split = np.searchsorted(flat, cut + tree * stride, side="left") - tree * psi
+        split = np.clip(split, lo_i, hi_i)
+        tree = np.concatenate([tree, tree])
+        lo_i, hi_i = np.concatenate([lo_i, split]), np.concatenate([split, hi_i])
+        lower = np.concatenate([lower, cut])
+    t, lw, ln = np.concatenate(out_tree), np.concatenate(out_lower), np.concatenate(out_len)
+    order = np.lexsort((lw, t))
+    return t[order], lw[order], ln[order]
+
+
+def mean_path_length(values: np.ndarray, leaves: tuple[np.ndarray, ...], n_trees: int,
+                     chunk: int = 20_000) -> np.ndarray:
+    """Mean path length of each value (in [0, 1]) over all trees."""
+    t, lower, length = leaves
+    stride = 4.0
+    keys = lower + t * stride
+    out = np.empty(values.size)
+    shifts = np.arange(n_trees)[:, None] * stride
+    for a in range(0, values.size, chunk):
+        v = values[a:a + chunk]
+        idx = np.searchsorted(keys, v[None, :] + shifts, side="right") - 1
+        out[a:a + chunk] = length[idx].mean(axis=0)
+    return out
 
 
 def _weighted_quantile(values: np.ndarray, weights: np.ndarray, q: float) -> float:
@@ -69,22 +114,25 @@ def _weighted_quantile(values: np.ndarray, weights: np.ndarray, q: float) -> flo
 
 def score_histogram(prices: np.ndarray, counts: np.ndarray, n_trees: int, sample_size: int,
                     contamination: float, rng: np.random.Generator) -> tuple[np.ndarray, float]:
-    """Anomaly score per distinct price and the flag threshold for one route."""
+    """Anomaly score per distinct price and the flag threshold for one route.
+
+    Each tree's sample is drawn without replacement from the route's rows
+    (the multiset the histogram describes); prices are scaled to [0, 1],
+    which leaves uniform cuts, and so the trees, unchanged.
+    """
     total = int(counts.sum())
     psi = min(sample_size, total)
     limit = int(np.ceil(np.log2(max(psi, 2))))
+    lo, hi = prices.min(), prices.max()
+    scaled = (prices - lo) / (hi - lo) if hi > lo else np.zeros_like(prices)
     ends = np.cumsum(counts)
-    depth_sum = np.zeros(prices.size)
-    for _ in range(n_trees):
+    samples = np.empty((n_trees, psi))
+    for k in range(n_trees):
         picks = rng.choice(total, size=psi, replace=False)
-        sample = prices[np.searchsorted(ends, picks, side="right")]
-        cuts: list[float] = []
-        leaf_len: list[float] = []
-        _grow(sample, 0, limit, rng, cuts, leaf_len)
-        leaf = np.searchsorted(np.asarray(cuts), prices, side="right")
-        depth_sum += np.asarray(leaf_len)[leaf]
-    mean_depth = depth_sum / n_trees
-    score = np.power(2.0, -mean_depth / float(average_path_length(np.array([psi]))[0] or 1.0))
+        samples[k] = np.sort(scaled[np.searchsorted(ends, picks, side="right")])
+    leaves = grow_forest(samples, limit, rng)
+    depth = mean_path_length(scaled, leaves, n_trees)
+    score = np.power(2.0, -depth / float(average_path_length(np.array([psi]))[0] or 1.0))
     threshold = _weighted_quantile(score, counts.astype(float), 1.0 - contamination)
     return score, threshold
 
