@@ -32,6 +32,33 @@ def daily_sums(rows: DataFrame, keys: list[str], day: Column, value: Column | No
     return rows.groupBy(*keys, day.alias("day")).agg(F.sum(value).alias("s"), F.count(value).alias("n"))
 
 
+def index_from_daily(daily: DataFrame, keys: list[str], geometric: bool = False,
+                     decimals: int = INDEX_DECIMALS) -> DataFrame:
+    """Base-period index from daily sums ``(keys, day, s, n)``; see :func:`base_period_index`.
+
+    Daily sums are additive, so they can be kept per partition of the input
+    and re-summed here, which lets a stream refresh the index from a small
+    sums table instead of rescanning rows.
+    """
+    per_key = daily.groupBy(*keys).agg(
+        F.min("day").alias("base_period"),
+        F.min_by(F.struct("s", "n"), F.col("day")).alias("base"),
+        F.sum("s").alias("total_s"),
+        F.sum("n").alias("n_observations"),
+    )
+    base_mean = per_key["base"]["s"] / per_key["base"]["n"]
+    current = per_key["total_s"] / per_key["n_observations"]
+    if geometric:
+        base_mean, current = F.exp(base_mean), F.exp(current)
+    return per_key.where(base_mean != 0).select(
+        *keys,
+        "base_period",
+        F.round(F.try_divide(100 * current, base_mean), decimals).alias("index_value"),
+        current.alias("current_mean"),
+        F.col("n_observations").cast("bigint").alias("n_observations"),
+    )
+
+
 def base_period_index(rows: DataFrame, keys: list[str], day: Column | None = None, geometric: bool = False,
                       decimals: int = INDEX_DECIMALS) -> DataFrame:
     """Index of each key's mean price against the mean of its earliest day.
@@ -51,30 +78,12 @@ def base_period_index(rows: DataFrame, keys: list[str], day: Column | None = Non
         value = F.ln(_price())
     else:
         value = _price()
-    d = daily_sums(rows, keys, day, value)
-    per_key = d.groupBy(*keys).agg(
-        F.min("day").alias("base_period"),
-        F.min_by(F.struct("s", "n"), F.col("day")).alias("base"),
-        F.sum("s").alias("total_s"),
-        F.sum("n").alias("n_observations"),
-    )
-    base_mean = per_key["base"]["s"] / per_key["base"]["n"]
-    current = per_key["total_s"] / per_key["n_observations"]
-    if geometric:
-        base_mean, current = F.exp(base_mean), F.exp(current)
-    return per_key.where(base_mean != 0).select(
-        *keys,
-        "base_period",
-        F.round(F.try_divide(100 * current, base_mean), decimals).alias("index_value"),
-        current.alias("current_mean"),
-        F.col("n_observations").cast("bigint").alias("n_observations"),
-    )
+    return index_from_daily(daily_sums(rows, keys, day, value), keys, geometric, decimals)
 
 
-def route_index(usable_rows: DataFrame, batch_time: dt.datetime) -> DataFrame:
-    """Route index rows of one run, stamped with the run instant."""
-    idx = base_period_index(usable_rows, ROUTE)
-    return idx.select(
+def stamp_run(index_rows: DataFrame, batch_time: dt.datetime) -> DataFrame:
+    """Route index rows in stored order, stamped with the run instant."""
+    return index_rows.select(
         "origin",
         "destination",
         F.lit(batch_time).cast("timestamp").alias("computed_at_utc"),
@@ -84,6 +93,11 @@ def route_index(usable_rows: DataFrame, batch_time: dt.datetime) -> DataFrame:
     )
 
 
+def route_index(usable_rows: DataFrame, batch_time: dt.datetime) -> DataFrame:
+    """Route index rows of one run, stamped with the run instant."""
+    return stamp_run(base_period_index(usable_rows, ROUTE), batch_time)
+
+
 def route_index_without_bands(usable_rows: DataFrame) -> DataFrame:
     """Route index over transacted prices only (published bands removed; NULL is not a band)."""
     rows = usable_rows.where(~F.coalesce(F.col("is_price_band"), F.lit(False)))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from fareindex.functions.columns import hour_bucket
+from fareindex.functions.columns import hour_bucket, utc_day
 from fareindex.operators import clean as C
 from fareindex.operators import index as I
 from fareindex.schema import DUPLICATE_KEY, IST_OFFSET_MINUTES, RAW_COLUMNS, RAW_SCHEMA, ROUTE
@@ -133,26 +133,39 @@ def clean_index_batch(raw_table: str, clean_table: str, index_table: str, batch_
     Duplicate keys and outlier groups both lie within one (route, departure
     date), so only the departure-date partitions that received rows are
     re-flagged and overwritten. The distinct departure dates of a micro-batch
-    (bounded by the calendar) select the partitions to read. The route index
-    is then recomputed from the clean table and written under this batch's id.
+    (bounded by the calendar) select the partitions to read. Daily price sums
+    of the usable rows are kept per departure-date partition next to the
+    clean table and replaced for the same partitions; the route index is
+    re-summed from them (one row per route, day and departure date) and
+    written under this batch's id.
     """
+    sums_table = clean_table.rstrip("/") + "_daily_sums"
+
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new = batch.select(*RAW_COLUMNS)
         append_new_rows(new.withColumn("dep", _dep_partition()), raw_table, partition_by="dep")
-        dates = [r[0] for r in new.select("departure_date").distinct().collect()]
-        if not dates and not path_exists(spark, clean_table):
+        deps = sorted(r[0] for r in new.select(_dep_partition()).distinct().collect())
+        if not deps:
             return
+        touched = F.col("dep").isin(deps)
         raw = spark.read.parquet(raw_table)
-        known = [d for d in dates if d is not None]
-        touched = F.col("departure_date").isin(known) if known else F.lit(False)
-        if any(d is None for d in dates):
-            touched = touched | F.col("departure_date").isNull()
         clean = C.clean_observations(raw.where(touched).select(*RAW_COLUMNS), batch_time)
         write_partition(clean.withColumn("dep", _dep_partition()), clean_table, "dep")
-        stored = spark.read.parquet(clean_table).drop("dep")
-        index_rows = I.route_index(C.usable(stored), batch_time)
+        touched_clean = spark.read.parquet(clean_table).where(touched)
+        sums = I.daily_sums(C.usable(touched_clean), [*ROUTE, "dep"], utc_day())
+        # One empty row per touched partition, so a partition left without
+        # usable rows is still replaced rather than keeping its old sums.
+        markers = new.select(_dep_partition().alias("dep")).distinct().select(
+            F.lit(None).cast("string").alias("origin"), F.lit(None).cast("string").alias("destination"),
+            "dep", F.lit(None).cast("date").alias("day"), F.lit(0.0).alias("s"), F.lit(0).cast("bigint").alias("n"))
+        write_partition(sums.unionByName(markers), sums_table, "dep")
+        daily = (
+            spark.read.parquet(sums_table).where(F.col("n") > 0)
+            .groupBy(*ROUTE, "day").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
+        )
+        index_rows = I.stamp_run(I.index_from_daily(daily, ROUTE), batch_time)
         write_partition(index_rows.withColumn("batch_id", F.lit(batch_id)), index_table, "batch_id")
 
     return process
