@@ -166,7 +166,11 @@ def clean_index_batch(raw_table: str, clean_table: str, index_table: str, batch_
             .groupBy(*ROUTE, "day").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
         )
         index_rows = I.stamp_run(I.index_from_daily(daily, ROUTE), batch_time)
-        write_partition(index_rows.withColumn("batch_id", F.lit(batch_id)), index_table, "batch_id")
+        # A marker row records that this batch ran even when it leaves no route indexed.
+        marker = index_rows.limit(0).unionByName(
+            spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in index_rows.schema.fields]))
+        write_partition(index_rows.unionByName(marker).withColumn("batch_id", F.lit(batch_id)), index_table,
+                        "batch_id")
 
     return process
 
@@ -178,10 +182,10 @@ def start_clean_index(stream: DataFrame, raw_table: str, clean_table: str, index
 
 
 def read_latest_index(spark: SparkSession, index_table: str) -> DataFrame:
-    """Index rows written by the latest micro-batch."""
+    """Index rows written by the latest micro-batch (its marker row left out)."""
     rows = spark.read.parquet(index_table)
     last = rows.select(F.max("batch_id")).scalar()
-    return rows.where(F.col("batch_id") == last).drop("batch_id")
+    return rows.where((F.col("batch_id") == last) & F.col("origin").isNotNull()).drop("batch_id")
 
 
 # --- rolling z alerts -----------------------------------------------------------

@@ -88,3 +88,32 @@ def test_stream_clean_index(spark, tmp_path, tables_odd):
     got = got.select("origin", "destination", "base_period", "index_value", "n_observations")
     assert diff(spark_rows(got), _oracle(tables_odd, STREAM_CLEAN_INDEX_SQL.replace(
         "with _b as", "with _b as").replace("from fare_observations", "from fare_observations"))) is None
+
+
+def test_stream_index_drops_a_route_whose_only_usable_row_turns_duplicate(spark, tmp_path):
+    import datetime as dt
+    from decimal import Decimal
+
+    from fareindex.schema import RAW_SCHEMA
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    raw, clean, index, ck = (str(tmp_path / n) for n in ("raw", "clean", "index", "ck"))
+
+    def row(i, minute, price):
+        return (i, dt.datetime(2025, 3, 1, 10, minute, tzinfo=dt.timezone.utc), "tier1_google_flights", "s", "KVR",
+                "TPZ", dt.date(2025, 3, 10), 9, "A", "economy", price, "INR", False, "r")
+
+    def run(rows, name):
+        staging = tmp_path / f"staging-{name}"
+        spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1).write.parquet(str(staging))
+        part = next(p for p in os.listdir(staging) if p.startswith("part-") and p.endswith(".parquet"))
+        os.replace(staging / part, landing / name)
+        J.start_clean_index(J.observation_stream(spark, str(landing)), raw, clean, index, ck, t).awaitTermination()
+        return J.read_latest_index(spark, index).collect()
+
+    first = run([row(1, 30, Decimal("100.00"))], "a.parquet")
+    assert [(r["origin"], r["index_value"], r["n_observations"]) for r in first] == [("KVR", 100.0, 1)]
+    # A later-arriving row observed earlier in the same hour takes over the key; its price is missing.
+    assert run([row(2, 5, None)], "b.parquet") == []
