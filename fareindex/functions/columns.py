@@ -45,6 +45,27 @@ def booking_window(departure: str | Column = "departure_date", ts: str | Column
     return F.datediff(_col(departure), utc_day(ts))
 
 
+def departure_from_window(window_days: str | Column = "booking_window_days",
+                          ts: str | Column = "observed_at_utc") -> Column:
+    """Departure date searched for a booking window: UTC observation date plus the window in days."""
+    return F.date_add(utc_day(ts), _col(window_days))
+
+
+def provenance_key(prefix: str | Column | None = None) -> Column:
+    """Provenance text ``[prefix_]<origin><destination>_<departure ISO>_<observed ISO UTC>``."""
+    core = F.concat(
+        F.col("origin"), F.col("destination"), F.lit("_"), F.date_format("departure_date", "yyyy-MM-dd"),
+        F.lit("_"), iso_utc_text(),
+    )
+    return core if prefix is None else F.concat(_col(prefix), F.lit("_"), core)
+
+
+def route_from_label(label: str | Column = "route", sep: str = ROUTE_ARROW) -> tuple[Column, Column]:
+    """Origin and destination codes of a route label made by :func:`route_label`."""
+    parts = F.split(_col(label), F.lit(sep), 2)
+    return parts.getItem(0), parts.getItem(1)
+
+
 def route_label(origin: str | Column = "origin", destination: str | Column = "destination",
                 sep: str = ROUTE_ARROW) -> Column:
     """Display label of a route, e.g. ``KVR → TPZ``."""

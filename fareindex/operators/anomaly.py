@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareindex.functions.columns import route_label, utc_day
+from fareindex.operators.iforest import iforest_flags
 from fareindex.schema import ROUTE
 
 ROLLING_ROWS = 10
@@ -165,3 +166,17 @@ def static_z_alerts(usable_rows: DataFrame, threshold: float = STATIC_Z_THRESHOL
         F.round(100 * (F.col("price_d") - F.col("mu")) / F.col("mu"), 1).alias("dev_pct"),
         F.when(F.col("price_d") > F.col("mu"), "SPIKE").otherwise("DROP").alias("kind"),
     ).orderBy(F.desc("z"), "id")
+
+
+SCAN_METHODS = ("rolling_z", "static_z", "iforest")
+
+
+def scan_anomalies(usable_rows: DataFrame, method: str = "rolling_z") -> DataFrame:
+    """Run one of the anomaly scans by name: ``rolling_z``, ``static_z`` or ``iforest``."""
+    if method == "rolling_z":
+        return rolling_z_alerts(usable_rows)
+    if method == "static_z":
+        return static_z_alerts(usable_rows)
+    if method == "iforest":
+        return iforest_flags(usable_rows).where(F.col("is_anomaly"))
+    raise ValueError(f"unknown anomaly scan {method!r}; choose one of {SCAN_METHODS}")

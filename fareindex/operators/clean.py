@@ -55,6 +55,11 @@ def id_of_order(order: Column) -> Column:
     return (order % F.lit(_ID_SPAN).cast("decimal(38,0)")).cast("bigint")
 
 
+def observations_since(obs: DataFrame, since: dt.datetime) -> DataFrame:
+    """Observations at or after ``since`` (inclusive); the filter reaches the Parquet scan."""
+    return obs.where(F.col("observed_at_utc") >= F.lit(since))
+
+
 def first_of_keys(obs: DataFrame) -> DataFrame:
     """``first_id``: the id of the first row of every duplicate key.
 

@@ -28,6 +28,43 @@ def read_table(spark: SparkSession, base_dir: str, name: str, schema: T.StructTy
     return spark.read.schema(schema).parquet(table_location(base_dir, name))
 
 
+def read_table_or_empty(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, but a missing table reads as an empty result with the declared schema."""
+    if not path_exists(spark, table_location(base_dir, name)):
+        return empty_frame(spark, TABLE_SCHEMAS[name])
+    return read_table(spark, base_dir, name)
+
+
+def read_source(spark: SparkSession, location: str, schema: T.StructType, fmt: str = "parquet",
+                options: dict[str, str] | None = None) -> DataFrame:
+    """Read a table stored as ``parquet``, ``csv`` (with header), ``json`` or ``jdbc``, with a declared schema.
+
+    For ``jdbc`` the location is the table name and ``options`` carry ``url``
+    and credentials; the declared schema's columns are selected and cast.
+    """
+    options = dict(options or {})
+    if fmt == "jdbc":
+        df = spark.read.format("jdbc").options(dbtable=location, **options).load()
+        return conform(df, schema)
+    reader = spark.read.schema(schema).options(**options)
+    if fmt == "csv":
+        reader = reader.option("header", "true")
+    return reader.format(fmt).load(location)
+
+
+def write_table(df: DataFrame, location: str, fmt: str = "parquet", mode: str = "append",
+                options: dict[str, str] | None = None) -> None:
+    """Write to ``parquet``, ``csv`` (header written once per file), ``json`` or ``jdbc`` (location = table)."""
+    options = dict(options or {})
+    if fmt == "jdbc":
+        df.write.format("jdbc").options(dbtable=location, **options).mode(mode).save()
+        return
+    writer = df.write.mode(mode).options(**options)
+    if fmt == "csv":
+        writer = writer.option("header", "true")
+    writer.format(fmt).save(location)
+
+
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty result with a declared schema (a missing table is not an error)."""
     return spark.createDataFrame([], schema)
