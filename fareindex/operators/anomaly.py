@@ -5,9 +5,10 @@ each row is compared with the mean and sample deviation of itself and up to
 nine preceding rows. A window partitioned by route alone would put a hot
 route in one task, so the scan runs in two bounded steps:
 
-1. Position: rows are numbered within (route, UTC day), and a per-day count
-   table (one row per route and day) gives each day's offset, so every row
-   gets its position ``p`` in the route.
+1. Position: rows are numbered within (route, UTC hour), and a per-hour
+   count table (one row per route and hour) gives each hour's offset, so
+   every row gets its position ``p`` in the route. The hour bounds the
+   numbering step by what one route collects in an hour.
 2. Blocks: positions are cut into blocks of ``block_rows``; the last nine rows
    of each block are also copied into the next block as context. The rolling
    window then runs per (route, block) and only the block's own rows are
@@ -22,7 +23,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareindex.functions.columns import route_label, utc_day
+from fareindex.functions.columns import route_label
 from fareindex.operators.iforest import iforest_flags
 from fareindex.schema import ROUTE
 
@@ -36,18 +37,22 @@ PROBE_SOURCE_DETAIL = "SYNTHETIC_TEST_ROW_NOT_REAL"
 DEFAULT_BLOCK_ROWS = 500_000
 
 
-def route_positions(rows: DataFrame) -> DataFrame:
-    """Adds ``pos``: 1-based position of each row in its route by ``(observed_at_utc, id)``."""
-    rows = rows.withColumn("_day", utc_day())
-    day_counts = rows.groupBy(*ROUTE, "_day").agg(F.count(F.lit(1)).alias("_n"))
-    w_days = Window.partitionBy(*ROUTE).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = day_counts.select(*ROUTE, "_day", F.coalesce(F.sum("_n").over(w_days), F.lit(0)).alias("_offset"))
-    in_day = F.row_number().over(Window.partitionBy(*ROUTE, "_day").orderBy("observed_at_utc", "id"))
+def route_positions(rows: DataFrame, unit: str = "hour") -> DataFrame:
+    """Adds ``pos``: 1-based position of each row in its route by ``(observed_at_utc, id)``.
+
+    Rows are numbered within (route, time bucket of ``unit``); the offsets of
+    the buckets come from a count table with one row per route and bucket.
+    """
+    rows = rows.withColumn("_bucket", F.date_trunc(unit, "observed_at_utc"))
+    counts = rows.groupBy(*ROUTE, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*ROUTE).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*ROUTE, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    in_bucket = F.row_number().over(Window.partitionBy(*ROUTE, "_bucket").orderBy("observed_at_utc", "id"))
     return (
-        rows.withColumn("_rn", in_day)
-        .join(offsets, [*ROUTE, "_day"])
+        rows.withColumn("_rn", in_bucket)
+        .join(offsets, [*ROUTE, "_bucket"])
         .withColumn("pos", F.col("_offset") + F.col("_rn"))
-        .drop("_day", "_rn", "_offset")
+        .drop("_bucket", "_rn", "_offset")
     )
 
 

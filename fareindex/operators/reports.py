@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareindex.functions.columns import ist_local_time, route_label
+from fareindex.operators.anomaly import route_positions
 from fareindex.operators.clean import is_usable_lenient
 from fareindex.schema import ROUTE
 
@@ -220,12 +221,17 @@ def distinct_routes(usable_rows: DataFrame) -> DataFrame:
 
 
 def route_fares(usable_rows: DataFrame, origin: str, destination: str) -> DataFrame:
-    """Time-ordered usable fares of one route, numbered from 1."""
+    """Time-ordered usable fares of one route, numbered from 1.
+
+    Numbering uses per-hour positions (see
+    :func:`fareindex.operators.anomaly.route_positions`), so a busy route is
+    not numbered in one task; the final order is a distributed sort.
+    """
     rows = usable_rows.where((F.col("origin") == origin) & (F.col("destination") == destination))
-    seq = F.row_number().over(Window.partitionBy(*ROUTE).orderBy("observed_at_utc", "id"))
-    return rows.select(
-        "id", seq.cast("bigint").alias("seq"), "observed_at_utc", "airline", "price", "booking_window_days",
-        "source_tier",
+    numbered = route_positions(rows)
+    return numbered.select(
+        "id", F.col("pos").cast("bigint").alias("seq"), "observed_at_utc", "airline", "price",
+        "booking_window_days", "source_tier",
     ).orderBy("seq")
 
 
