@@ -35,12 +35,31 @@ def _with_airline(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("airline").isNotNull())
 
 
+def _airline_route_sums(usable_rows: DataFrame) -> DataFrame:
+    """Rows, price sum, min and max per (airline, route): the pre-aggregate behind airline figures."""
+    return _with_airline(usable_rows).groupBy("airline", *ROUTE).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(_price()).alias("s"), F.min(_price()).alias("lo"),
+        F.max(_price()).alias("hi"),
+    )
+
+
 def airline_stats(usable_rows: DataFrame) -> DataFrame:
-    """Per airline: count, mean, min and max fare and distinct routes, busiest first."""
+    """Per airline: count, mean, min and max fare and distinct routes, busiest first.
+
+    Rows are first reduced to one per (airline, route), so the distinct-route
+    count is a plain count of those rows and no observation is duplicated
+    for a distinct aggregate.
+    """
+    per = _airline_route_sums(usable_rows)
     return (
-        _with_airline(usable_rows)
-        .groupBy("airline")
-        .agg(*_fare_stats(), F.count_distinct("origin", "destination").alias("n_routes"))
+        per.groupBy("airline")
+        .agg(
+            F.sum("n").alias("n_obs"),
+            (F.sum("s") / F.sum("n")).alias("mean_price"),
+            F.min("lo").alias("min_price"),
+            F.max("hi").alias("max_price"),
+            F.count(F.lit(1)).alias("n_routes"),
+        )
         .orderBy(F.desc("n_obs"), "airline")
     )
 
@@ -158,13 +177,15 @@ def route_airline_share(usable_rows: DataFrame) -> DataFrame:
 def route_hierarchy(usable_rows: DataFrame) -> DataFrame:
     """Route -> airline tree of counts and mean fares with each node's share of its parent.
 
-    One grouping-sets aggregation yields both levels; shares are computed on
-    the aggregated nodes.
+    Rows are reduced to one per (route, airline) first; one grouping-sets
+    aggregation over those yields both levels, and shares are computed on the
+    aggregated nodes.
     """
-    rows = _with_airline(usable_rows).select(route_label().alias("route"), "airline", _price().alias("p"))
-    g = rows.groupingSets([["route"], ["route", "airline"]], "route", "airline").agg(
-        F.count(F.lit(1)).alias("n_obs"),
-        F.avg("p").alias("mean_price"),
+    pairs = _with_airline(usable_rows).groupBy(route_label().alias("route"), "airline").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(_price()).alias("s"))
+    g = pairs.groupingSets([["route"], ["route", "airline"]], "route", "airline").agg(
+        F.sum("n").alias("n_obs"),
+        (F.sum("s") / F.sum("n")).alias("mean_price"),
         F.grouping_id().alias("level"),
     )
     is_route = F.col("level") == 1
@@ -252,18 +273,21 @@ def recent_fares(usable_rows: DataFrame, n: int = 50) -> DataFrame:
 def unknown_codes(observations: DataFrame, cities: DataFrame) -> DataFrame:
     """Airport codes used as origin or destination that the city dimension lacks.
 
-    A row with the same unknown code at both ends counts once.
+    A row with the same unknown code at both ends counts once. Rows are
+    counted per route first, so only one row per route is exploded.
     """
-    codes = observations.select(F.explode(F.array_distinct(F.array("origin", "destination"))).alias("code"))
+    routes = observations.groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("n"))
+    codes = routes.select(F.explode(F.array_distinct(F.array(*ROUTE))).alias("code"), "n")
     known = cities.select("code")
-    return codes.join(known, "code", "left_anti").groupBy("code").agg(F.count(F.lit(1)).alias("n_rows"))
+    return codes.join(known, "code", "left_anti").groupBy("code").agg(F.sum("n").alias("n_rows"))
 
 
 def headline_kpis(usable_rows: DataFrame, latest_index: DataFrame) -> DataFrame:
     """Usable rows, distinct routes and airlines, and the mean latest stored index (100 if none)."""
     mean_idx = latest_index.select(F.coalesce(F.avg("index_value"), F.lit(100.0))).scalar()
-    return usable_rows.agg(
-        F.count(F.lit(1)).alias("n_obs"),
+    per = usable_rows.groupBy(*ROUTE, "airline").agg(F.count(F.lit(1)).alias("n"))
+    return per.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_obs"),
         F.count_distinct("origin", "destination").alias("n_routes"),
         F.count_distinct("airline").alias("n_airlines"),
     ).select("*", mean_idx.alias("mean_latest_index"))

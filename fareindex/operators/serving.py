@@ -110,14 +110,20 @@ def status_list(latest: DataFrame, k: int = 9) -> DataFrame:
 
 
 def route_fare_stats(usable_rows: DataFrame) -> DataFrame:
-    """Per route: rows, distinct airlines and mean/min/max fare (one row per route)."""
+    """Per route: rows, distinct airlines and mean/min/max fare (one row per route).
+
+    Rows are reduced to one per (route, airline) first; distinct airlines are
+    then the non-null airline rows of that table.
+    """
     p = F.col("price").cast("double")
-    return usable_rows.groupBy(*ROUTE).agg(
-        F.count(F.lit(1)).alias("n_obs"),
-        F.count_distinct("airline").alias("n_airlines"),
-        F.avg(p).alias("mean_fare"),
-        F.min(p).alias("min_fare"),
-        F.max(p).alias("max_fare"),
+    per = usable_rows.groupBy(*ROUTE, "airline").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(p).alias("s"), F.min(p).alias("lo"), F.max(p).alias("hi"))
+    return per.groupBy(*ROUTE).agg(
+        F.sum("n").alias("n_obs"),
+        F.count("airline").alias("n_airlines"),
+        (F.sum("s") / F.sum("n")).alias("mean_fare"),
+        F.min("lo").alias("min_fare"),
+        F.max("hi").alias("max_fare"),
     )
 
 
