@@ -1,4 +1,7 @@
-"""Isolation-forest flags: held-out accuracy on injected extremes, contamination rate, skipped short routes."""
+"""Isolation-forest flags: held-out accuracy on injected extremes, contamination rate, skipped short routes.
+
+Prices are drawn at random for the test, with made-up extremes injected.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Table formats, empty tables, column helpers and the anomaly method switch."""
+"""Table formats, empty tables, column helpers and the anomaly method switch.
+
+Small rows built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

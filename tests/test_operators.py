@@ -1,4 +1,7 @@
-"""Hand-made corner cases and laws of the operators, on rows the tests build."""
+"""Hand-made corner cases and laws of the operators, on rows the tests build.
+
+The observations built here (carriers, routes, prices) are made up for the tests.
+"""
 
 from __future__ import annotations
 

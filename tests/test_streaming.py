@@ -101,6 +101,7 @@ def test_stream_index_drops_a_route_whose_only_usable_row_turns_duplicate(spark,
     t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
     raw, clean, index, ck = (str(tmp_path / n) for n in ("raw", "clean", "index", "ck"))
 
+    # Made-up observations for the test.
     def row(i, minute, price):
         return (i, dt.datetime(2025, 3, 1, 10, minute, tzinfo=dt.timezone.utc), "tier1_google_flights", "s", "KVR",
                 "TPZ", dt.date(2025, 3, 10), 9, "A", "economy", price, "INR", False, "r")
