@@ -21,6 +21,27 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(total_cores: int, partition_mb: int = 256) -> dict[str, str]:
+    """Settings for a large cluster run, given the executors' total cores.
+
+    Shuffles start with about three partitions per core and adaptive
+    execution merges them towards ``partition_mb``; scans split files into
+    pieces of the same size, so a task holds a few hundred MB whatever the
+    table size. Skewed partitions above five times the median (and above
+    ``partition_mb``) are split by adaptive execution.
+    """
+    size = f"{partition_mb}m"
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(max(3 * total_cores, 200)),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": size,
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    }
+
+
 def use_utc(spark: SparkSession) -> None:
     """All stored times are UTC; calendar functions must see them as such."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
