@@ -195,3 +195,23 @@ def conform_index_history(history: DataFrame) -> DataFrame:
         "index_value",
         "n_observations",
     )
+
+
+def index_run_changes(history: DataFrame) -> DataFrame:
+    """Per route: latest stored index, the one of the run before, and the change between them.
+
+    A run stored twice for a route counts once, with its greatest-id row.
+    The two most recent runs per route come from ``row_number() <= 2``,
+    which Spark cuts per partition before the shuffle. A route stored in one
+    run only has no previous value.
+    """
+    runs = history.groupBy(*ROUTE, "computed_at_utc").agg(F.max_by("index_value", "id").alias("index_value"))
+    recent = Window.partitionBy(*ROUTE).orderBy(F.desc("computed_at_utc"))
+    top2 = runs.withColumn("_k", F.row_number().over(recent)).where(F.col("_k") <= 2)
+    g = top2.groupBy(*ROUTE).agg(
+        F.max(F.when(F.col("_k") == 1, F.col("computed_at_utc"))).alias("computed_at_utc"),
+        F.max(F.when(F.col("_k") == 1, F.col("index_value"))).alias("index_value"),
+        F.max(F.when(F.col("_k") == 2, F.col("computed_at_utc"))).alias("previous_computed_at_utc"),
+        F.max(F.when(F.col("_k") == 2, F.col("index_value"))).alias("previous_index_value"),
+    )
+    return g.select("*", (F.col("index_value") - F.col("previous_index_value")).alias("change"))

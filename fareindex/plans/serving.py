@@ -162,3 +162,22 @@ select id, computed_at_utc, origin, destination,
        index_value, n_observations
 from route_index_history
 """
+
+
+def index_run_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change of each route's stored index since the run before its latest, for the status list arrows."""
+    return S.index_run_changes(index_history(spark, tables_dir))
+
+
+INDEX_RUN_CHANGES_SQL = """
+with runs as (select origin, destination, computed_at_utc, arg_max(index_value, id) as index_value
+              from route_index_history group by origin, destination, computed_at_utc),
+r as (select *, row_number() over (partition by origin, destination order by computed_at_utc desc) as k from runs)
+select origin, destination,
+       max(case when k = 1 then computed_at_utc end) as computed_at_utc,
+       max(case when k = 1 then index_value end) as index_value,
+       max(case when k = 2 then computed_at_utc end) as previous_computed_at_utc,
+       max(case when k = 2 then index_value end) as previous_index_value,
+       max(case when k = 1 then index_value end) - max(case when k = 2 then index_value end) as change
+from r where k <= 2 group by origin, destination
+"""
