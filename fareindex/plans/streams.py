@@ -1,7 +1,7 @@
 """Streaming queries: each runs its stream over the observation file until caught up, then reads its sink.
 
-The stream reads ``fare_observations.parquet`` from the tables folder as
-arriving files. Checkpoints and sinks live with the other stored tables, so
+The stream reads the ``fare_observations`` table of the tables folder (one
+Parquet file, or a folder of them) as arriving files. Checkpoints and sinks live with the other stored tables, so
 running a query again resumes from its checkpoint: files already processed
 are not read twice and the result is unchanged.
 """
@@ -15,14 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from fareindex.plans.common import DEFAULT_BATCH_TIME, store_path
 from fareindex.plans.indices import COMPUTE_ROUTE_INDEX_SQL as _ROUTE_INDEX_SQL
 from fareindex.session import use_utc
+from fareindex.sources.tables import table_location
 from fareindex.streaming import jobs as J
 
-OBSERVATION_FILES = "fare_observations.parquet"
-
-
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return J.observation_stream(spark, tables_dir, OBSERVATION_FILES)
+    return J.table_stream(spark, table_location(tables_dir, "fare_observations"))
 
 
 def _paths(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:

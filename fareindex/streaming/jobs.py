@@ -46,6 +46,21 @@ def observation_stream(spark: SparkSession, folder: str, file_glob: str = "*.par
     )
 
 
+def table_stream(spark: SparkSession, location: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Stream the files of a stored table, whether it is a folder of Parquet files or one Parquet file.
+
+    A file stream reads folders, so a single-file table is streamed from its
+    folder with a filter on its name. Which case applies is read from a
+    listing of file metadata (no file content is read).
+    """
+    paths = [r[0] for r in spark.read.format("binaryFile").load(location).select("path").limit(2).collect()]
+    name = location.rstrip("/").rsplit("/", 1)[-1]
+    if len(paths) == 1 and paths[0].rstrip("/").endswith("/" + name):
+        folder = location.rstrip("/")[: -len(name)] or "."
+        return observation_stream(spark, folder, name, max_files_per_trigger)
+    return observation_stream(spark, location, "*.parquet", max_files_per_trigger)
+
+
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -118,3 +118,17 @@ def test_stream_index_drops_a_route_whose_only_usable_row_turns_duplicate(spark,
     assert [(r["origin"], r["index_value"], r["n_observations"]) for r in first] == [("KVR", 100.0, 1)]
     # A later-arriving row observed earlier in the same hour takes over the key; its price is missing.
     assert run([row(2, 5, None)], "b.parquet") == []
+
+
+def test_table_stream_reads_a_single_file_or_a_folder(spark, tmp_path, tables_small):
+    single = J.table_stream(spark, f"{tables_small}/fare_observations.parquet")
+    folder = tmp_path / "fare_observations.parquet"
+    spark.read.parquet(f"{tables_small}/fare_observations.parquet").repartition(3).write.parquet(str(folder))
+    many = J.table_stream(spark, str(folder))
+    counts = []
+    for k, stream in enumerate((single, many)):
+        sink, ck = str(tmp_path / f"s{k}"), str(tmp_path / f"c{k}")
+        J.start_ingest(stream, sink, ck).awaitTermination()
+        counts.append(spark.read.parquet(sink).count())
+    n = spark.read.parquet(f"{tables_small}/fare_observations.parquet").count()
+    assert counts == [n, n]
