@@ -18,7 +18,7 @@ from fareindex.operators.clean import flag_observations, usable
 from fareindex.operators.serving import latest_index
 from fareindex.schema import RAW_SCHEMA
 from fareindex.session import table_path, use_utc
-from fareindex.sources.tables import path_exists, read_table, table_location
+from fareindex.sources.tables import read_table, table_location, write_committed
 
 # Run instant used when a plan is run without one (the scheduler passes its own).
 DEFAULT_BATCH_TIME = dt.datetime(2026, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -77,7 +77,7 @@ def flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
     flagging shuffles. New or changed raw files give a new version.
     """
     path = store_path(spark, tables_dir, f"{FLAGS_TABLE}/{raw_version(spark, tables_dir)}")
-    if not path_exists(spark, path):
+    if not write_committed(spark, path):
         flag_observations(observations(spark, tables_dir)).write.mode("overwrite").parquet(path)
     return spark.read.schema(FLAGGED_SCHEMA).parquet(path)
 

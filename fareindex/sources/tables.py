@@ -94,6 +94,15 @@ def write_partition(df: DataFrame, path: str, partition_col: str, fmt: str = "pa
     )
 
 
+def write_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` completed (its ``_SUCCESS`` marker is present)."""
+    try:
+        spark.read.text(path.rstrip("/") + "/_SUCCESS").schema
+    except AnalysisException:
+        return False
+    return True
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a readable Parquet table exists at ``path``."""
     try:
