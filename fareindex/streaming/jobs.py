@@ -14,8 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from fareindex.functions.columns import hour_bucket, utc_day
 from fareindex.operators import clean as C
@@ -205,9 +204,11 @@ def read_latest_index(spark: SparkSession, index_table: str) -> DataFrame:
 
 # --- rolling z alerts -----------------------------------------------------------
 
-Z_STATE_SCHEMA = "prices array<double>, seen map<string, bigint>, newest bigint"
 Z_OUTPUT_SCHEMA = "id bigint, origin string, destination string, price double, z double"
 _KEY_PARTS = ["source_tier", "departure_date", "airline"]
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_HOUR_MICROS = 3_600_000_000
+_LATENESS_MICROS = LATENESS_DAYS * 24 * _HOUR_MICROS + _HOUR_MICROS
 
 
 def _rolling_z(history: np.ndarray, new: np.ndarray) -> np.ndarray:
@@ -224,55 +225,89 @@ def _rolling_z(history: np.ndarray, new: np.ndarray) -> np.ndarray:
     return z
 
 
-def _key_text(pdf: pd.DataFrame, hour_micros: pd.Series) -> pd.Series:
-    """Duplicate key of each row as text; NULL is marked apart from every string, including ''."""
-    key = hour_micros.astype(str)
+def _key_text(pdf: pd.DataFrame) -> pd.Series:
+    """Duplicate key of each row (without its hour) as text; NULL is marked apart from every string."""
+    key = pd.Series("", index=pdf.index)
     for c in _KEY_PARTS:
         v = pdf[c]
         key = key + pd.Series(np.where(v.isna(), "|-", "|+" + v.astype(str)), index=pdf.index)
     return key
 
 
-def z_alert_state(key: tuple, batches, state: GroupState):
+class RollingZAlerts(StatefulProcessor):
     """Per route: participation by duplicate key (smallest id wins) and rolling z over the last ten prices.
 
-    State: the last nine participating prices, the duplicate keys seen within
-    the lateness bound (with their hour, to evict old ones) and the newest hour.
+    State per route:
+
+    * ``prices``: the last nine participating prices;
+    * ``seen``: for each UTC hour, the duplicate keys already seen in it; only
+      the hours a micro-batch touches are read;
+    * ``hours``: the hours held in ``seen``. Hours older than the newest one
+      minus the lateness bound are removed, so the state stays bounded.
     """
-    prices, seen, newest = ([], {}, None)
-    if state.exists:
-        prices, seen, newest = list(state.get[0]), dict(state.get[1]), state.get[2]
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("id", kind="stable")
-    hb = (pdf["hour_micros"]).astype("int64")
-    dup_key = _key_text(pdf, hb)
-    first_in_batch = ~dup_key.duplicated(keep="first")
-    unseen = ~dup_key.isin(list(seen.keys()))
-    takes_part = (first_in_batch & unseen & pdf["price_d"].notna()).to_numpy()
-    for k, h in zip(dup_key[first_in_batch & unseen], hb[first_in_batch & unseen]):
-        seen[k] = int(h)
-    newest = max([int(hb.max())] + ([newest] if newest is not None else []))
-    horizon = newest - LATENESS_DAYS * 86_400_000_000 - 3_600_000_000
-    seen = {k: v for k, v in seen.items() if v >= horizon}
-    part = pdf[takes_part]
-    new = part["price_d"].to_numpy(dtype=float)
-    z = _rolling_z(np.asarray(prices, dtype=float), new) if len(new) else np.array([])
-    prices = (prices + new.tolist())[-(ROLLING_ROWS - 1):]
-    state.update((prices, seen, newest))
-    hit = np.abs(np.nan_to_num(z, nan=0.0)) > Z_THRESHOLD
-    out = part[hit]
-    yield pd.DataFrame({"id": out["id"].astype("int64"), "origin": key[0], "destination": key[1],
-                        "price": out["price_d"].astype(float), "z": z[hit]})
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.prices = handle.getValueState("prices", "p array<double>")
+        self.hours = handle.getValueState("hours", "h array<bigint>")
+        self.seen = handle.getMapState("seen", "hour bigint", "keys array<string>")
+
+    def handleInputRows(self, key, rows, timerValues):
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values("id", kind="stable")
+        hour = pdf["hour_micros"].astype("int64")
+        text = _key_text(pdf)
+        first_in_batch = ~pd.Series(list(zip(hour, text)), index=pdf.index).duplicated(keep="first")
+        firsts = pdf[first_in_batch]
+        known = {}
+        for h in sorted(set(hour[first_in_batch].tolist())):
+            known[h] = set(self.seen.getValue((h,))[0]) if self.seen.containsKey((h,)) else set()
+        unseen = pd.Series(
+            [t not in known[h] for h, t in zip(hour[first_in_batch], text[first_in_batch])], index=firsts.index
+        )
+        takes_part = pd.Series(False, index=pdf.index)
+        takes_part[firsts.index] = unseen & firsts["price_d"].notna()
+        added: dict[int, set] = {}
+        for h, t in zip(hour[first_in_batch][unseen], text[first_in_batch][unseen]):
+            added.setdefault(h, set()).add(t)
+        for h, keys in added.items():
+            self.seen.updateValue((h,), (sorted(known[h] | keys),))
+        held = set(self.hours.get()[0]) if self.hours.exists() else set()
+        held |= set(added)
+        horizon = max(held) - _LATENESS_MICROS if held else None
+        for h in [h for h in held if horizon is not None and h < horizon]:
+            self.seen.removeKey((h,))
+            held.discard(h)
+        self.hours.update((sorted(held),))
+        history = list(self.prices.get()[0]) if self.prices.exists() else []
+        part = pdf[takes_part.to_numpy()]
+        new = part["price_d"].to_numpy(dtype=float)
+        z = _rolling_z(np.asarray(history, dtype=float), new) if len(new) else np.array([])
+        self.prices.update(((history + new.tolist())[-(ROLLING_ROWS - 1):],))
+        hit = np.abs(np.nan_to_num(z, nan=0.0)) > Z_THRESHOLD
+        out = part[hit]
+        yield pd.DataFrame({"id": out["id"].astype("int64"), "origin": key[0], "destination": key[1],
+                            "price": out["price_d"].astype(float), "z": z[hit]})
+
+    def close(self) -> None:
+        pass
 
 
 def start_z_alerts(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Stateful rolling z alerts per route in arrival (id) order."""
+    """Stateful rolling z alerts per route in arrival (id) order.
+
+    The state is kept in the RocksDB state store, which reads and writes map
+    entries one by one; the session is switched to it before the query
+    starts (queries resumed from a checkpoint keep the store they began with).
+    """
+    spark = stream.sparkSession
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     rows = stream.select(
         "id", *ROUTE, *_KEY_PARTS,
         F.unix_micros(hour_bucket()).alias("hour_micros"),
         F.col("price").cast("double").alias("price_d"),
     ).withColumn("departure_date", F.col("departure_date").cast("string"))
-    alerts = rows.groupBy(*ROUTE).applyInPandasWithState(
-        z_alert_state, Z_OUTPUT_SCHEMA, Z_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    alerts = rows.groupBy(*ROUTE).transformWithStateInPandas(
+        statefulProcessor=RollingZAlerts(), outputStructType=Z_OUTPUT_SCHEMA, outputMode="Append", timeMode="None"
     )
     writer = alerts.writeStream.format("parquet").option("path", sink).outputMode("append")
     return _run(writer, checkpoint, available_now)
