@@ -69,3 +69,18 @@ def test_scan_switch_rejects_unknown(spark, tables_small):
     u = usable(flag_observations(read_table(spark, tables_small, "fare_observations")))
     with pytest.raises(ValueError):
         scan_anomalies(u, "nope")
+
+
+def test_fill_policy_must_be_chosen(spark, tables_small):
+    from fareindex.operators.collection import fill_missing
+
+    u = usable(flag_observations(read_table(spark, tables_small, "fare_observations")))
+    with pytest.raises(TypeError):
+        fill_missing(u)
+    with pytest.raises(ValueError):
+        fill_missing(u, "mean")
+    dropped = fill_missing(u, "drop")
+    locf = fill_missing(u, "locf")
+    assert dropped.where("is_imputed").count() == 0
+    assert locf.where(~F.col("is_imputed")).count() == dropped.count()
+    assert locf.count() >= dropped.count()
