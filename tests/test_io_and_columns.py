@@ -84,3 +84,27 @@ def test_fill_policy_must_be_chosen(spark, tables_small):
     assert dropped.where("is_imputed").count() == 0
     assert locf.where(~F.col("is_imputed")).count() == dropped.count()
     assert locf.count() >= dropped.count()
+
+
+def test_conform_adds_missing_columns(spark):
+    from fareindex.schema import INDEX_SCHEMA
+    from fareindex.sources.tables import conform
+
+    df = spark.createDataFrame([("KVR", "TPZ", 101.5)], "origin string, destination string, index_value double")
+    out = conform(df, INDEX_SCHEMA)
+    assert out.schema == INDEX_SCHEMA
+    row = out.collect()[0]
+    assert row["index_value"] == 101.5 and row["base_period"] is None and row["n_observations"] is None
+
+
+def test_history_files_without_base_period_conform_to_null(spark, tmp_path):
+    from fareindex.plans.serving import index_history_conform
+
+    tables = tmp_path / "tables"
+    old = spark.createDataFrame(
+        [(1, T0, "KVR", "TPZ", 101.0, 5)],
+        "id long, computed_at_utc timestamp, origin string, destination string, index_value double, "
+        "n_observations long")
+    old.coalesce(1).write.parquet(str(tables / "route_index_history.parquet"))
+    rows = index_history_conform(spark, str(tables)).collect()
+    assert [(r["id"], r["base_period"], r["legacy_label"], r["index_value"]) for r in rows] == [(1, None, None, 101.0)]
