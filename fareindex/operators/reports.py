@@ -305,3 +305,18 @@ def platform_avg(latest_fares: DataFrame) -> DataFrame:
         .agg(F.floor(F.avg(_price()) + 0.5).cast("bigint").alias("avg_price"))
         .orderBy(F.desc("avg_price"), F.asc_nulls_first("airline"))
     )
+
+
+def fare_volatility(usable_rows: DataFrame) -> DataFrame:
+    """Per route and UTC month: rows, mean fare, sample deviation and coefficient of variation.
+
+    A steadier companion to the z-score scans: a route whose fares spread
+    widely within a month has a high coefficient (deviation / mean). It is
+    NULL with fewer than two rows or a zero mean.
+    """
+    month = F.trunc(F.to_date("observed_at_utc"), "month")
+    g = usable_rows.groupBy(*ROUTE, month.alias("month")).agg(
+        F.count(F.lit(1)).alias("n_obs"), F.avg(_price()).alias("mean_price"),
+        F.stddev_samp(_price()).alias("std_price"),
+    )
+    return g.select("*", F.try_divide(F.col("std_price"), F.nullif(F.col("mean_price"), F.lit(0.0))).alias("cv"))

@@ -295,3 +295,16 @@ select count(*) as n_obs, count(distinct (origin, destination)) as n_routes,
        (select coalesce(avg(index_value), 100.0) from latest) as mean_latest_index
 from usable
 """
+
+
+def fare_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly spread of usable fares per route (coefficient of variation)."""
+    return R.fare_volatility(usable_rows(spark, tables_dir))
+
+
+FARE_VOLATILITY_SQL = CLEAN_CTES + """
+, g as (select origin, destination, date_trunc('month', observed_at_utc at time zone 'UTC')::date as month,
+          count(*) as n_obs, avg(price::double) as mean_price, stddev_samp(price::double) as std_price
+        from usable group by all)
+select *, std_price / nullif(mean_price, 0) as cv from g
+"""
