@@ -256,9 +256,25 @@ def route_fares(usable_rows: DataFrame, origin: str, destination: str) -> DataFr
     ).orderBy("seq")
 
 
+def most_recent(rows: DataFrame, n: int, ts: str = "observed_at_utc", tie: str = "id") -> DataFrame:
+    """The ``n`` rows with the greatest ``(ts, tie)``.
+
+    An ordered take sends up to ``n`` rows from every partition to one task.
+    Rows are therefore first counted per UTC day (one row per day); the latest
+    day from which at least ``n`` rows remain bounds a filter, and the ordered
+    take runs only on the rows of those last days.
+    """
+    days = rows.groupBy(F.to_date(ts).alias("d")).agg(F.count(F.lit(1)).alias("c"))
+    from_end = Window.orderBy(F.desc("d")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cutoff = days.select("d", F.sum("c").over(from_end).alias("cum")).where(F.col("cum") >= n).agg(
+        F.max("d")).scalar()
+    recent = rows.where(F.coalesce(F.to_date(ts) >= cutoff, F.lit(True)))
+    return recent.orderBy(F.desc(ts), F.desc(tie)).limit(n)
+
+
 def recent_fares(usable_rows: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` most recent usable fares with IST time and route label."""
-    top = usable_rows.orderBy(F.desc("observed_at_utc"), F.desc("id")).limit(n)
+    top = most_recent(usable_rows, n)
     return top.select(
         "id",
         ist_local_time().alias("observed_at_ist"),

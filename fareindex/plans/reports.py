@@ -9,8 +9,6 @@ from fareindex.operators.clean import is_usable_lenient
 from fareindex.plans.common import CLEAN_CTES, LATEST_CTE, flagged, latest, observations, usable_rows
 from fareindex.sources.tables import read_table
 
-from pyspark.sql import functions as F
-
 # Limit of the fares endpoint: the most recent usable rows served.
 FARES_ENDPOINT_ROWS = 5000
 
@@ -173,11 +171,7 @@ order by avg_price desc, airline nulls first
 
 def latest_fares(flagged_rows: DataFrame, n: int = FARES_ENDPOINT_ROWS) -> DataFrame:
     """The ``n`` most recent rows the serving layer treats as usable."""
-    return (
-        flagged_rows.where(is_usable_lenient())
-        .orderBy(F.desc("observed_at_utc"), F.desc("id"))
-        .limit(n)
-    )
+    return R.most_recent(flagged_rows.where(is_usable_lenient()), n)
 
 
 def fares_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
