@@ -252,3 +252,11 @@ def test_daily_index_starts_at_100(spark, tables_odd):
     d = I.daily_route_index(C.usable(C.flag_observations(raw)))
     firsts = d.groupBy("origin", "destination").agg(F.min_by("index_value", "ist_day").alias("v"))
     assert {r["v"] for r in firsts.collect()} == {100.0}
+
+
+def test_status_counts_cover_every_route(spark, tables_odd):
+    from fareindex.plans import serving
+
+    counts = {r["status"]: r["n_routes"] for r in serving.status_counts(spark, tables_odd).collect()}
+    assert set(counts) == {"Critical", "Warning", "Stable", "Deflation"}
+    assert sum(counts.values()) == serving.index_latest(spark, tables_odd).count()
