@@ -38,24 +38,30 @@ IQR_FENCE = 1.5
 MIN_PRICES_FOR_OUTLIERS = 4
 
 
-# 10**19 exceeds every BIGINT id, so ``micros * 10**19 + id`` keeps the order of
-# ``(observed_at_utc, id)`` in one DECIMAL(38,0) (timestamps need at most 17 digits).
-_ID_SPAN = "10000000000000000000"
+# Any BIGINT id plus 2**63 lies in [0, 2**64), below 10**20, so
+# ``micros * 10**20 + (id + 2**63)`` keeps the order of ``(observed_at_utc, id)``
+# in one DECIMAL(38,0) (timestamps need at most 18 digits of microseconds).
+_ID_SPAN = "100000000000000000000"
+_ID_OFFSET = "9223372036854775808"
+
+
+def _dec(text: str) -> Column:
+    return F.lit(text).cast("decimal(38,0)")
 
 
 def time_id_order(ts: str = "observed_at_utc", ident: str = "id") -> Column:
-    """One DECIMAL(38,0) number that sorts like ``(ts, id)`` for non-negative ids.
+    """One DECIMAL(38,0) number that sorts like ``(ts, id)``.
 
     Taking its ``min`` keeps the aggregate hash-based (a struct minimum would
     force a sort-based aggregate).
     """
-    span = F.lit(_ID_SPAN).cast("decimal(38,0)")
-    return F.unix_micros(F.col(ts)).cast("decimal(38,0)") * span + F.col(ident).cast("decimal(38,0)")
+    shifted_id = F.col(ident).cast("decimal(38,0)") + _dec(_ID_OFFSET)
+    return F.unix_micros(F.col(ts)).cast("decimal(38,0)") * _dec(_ID_SPAN) + shifted_id
 
 
 def id_of_order(order: Column) -> Column:
     """The id part of :func:`time_id_order`."""
-    return (order % F.lit(_ID_SPAN).cast("decimal(38,0)")).cast("bigint")
+    return (F.pmod(order, _dec(_ID_SPAN)) - _dec(_ID_OFFSET)).cast("bigint")
 
 
 def observations_since(obs: DataFrame, since: dt.datetime) -> DataFrame:

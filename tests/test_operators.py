@@ -260,3 +260,15 @@ def test_status_counts_cover_every_route(spark, tables_odd):
     counts = {r["status"]: r["n_routes"] for r in serving.status_counts(spark, tables_odd).collect()}
     assert set(counts) == {"Critical", "Warning", "Stable", "Deflation"}
     assert sum(counts.values()) == serving.index_latest(spark, tables_odd).count()
+
+
+def test_time_id_order_round_trips_any_id(spark):
+    from fareindex.operators.clean import id_of_order, time_id_order
+
+    ids = [-(2**63), -5, 0, 7, 2**63 - 1]
+    times = [dt.datetime(1969, 12, 31, 23, 59, tzinfo=UTC), T0]
+    df = spark.createDataFrame([(t, i) for t in times for i in ids], "observed_at_utc timestamp, id long")
+    rows = df.select("observed_at_utc", "id", time_id_order().alias("o")).orderBy("o").collect()
+    assert [(r["observed_at_utc"], r["id"]) for r in rows] == sorted((r["observed_at_utc"], r["id"]) for r in rows)
+    back = df.select("id", id_of_order(time_id_order()).alias("back")).collect()
+    assert all(r["id"] == r["back"] for r in back)
