@@ -12,6 +12,7 @@ from fareindex.plans.common import CLEAN_CTES, DEFAULT_BATCH_TIME, usable_rows
 
 
 def anomaly_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rolling z-score scan per route; observations more than 2.5 rolling deviations from the mean."""
     return A.rolling_z_alerts(usable_rows(spark, tables_dir))
 
 
@@ -31,6 +32,7 @@ from r where n >= 3 and s > 0 and abs((price - m) / s) > 2.5
 
 
 def probe_anomaly(spark: SparkSession, tables_dir: str, batch_time: dt.datetime = DEFAULT_BATCH_TIME) -> DataFrame:
+    """Detector self-test: the rolling scan over usable rows plus one synthetic extreme row in memory."""
     return A.probe_anomaly(usable_rows(spark, tables_dir), batch_time)
 
 
@@ -49,6 +51,7 @@ from r where n >= 3 and s > 0 and abs((price - m) / s) > 2.5
 
 
 def static_z_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spikes and drops against each route's overall mean, first two per route, strongest first."""
     return A.static_z_alerts(usable_rows(spark, tables_dir))
 
 
@@ -68,4 +71,5 @@ from k where rn <= 2 order by round(abs(zz), 2) desc, id
 
 
 def iforest_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Isolation-forest anomaly score and flag for every usable row of routes with ten rows or more."""
     return _iforest(usable_rows(spark, tables_dir))

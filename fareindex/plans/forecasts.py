@@ -16,18 +16,22 @@ def national_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drift forecast of the national daily index 30 days ahead, with a widening 95 % band."""
     return Fc.forecast_drift(national_series(spark, tables_dir)).drop("yT")
 
 
 def forecast_horizons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The drift forecast at 1, 3, 7, 14 and 30 days with change against the latest value."""
     return Fc.forecast_horizons(national_series(spark, tables_dir))
 
 
 def forecast_seasonal_naive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seasonal-naive forecast: each future day repeats the same weekday of the last week."""
     return Fc.forecast_seasonal_naive(national_series(spark, tables_dir))
 
 
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-day-ahead error of naive, seasonal-naive and drift forecasts of the national index."""
     return Fc.forecast_backtest(national_series(spark, tables_dir))
 
 

@@ -51,6 +51,7 @@ from r join b using (origin, destination) where b.base <> 0
 
 
 def index_without_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route index over transacted prices only, with published bands left out."""
     return I.route_index_without_bands(usable_rows(spark, tables_dir))
 
 
@@ -62,6 +63,7 @@ from r join b using (origin, destination) where b.base <> 0
 
 
 def route_index_jevons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route index with geometric means (Jevons) in place of arithmetic means."""
     return I.route_index_jevons(usable_rows(spark, tables_dir))
 
 
@@ -79,6 +81,7 @@ from r join b using (origin, destination)
 
 
 def tier_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price each route from live tiers when it has any, else from published bands, naming the basis."""
     return C.tier_fallback(usable_rows(spark, tables_dir))
 
 
@@ -97,6 +100,7 @@ from g where n_live > 0 or n_band > 0
 
 
 def daily_route_fare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily mean usable fare per route on the IST calendar."""
     return I.daily_route_fare(usable_rows(spark, tables_dir))
 
 
@@ -118,6 +122,7 @@ dri as (select origin, destination, ist_day,
 
 
 def daily_route_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each IST day's mean fare per route against the route's first day (routes with two days or more)."""
     return I.daily_route_index(usable_rows(spark, tables_dir))
 
 
@@ -133,6 +138,7 @@ p2p as (select origin, destination, min(ist_day) as base_day, max(ist_day) as la
 
 
 def route_cpi_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Point-to-point route index: latest IST day against the earliest, with both dates and fares."""
     return I.route_cpi_latest(usable_rows(spark, tables_dir))
 
 
@@ -144,6 +150,7 @@ from p2p
 
 
 def national_cpi_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """National index: route point-to-point indices weighted by route observations."""
     return I.national_cpi_weighted(usable_rows(spark, tables_dir))
 
 
@@ -155,6 +162,7 @@ from p2p
 
 
 def inflation_signal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inflation, deflation or stable per route and nationally, with a 0.01-point dead band."""
     return I.inflation_signal(usable_rows(spark, tables_dir))
 
 
@@ -169,6 +177,7 @@ from c
 
 
 def national_trend_14d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """National daily index over the last 14 calendar days."""
     return I.national_trend(I.daily_route_index(usable_rows(spark, tables_dir)), 14)
 
 
@@ -180,6 +189,7 @@ select * from y where ist_day > (select max(ist_day) from y) - interval 14 day
 
 
 def window_subindex(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The route index formula per booking window, with the route-day cells behind it."""
     return I.window_subindex(usable_rows(spark, tables_dir))
 
 
@@ -199,6 +209,7 @@ WINDOW_SUBINDEX_SQL = CLEAN_CTES + _WINDOW_SUBINDEX_CTE + "select * from wsi"
 
 
 def window_composite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Composite of the booking-window sub-indices with fixed window weights."""
     sub = I.window_subindex(usable_rows(spark, tables_dir))
     return I.window_composite(sub, I.window_weights(spark))
 
@@ -211,6 +222,7 @@ from wsi join wt using (booking_window_days)
 
 
 def yield_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fare level per booking window relative to the 15-day window, matched within routes."""
     return I.yield_curve(usable_rows(spark, tables_dir))
 
 
@@ -224,6 +236,7 @@ from rw join b using (origin, destination) group by booking_window_days
 
 
 def dow_multiplier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean fare per departure weekday against the overall mean, in percent."""
     return I.dow_multiplier(usable_rows(spark, tables_dir))
 
 
@@ -235,6 +248,7 @@ from u group by dow
 
 
 def anova_f_dow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-way ANOVA of usable fares across departure weekdays: F and its degrees of freedom."""
     return I.anova_f_dow(usable_rows(spark, tables_dir))
 
 
@@ -252,6 +266,7 @@ from t, ssb, ssw
 
 
 def seasonal_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean usable fare per calendar quarter against the overall mean."""
     return I.seasonal_factor(usable_rows(spark, tables_dir))
 
 

@@ -14,6 +14,7 @@ FARES_ENDPOINT_ROWS = 5000
 
 
 def airline_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per airline: observations, mean/min/max fare and distinct routes, busiest first."""
     return R.airline_stats(usable_rows(spark, tables_dir))
 
 
@@ -25,6 +26,7 @@ from usable where airline is not null group by airline order by n_obs desc, airl
 
 
 def airline_stats_rounded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airline statistics as displayed, price figures rounded to whole rupees with ties to even."""
     return R.airline_stats_rounded(usable_rows(spark, tables_dir))
 
 
@@ -37,6 +39,7 @@ from usable where airline is not null group by airline order by n_obs desc, airl
 
 
 def airline_fare_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, lowest and highest usable fare per airline, for the fare-range chart."""
     return R.airline_fare_range(usable_rows(spark, tables_dir))
 
 
@@ -47,6 +50,7 @@ from usable where airline is not null group by airline
 
 
 def route_airline_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fare statistics of each airline within each route."""
     return R.route_airline_stats(usable_rows(spark, tables_dir))
 
 
@@ -58,6 +62,7 @@ from usable where airline is not null group by origin, destination, airline
 
 
 def route_airline_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean fare and observations per route and airline, for the breakdown view."""
     return R.route_airline_breakdown(usable_rows(spark, tables_dir))
 
 
@@ -68,6 +73,7 @@ from usable where airline is not null group by origin, destination, airline
 
 
 def window_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, lowest and highest usable fare per booking window (bands form window -1)."""
     return R.window_fares(usable_rows(spark, tables_dir))
 
 
@@ -79,6 +85,7 @@ from usable where booking_window_days is not null group by booking_window_days
 
 
 def window_tier_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean usable fare per positive booking window and source tier."""
     return R.window_tier_fares(usable_rows(spark, tables_dir))
 
 
@@ -89,6 +96,7 @@ from usable where booking_window_days > 0 group by booking_window_days, source_t
 
 
 def fare_mean_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean and exact median of all usable fares."""
     return R.fare_mean_median(usable_rows(spark, tables_dir))
 
 
@@ -99,10 +107,12 @@ from usable
 
 
 def fare_median_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles of usable fares per route, for data too wide for exact percentiles."""
     return R.fare_median_approx(usable_rows(spark, tables_dir))
 
 
 def fare_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable fares counted in 40 equal-width bins between the lowest and highest fare."""
     return R.fare_histogram(usable_rows(spark, tables_dir))
 
 
@@ -120,6 +130,7 @@ where b.lo is not null
 
 
 def airline_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each airline's share of the usable observations."""
     return R.airline_share(usable_rows(spark, tables_dir))
 
 
@@ -130,6 +141,7 @@ from usable where airline is not null group by airline
 
 
 def route_airline_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each airline's share of the observations within its route."""
     return R.route_airline_share(usable_rows(spark, tables_dir))
 
 
@@ -141,6 +153,7 @@ from usable where airline is not null group by origin, destination, airline
 
 
 def route_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route -> airline tree of observations and mean fares, with shares of the parent node."""
     return R.route_hierarchy(usable_rows(spark, tables_dir))
 
 
@@ -156,6 +169,7 @@ select a.airline, a.route, a.n, a.m, a.n / r.n from a join r on a.route = r.rout
 
 
 def platform_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean price per airline over the latest served fares, rounded half up, highest first."""
     return R.platform_avg(latest_fares(flagged(spark, tables_dir)))
 
 
@@ -175,6 +189,7 @@ def latest_fares(flagged_rows: DataFrame, n: int = FARES_ENDPOINT_ROWS) -> DataF
 
 
 def fares_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most recent fares the serving layer treats as usable (NULL flags count as not flagged)."""
     return latest_fares(flagged(spark, tables_dir)).select(
         "id", "airline", "origin", "destination", "price", "observed_at_utc", "is_duplicate", "is_outlier"
     )
@@ -188,6 +203,7 @@ order by observed_at_utc desc, id desc limit 5000
 
 
 def usable_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows the serving layer treats as usable; a guard before publishing."""
     return R.usable_count(flagged(spark, tables_dir))
 
 
@@ -198,6 +214,7 @@ where coalesce(is_duplicate, false) = false and coalesce(is_outlier, false) = fa
 
 
 def distinct_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routes that have usable fares, with their display label, sorted by label."""
     return R.distinct_routes(usable_rows(spark, tables_dir))
 
 
@@ -207,6 +224,7 @@ select distinct origin, destination, origin || ' → ' || destination as route f
 
 
 def unknown_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airport codes used in observations that the city table does not know, with their row counts."""
     return R.unknown_codes(observations(spark, tables_dir), read_table(spark, tables_dir, "cities"))
 
 
@@ -221,6 +239,7 @@ select code, count(*) as n_rows from codes where code not in (select code from c
 
 
 def recent_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 most recent usable fares with IST time and route label, for the overview page."""
     return R.recent_fares(usable_rows(spark, tables_dir))
 
 
@@ -232,6 +251,7 @@ from usable order by observed_at_utc desc, id desc limit 50
 
 
 def route_fares(spark: SparkSession, tables_dir: str, origin: str = "KVR", destination: str = "TPZ") -> DataFrame:
+    """The time-ordered usable fare series of one route (default KVR to TPZ), numbered from 1."""
     return R.route_fares(usable_rows(spark, tables_dir), origin, destination)
 
 
@@ -243,6 +263,7 @@ from usable where origin = 'KVR' and destination = 'TPZ'
 
 
 def airline_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airlines ranked by usable observations, with mean fare scaled to 0..1 for the performance view."""
     return R.airline_rank(usable_rows(spark, tables_dir))
 
 
@@ -257,6 +278,7 @@ from g
 
 
 def top_airlines(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """The k airlines with the most usable observations (default 8)."""
     return R.top_airlines(usable_rows(spark, tables_dir), k)
 
 
@@ -269,6 +291,7 @@ from g order by n_obs desc, airline limit 8
 
 
 def top_airlines_by_fare(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ten busiest airlines, listed by mean fare."""
     return R.top_airlines_by_fare(usable_rows(spark, tables_dir), k)
 
 
@@ -280,6 +303,7 @@ select (row_number() over (order by mean_price, airline))::int as pos, airline,
 
 
 def headline_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline figures: usable rows, routes, airlines and the mean latest stored index."""
     return R.headline_kpis(usable_rows(spark, tables_dir), latest(spark, tables_dir))
 
 

@@ -21,6 +21,7 @@ CONFORMED_HISTORY_TABLE = "route_index_history_conformed"
 
 
 def index_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest stored index row of each route, as the index endpoint serves it."""
     return latest(spark, tables_dir)
 
 
@@ -38,6 +39,7 @@ def index_latest_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def index_latest_nonnull(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per route and column, the most recent non-null stored index value."""
     return S.latest_index_nonnull(index_history(spark, tables_dir))
 
 
@@ -51,6 +53,7 @@ from route_index_history group by origin, destination
 
 
 def national_cpi_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unweighted national index: mean of the routes' latest stored indices, 100 when none."""
     return S.national_cpi_mean(latest(spark, tables_dir))
 
 
@@ -60,6 +63,7 @@ select coalesce(avg(index_value), 100.0) as national_cpi, count(*) as n_routes f
 
 
 def route_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-way status (Critical, Warning, Stable, Deflation) of each route from its latest index."""
     return S.route_status(latest(spark, tables_dir))
 
 
@@ -72,6 +76,7 @@ select origin, destination, index_value, index_value - 100 as change, {_STATUS4}
 
 
 def route_status3(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three-way inflation status of each route from its latest index."""
     return S.route_status3(latest(spark, tables_dir))
 
 
@@ -83,6 +88,7 @@ from latest
 
 
 def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of routes in each status band, all four bands shown."""
     return S.status_counts(latest(spark, tables_dir))
 
 
@@ -94,6 +100,7 @@ select s.status, coalesce(c.n, 0) as n_routes from s left join c using (status)
 
 
 def top_routes(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ten routes with the highest latest stored index."""
     return S.top_routes(latest(spark, tables_dir), k)
 
 
@@ -105,6 +112,7 @@ from latest order by index_value desc, origin, destination limit 10
 
 
 def status_list(spark: SparkSession, tables_dir: str, k: int = 9) -> DataFrame:
+    """The first nine routes by latest index, with their status."""
     return S.status_list(latest(spark, tables_dir), k)
 
 
@@ -116,6 +124,7 @@ from latest order by index_value desc, origin, destination limit 9
 
 
 def route_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route cards: latest index, change, label and fare statistics, highest index first."""
     return S.route_metrics(latest(spark, tables_dir), usable_rows(spark, tables_dir))
 
 
@@ -133,6 +142,7 @@ order by cpi desc, origin, destination
 
 
 def route_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map rows: latest index, status, endpoint coordinates and mean fare of routes between known cities."""
     return S.route_map(latest(spark, tables_dir), read_table(spark, tables_dir, "cities"),
                        usable_rows(spark, tables_dir))
 

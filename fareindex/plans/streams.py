@@ -29,6 +29,7 @@ def _paths(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
 
 
 def stream_ingest_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming append of arriving observation files to the raw table, exactly once."""
     sink, ck = _paths(spark, tables_dir, "ingest")
     J.start_ingest(_stream(spark, tables_dir), sink, ck).awaitTermination()
     return spark.read.parquet(sink).select("id", "observed_at_utc", "origin", "destination", "price")
@@ -38,6 +39,7 @@ STREAM_INGEST_OBSERVATIONS_SQL = "select id, observed_at_utc, origin, destinatio
 
 
 def stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming duplicate removal with bounded state, keeping the first-arrived row of each key."""
     sink, ck = _paths(spark, tables_dir, "dedup")
     J.start_dedup(_stream(spark, tables_dir), sink, ck).awaitTermination()
     return J.read_dedup(spark, sink)
@@ -52,6 +54,7 @@ qualify row_number() over (partition by source_tier, origin, destination, depart
 
 
 def stream_daily_fare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming daily mean fare per route and IST day, counting rows up to 21 days late."""
     sink, ck = _paths(spark, tables_dir, "daily_fare")
     J.start_daily_fare(_stream(spark, tables_dir), sink, ck).awaitTermination()
     return J.read_daily_fare(spark, sink)
@@ -66,6 +69,7 @@ from fare_observations where price is not null group by all
 
 def stream_clean_index(spark: SparkSession, tables_dir: str,
                        batch_time: dt.datetime = DEFAULT_BATCH_TIME) -> DataFrame:
+    """Streaming re-clean of touched departure dates and route index refresh per micro-batch."""
     raw = store_path(spark, tables_dir, "streams/clean_index/raw")
     clean = store_path(spark, tables_dir, "streams/clean_index/clean")
     index = store_path(spark, tables_dir, "streams/clean_index/index")
@@ -80,6 +84,7 @@ STREAM_CLEAN_INDEX_SQL = _ROUTE_INDEX_SQL.replace(
 
 
 def stream_z_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stateful streaming rolling z alerts per route over the last ten prices in arrival order."""
     sink, ck = _paths(spark, tables_dir, "z_alerts")
     J.start_z_alerts(_stream(spark, tables_dir), sink, ck).awaitTermination()
     return spark.read.parquet(sink)
