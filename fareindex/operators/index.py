@@ -358,3 +358,30 @@ def seasonal_factor(usable_rows: DataFrame) -> DataFrame:
         F.col("n").alias("n_obs"),
         (mean / F.col("overall")).alias("factor"),
     )
+
+
+def national_chained_index(usable_rows: DataFrame) -> DataFrame:
+    """Monthly national index chained from month-to-month links.
+
+    A month's link is the mean of route price relatives (the route's mean
+    fare this month over last month), weighted by last month's observations,
+    over routes present in both months. Links are multiplied up from 100 at
+    the first month; a month without any such route keeps the level before
+    it (its link is NULL). Everything after the first aggregation runs on
+    one row per route and month.
+    """
+    month = F.trunc(F.to_date("observed_at_utc"), "month")
+    monthly = usable_rows.groupBy(*ROUTE, month.alias("month")).agg(
+        F.avg(_price()).alias("m"), F.count(F.lit(1)).alias("n"))
+    before = monthly.select(*ROUTE, F.add_months("month", 1).alias("month"), F.col("m").alias("m_prev"),
+                            F.col("n").alias("n_prev"))
+    relatives = monthly.join(before, [*ROUTE, "month"]).where(F.col("m_prev") > 0)
+    links = relatives.groupBy("month").agg(
+        (F.sum(F.col("n_prev") * F.col("m") / F.col("m_prev")) / F.sum("n_prev")).alias("link"),
+        F.count(F.lit(1)).alias("n_routes"),
+    )
+    months = monthly.select("month").distinct().join(links, "month", "left")
+    running = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    level = 100 * F.exp(F.sum(F.ln(F.coalesce(F.col("link"), F.lit(1.0)))).over(running))
+    return months.select(
+        "month", "link", level.alias("index_value"), F.coalesce(F.col("n_routes"), F.lit(0)).alias("n_routes"))

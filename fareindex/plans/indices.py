@@ -276,3 +276,23 @@ SEASONAL_FACTOR_SQL = CLEAN_CTES + """
 select year, quarter, avg(p) as mean_price, count(*) as n_obs, avg(p) / (select avg(p) from u) as factor
 from u group by year, quarter
 """
+
+
+def national_chained_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly national index chained from observation-weighted route price relatives, first month = 100."""
+    return I.national_chained_index(usable_rows(spark, tables_dir))
+
+
+NATIONAL_CHAINED_INDEX_SQL = CLEAN_CTES + """
+, mo as (select origin, destination, date_trunc('month', observed_at_utc at time zone 'UTC')::date as month,
+           avg(price::double) as m, count(*) as n from usable group by all),
+rel as (select a.month, a.m, a.n, b.m as m_prev, b.n as n_prev from mo a join mo b
+          on a.origin = b.origin and a.destination = b.destination and b.month = (a.month - interval 1 month)::date
+        where b.m > 0),
+links as (select month, sum(n_prev * m / m_prev) / sum(n_prev) as link, count(*) as n_routes from rel group by month),
+months as (select distinct month from mo)
+select months.month, links.link,
+       100 * exp(sum(ln(coalesce(links.link, 1.0))) over (order by months.month)) as index_value,
+       coalesce(links.n_routes, 0) as n_routes
+from months left join links using (month)
+"""
