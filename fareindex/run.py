@@ -25,11 +25,12 @@ from fareindex.plans import (
     indices,
     reports,
     serving,
+    steps,
     streams,
 )
 from fareindex.session import local_session
 
-PLAN_MODULES = (reports, indices, serving, anomalies, forecasts, cleaning, feeds, collection, streams)
+PLAN_MODULES = (reports, indices, serving, anomalies, forecasts, cleaning, feeds, collection, streams, steps)
 
 
 def available_queries() -> dict:

@@ -8,7 +8,9 @@ import pytest
 
 from tests.compare import diff, duck, duck_rows, spark_rows
 
-PLAN_MODULES = ["reports", "indices", "serving", "anomalies", "forecasts", "cleaning", "feeds", "collection", "streams"]
+PLAN_MODULES = [
+    "reports", "indices", "serving", "anomalies", "forecasts", "cleaning", "feeds", "collection", "streams", "steps",
+]
 
 
 def _cases():
