@@ -35,14 +35,19 @@ Z_THRESHOLD = 2.5
 
 
 def observation_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                       max_files_per_trigger: int = 1) -> DataFrame:
-    """Observation files arriving in ``folder`` as a stream, with the declared raw schema."""
-    return (
+                       max_files_per_trigger: int = 1, fmt: str = "parquet") -> DataFrame:
+    """Observation files arriving in ``folder`` as a stream, with the declared raw schema.
+
+    Files may be ``parquet``, ``csv`` (with a header line) or ``json`` lines.
+    """
+    reader = (
         spark.readStream.schema(RAW_SCHEMA)
         .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
     )
+    if fmt == "csv":
+        reader = reader.option("header", "true")
+    return reader.format(fmt).load(folder)
 
 
 def table_stream(spark: SparkSession, location: str, max_files_per_trigger: int = 1) -> DataFrame:

@@ -108,3 +108,18 @@ def test_history_files_without_base_period_conform_to_null(spark, tmp_path):
     old.coalesce(1).write.parquet(str(tables / "route_index_history.parquet"))
     rows = index_history_conform(spark, str(tables)).collect()
     assert [(r["id"], r["base_period"], r["legacy_label"], r["index_value"]) for r in rows] == [(1, None, None, 101.0)]
+
+
+def test_ingest_and_stream_read_csv_files(spark, tables_small, tmp_path):
+    from fareindex.sources.ingest import ingest
+    from fareindex.streaming import jobs as J
+
+    rows = read_table(spark, tables_small, "fare_observations")
+    landing = str(tmp_path / "csv_in")
+    write_table(rows, landing, "csv", mode="overwrite")
+    accepted = ingest(spark, landing, str(tmp_path / "raw"), str(tmp_path / "quarantine"), fmt="csv")
+    assert accepted.count() == rows.count()
+    assert spark.read.parquet(str(tmp_path / "raw")).count() == rows.count()
+    stream = J.observation_stream(spark, landing, "*.csv", fmt="csv")
+    J.start_ingest(stream, str(tmp_path / "sink"), str(tmp_path / "ck")).awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "sink")).count() == rows.count()
