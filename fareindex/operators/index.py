@@ -93,9 +93,18 @@ def stamp_run(index_rows: DataFrame, batch_time: dt.datetime) -> DataFrame:
     )
 
 
-def route_index(usable_rows: DataFrame, batch_time: dt.datetime) -> DataFrame:
-    """Route index rows of one run, stamped with the run instant."""
-    return stamp_run(base_period_index(usable_rows, ROUTE), batch_time)
+CALENDARS = {"utc": utc_day, "ist": ist_day}
+
+
+def route_index(usable_rows: DataFrame, batch_time: dt.datetime, calendar: str = "utc") -> DataFrame:
+    """Route index rows of one run, stamped with the run instant.
+
+    ``calendar`` chooses the day the base period is taken on: ``utc`` (the
+    stored index) or ``ist`` (the Indian calendar the dashboards use).
+    """
+    if calendar not in CALENDARS:
+        raise ValueError(f"unknown calendar {calendar!r}; choose one of {sorted(CALENDARS)}")
+    return stamp_run(base_period_index(usable_rows, ROUTE, day=CALENDARS[calendar]()), batch_time)
 
 
 def route_index_without_bands(usable_rows: DataFrame) -> DataFrame:

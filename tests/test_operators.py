@@ -272,3 +272,16 @@ def test_time_id_order_round_trips_any_id(spark):
     assert [(r["observed_at_utc"], r["id"]) for r in rows] == sorted((r["observed_at_utc"], r["id"]) for r in rows)
     back = df.select("id", id_of_order(time_id_order()).alias("back")).collect()
     assert all(r["id"] == r["back"] for r in back)
+
+
+def test_route_index_calendar_is_a_parameter(spark):
+    late = dt.datetime(2025, 3, 1, 20, 0, tzinfo=UTC)
+    next_day = dt.datetime(2025, 3, 2, 9, 0, tzinfo=UTC)
+    u = usable_of(spark, [{"observed_at_utc": late, "price": 100, "airline": "a"},
+                          {"observed_at_utc": next_day, "price": 300, "airline": "b"}])
+    utc = I.route_index(u, T0, "utc").collect()[0]
+    ist = I.route_index(u, T0, "ist").collect()[0]
+    assert utc["base_period"] == dt.date(2025, 3, 1) and utc["index_value"] == pytest.approx(200.0)
+    assert ist["base_period"] == dt.date(2025, 3, 2) and ist["index_value"] == pytest.approx(100.0)
+    with pytest.raises(ValueError):
+        I.route_index(u, T0, "mars")
