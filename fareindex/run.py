@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import os
 
 from pyspark.sql import SparkSession
 
@@ -65,7 +66,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.query not in queries or not args.tables_dir:
         parser.error(f"unknown query {args.query!r} or missing tables folder")
     if args.master:
-        spark = local_session(cores=int(args.master.strip("local[]") or 8))
+        cores = args.master.strip().removeprefix("local").strip("[]")
+        spark = local_session(cores=os.cpu_count() if cores in ("", "*") else int(cores))
     else:
         spark = SparkSession.builder.appName(f"fareindex-{args.query}").getOrCreate()
     result = queries[args.query](spark, args.tables_dir)
