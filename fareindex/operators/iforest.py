@@ -148,6 +148,7 @@ def iforest_flags(usable_rows: DataFrame, n_trees: int = 100, sample_size: int =
     hist = usable_rows.groupBy(*ROUTE, price.alias("price_d")).agg(F.count(F.lit(1)).alias("c"))
 
     def per_route(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Scores and threshold of one route from its (price, count) histogram."""
         origin, destination = pdf["origin"].iat[0], pdf["destination"].iat[0]
         counts = pdf["c"].to_numpy(dtype=np.int64)
         if counts.sum() < min_rows:

@@ -38,6 +38,7 @@ def latest_index_nonnull(history: DataFrame) -> DataFrame:
     """Per route and per column, the most recent non-null stored value."""
 
     def recent(c: str) -> Column:
+        """Value of column ``c`` from the most recent row where it is not NULL."""
         return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), _recency())).alias(c)
 
     return history.groupBy(*ROUTE).agg(

@@ -41,6 +41,7 @@ def store_path(spark: SparkSession, tables_dir: str, name: str) -> str:
 
 
 def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw fare observations of the tables folder, read with the declared schema (times in UTC)."""
     use_utc(spark)
     return read_table(spark, tables_dir, "fare_observations")
 
@@ -88,6 +89,7 @@ def usable_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def index_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored route index history of the tables folder, read with its declared schema."""
     use_utc(spark)
     return read_table(spark, tables_dir, "route_index_history")
 

@@ -50,6 +50,7 @@ def available_queries() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the named query and print or write its result."""
     parser = argparse.ArgumentParser(description="Run a fareindex query")
     parser.add_argument("query", nargs="?")
     parser.add_argument("tables_dir", nargs="?")

@@ -73,6 +73,7 @@ def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 def _per_batch_sink(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch under its id, replacing it when the batch is replayed."""
         write_partition(batch.withColumn("batch_id", F.lit(batch_id)), path, "batch_id")
 
     return write
@@ -162,6 +163,7 @@ def clean_index_batch(raw_table: str, clean_table: str, index_table: str, batch_
 
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        """Store, re-clean and re-index one micro-batch."""
         spark = batch.sparkSession
         new = batch.select(*RAW_COLUMNS)
         append_new_rows(new.withColumn("dep", _dep_partition()), raw_table, partition_by="dep")
@@ -196,6 +198,7 @@ def clean_index_batch(raw_table: str, clean_table: str, index_table: str, batch_
 
 def start_clean_index(stream: DataFrame, raw_table: str, clean_table: str, index_table: str, checkpoint: str,
                       batch_time: dt.datetime, available_now: bool = True) -> StreamingQuery:
+    """Run :func:`clean_index_batch` on every micro-batch of ``stream``, checkpointed at ``checkpoint``."""
     writer = stream.writeStream.foreachBatch(clean_index_batch(raw_table, clean_table, index_table, batch_time))
     return _run(writer, checkpoint, available_now)
 
@@ -252,11 +255,13 @@ class RollingZAlerts(StatefulProcessor):
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
+        """Declare the per-route state: last prices, seen keys per hour, held hours."""
         self.prices = handle.getValueState("prices", "p array<double>")
         self.hours = handle.getValueState("hours", "h array<bigint>")
         self.seen = handle.getMapState("seen", "hour bigint", "keys array<string>")
 
     def handleInputRows(self, key, rows, timerValues):
+        """Process one route's new rows in id order and yield its alerts."""
         pdf = pd.concat(list(rows), ignore_index=True).sort_values("id", kind="stable")
         hour = pdf["hour_micros"].astype("int64")
         text = _key_text(pdf)
@@ -293,7 +298,7 @@ class RollingZAlerts(StatefulProcessor):
                             "price": out["price_d"].astype(float), "z": z[hit]})
 
     def close(self) -> None:
-        pass
+        """Nothing to release."""
 
 
 def start_z_alerts(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
