@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareindex.operators.index import national_daily_series
+
 HORIZON_DAYS = 30
 SUMMARY_HORIZONS = (1, 3, 7, 14, 30)
 Z95 = 1.96
@@ -19,9 +21,7 @@ SEASON_DAYS = 7
 
 def series_from_daily_index(daily_index: DataFrame) -> DataFrame:
     """``(ist_day, y)``: national daily index, route daily indices weighted by daily row counts."""
-    return daily_index.groupBy("ist_day").agg(
-        (F.sum(F.col("index_value") * F.col("n_observations")) / F.sum("n_observations")).alias("y")
-    )
+    return national_daily_series(daily_index).select("ist_day", F.col("national_index").alias("y"))
 
 
 def _with_diffs(series: DataFrame) -> DataFrame:
