@@ -336,3 +336,16 @@ def fare_volatility(usable_rows: DataFrame) -> DataFrame:
         F.stddev_samp(_price()).alias("std_price"),
     )
     return g.select("*", F.try_divide(F.col("std_price"), F.nullif(F.col("mean_price"), F.lit(0.0))).alias("cv"))
+
+
+def carrier_share_trend(usable_rows: DataFrame) -> DataFrame:
+    """Per route and UTC month, each airline's observations and share of the route's month.
+
+    Shows how the carrier mix behind a route's index moves; shares are taken
+    on the aggregated (route, month, airline) rows.
+    """
+    month = F.trunc(F.to_date("observed_at_utc"), "month")
+    g = _with_airline(usable_rows).groupBy(*ROUTE, month.alias("month"), "airline").agg(
+        F.count(F.lit(1)).alias("n_obs"))
+    w = Window.partitionBy(*ROUTE, "month")
+    return g.select("*", (F.col("n_obs") / F.sum("n_obs").over(w)).alias("share"))

@@ -326,3 +326,16 @@ FARE_VOLATILITY_SQL = CLEAN_CTES + """
         from usable group by all)
 select *, std_price / nullif(mean_price, 0) as cv from g
 """
+
+
+def carrier_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly share of each carrier in a route's usable observations."""
+    return R.carrier_share_trend(usable_rows(spark, tables_dir))
+
+
+CARRIER_SHARE_TREND_SQL = CLEAN_CTES + """
+, g as (select origin, destination, date_trunc('month', observed_at_utc at time zone 'UTC')::date as month, airline,
+          count(*) as n_obs
+        from usable where airline is not null group by all)
+select *, n_obs / sum(n_obs) over (partition by origin, destination, month) as share from g
+"""
