@@ -22,7 +22,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareindex.schema import ROUTE
@@ -146,6 +146,10 @@ def iforest_flags(usable_rows: DataFrame, n_trees: int = 100, sample_size: int =
     """
     price = F.col("price").cast("double")
     hist = usable_rows.groupBy(*ROUTE, price.alias("price_d")).agg(F.count(F.lit(1)).alias("c"))
+    # Routes under min_rows are dropped before the Python step; the window
+    # shares the route partitioning of the grouped call, so it adds no shuffle.
+    route_rows = F.sum("c").over(Window.partitionBy(*ROUTE))
+    hist = hist.withColumn("route_rows", route_rows).where(F.col("route_rows") >= min_rows).drop("route_rows")
 
     def per_route(pdf: pd.DataFrame) -> pd.DataFrame:
         """Scores and threshold of one route from its (price, count) histogram."""
