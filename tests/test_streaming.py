@@ -132,3 +132,18 @@ def test_table_stream_reads_a_single_file_or_a_folder(spark, tmp_path, tables_sm
         counts.append(spark.read.parquet(sink).count())
     n = spark.read.parquet(f"{tables_small}/fare_observations.parquet").count()
     assert counts == [n, n]
+
+
+def test_stream_dedup_state_is_evicted(spark, tmp_path, tables_odd):
+    staged = tmp_path / "staged"
+    landing = tmp_path / "landing"
+    staged.mkdir()
+    landing.mkdir()
+    for f in _stage(f"{tables_odd}/fare_observations.parquet", str(staged), 4):
+        os.replace(f, landing / os.path.basename(f))
+    query = J.start_dedup(J.observation_stream(spark, str(landing)), str(tmp_path / "sink"), str(tmp_path / "ck"))
+    query.awaitTermination()
+    held = query.lastProgress["stateOperators"][0]["numRowsTotal"]
+    keys = J.read_dedup(spark, str(tmp_path / "sink")).count()
+    # A year of keys went through; only those within the lateness bound of the newest hour stay in state.
+    assert 0 < held < keys / 5
