@@ -147,3 +147,68 @@ def test_stream_dedup_state_is_evicted(spark, tmp_path, tables_odd):
     keys = J.read_dedup(spark, str(tmp_path / "sink")).count()
     # A year of keys went through; only those within the lateness bound of the newest hour stay in state.
     assert 0 < held < keys / 5
+
+
+class _Value:
+    """In-memory stand-in for a value state, for driving the processor in a test."""
+
+    def __init__(self):
+        self.v = None
+
+    def exists(self):
+        return self.v is not None
+
+    def get(self):
+        return self.v
+
+    def update(self, v):
+        self.v = v
+
+
+class _Map:
+    """In-memory stand-in for a map state."""
+
+    def __init__(self):
+        self.d = {}
+
+    def containsKey(self, k):
+        return k in self.d
+
+    def getValue(self, k):
+        return self.d[k]
+
+    def updateValue(self, k, v):
+        self.d[k] = v
+
+    def removeKey(self, k):
+        self.d.pop(k, None)
+
+
+class _Handle:
+    def getValueState(self, name, schema):
+        return _Value()
+
+    def getMapState(self, name, key_schema, value_schema):
+        return _Map()
+
+
+def test_z_alert_state_keeps_only_recent_hours():
+    import pandas as pd
+
+    proc = J.RollingZAlerts()
+    proc.init(_Handle())
+    hour = 3_600_000_000
+    # Made-up observations of one route: one row per hour for 40 days, arriving in ten batches.
+    ids = list(range(1, 40 * 24 + 1))
+    pdf = pd.DataFrame({
+        "id": ids, "hour_micros": [i * hour for i in ids], "source_tier": "tier1_google_flights",
+        "departure_date": "2025-06-01", "airline": "A", "price_d": [5000.0 + (i % 7) for i in ids],
+    })
+    for part in range(10):
+        chunk = pdf.iloc[part * 96:(part + 1) * 96]
+        list(proc.handleInputRows(("KVR", "TPZ"), iter([chunk]), None))
+    held = proc.hours.get()[0]
+    newest = max(held)
+    assert all(h >= newest - (21 * 24 + 1) * hour for h in held)
+    assert len(held) <= 21 * 24 + 2 and set(proc.seen.d) == {(h,) for h in held}
+    assert len(proc.prices.get()[0]) == 9
