@@ -18,7 +18,7 @@ from fareindex.operators.clean import flag_observations, usable
 from fareindex.operators.serving import latest_index
 from fareindex.schema import RAW_SCHEMA
 from fareindex.session import table_path, use_utc
-from fareindex.sources.tables import read_table, table_location, write_committed
+from fareindex.sources.tables import path_exists, read_table_or_empty, table_location, write_committed
 
 # Run instant used when a plan is run without one (the scheduler passes its own).
 DEFAULT_BATCH_TIME = dt.datetime(2026, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -41,9 +41,12 @@ def store_path(spark: SparkSession, tables_dir: str, name: str) -> str:
 
 
 def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw fare observations of the tables folder, read with the declared schema (times in UTC)."""
+    """Raw fare observations of the tables folder, read with the declared schema (times in UTC).
+
+    A missing table reads as an empty one, so queries give empty results rather than errors.
+    """
     use_utc(spark)
-    return read_table(spark, tables_dir, "fare_observations")
+    return read_table_or_empty(spark, tables_dir, "fare_observations")
 
 
 FLAGGED_SCHEMA = T.StructType(
@@ -77,6 +80,8 @@ def flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
     queries scan one table with pushed-down filters instead of repeating the
     flagging shuffles. New or changed raw files give a new version.
     """
+    if not path_exists(spark, table_location(tables_dir, "fare_observations")):
+        return flag_observations(observations(spark, tables_dir))
     path = store_path(spark, tables_dir, f"{FLAGS_TABLE}/{raw_version(spark, tables_dir)}")
     if not write_committed(spark, path):
         flag_observations(observations(spark, tables_dir)).write.mode("overwrite").parquet(path)
@@ -89,9 +94,9 @@ def usable_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def index_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored route index history of the tables folder, read with its declared schema."""
+    """Stored route index history of the tables folder, read with its declared schema (empty when missing)."""
     use_utc(spark)
-    return read_table(spark, tables_dir, "route_index_history")
+    return read_table_or_empty(spark, tables_dir, "route_index_history")
 
 
 def latest(spark: SparkSession, tables_dir: str) -> DataFrame:

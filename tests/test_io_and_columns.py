@@ -123,3 +123,15 @@ def test_ingest_and_stream_read_csv_files(spark, tables_small, tmp_path):
     stream = J.observation_stream(spark, landing, "*.csv", fmt="csv")
     J.start_ingest(stream, str(tmp_path / "sink"), str(tmp_path / "ck")).awaitTermination()
     assert spark.read.parquet(str(tmp_path / "sink")).count() == rows.count()
+
+
+def test_missing_tables_give_empty_results(spark, tmp_path):
+    from fareindex.plans import indices, reports, serving
+
+    empty = str(tmp_path / "no_tables")
+    assert reports.airline_stats(spark, empty).count() == 0
+    assert indices.route_cpi_latest(spark, empty).count() == 0
+    assert serving.index_latest(spark, empty).count() == 0
+    national = serving.national_cpi_mean(spark, empty).collect()[0]
+    assert national["national_cpi"] == 100.0 and national["n_routes"] == 0
+    assert [r["n_routes"] for r in serving.status_counts(spark, empty).collect()] == [0, 0, 0, 0]
