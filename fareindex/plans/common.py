@@ -80,6 +80,7 @@ def flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
     queries scan one table with pushed-down filters instead of repeating the
     flagging shuffles. New or changed raw files give a new version.
     """
+    use_utc(spark)
     if not path_exists(spark, table_location(tables_dir, "fare_observations")):
         return flag_observations(observations(spark, tables_dir))
     path = store_path(spark, tables_dir, f"{FLAGS_TABLE}/{raw_version(spark, tables_dir)}")

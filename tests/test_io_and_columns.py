@@ -135,3 +135,17 @@ def test_missing_tables_give_empty_results(spark, tmp_path):
     national = serving.national_cpi_mean(spark, empty).collect()[0]
     assert national["national_cpi"] == 100.0 and national["n_routes"] == 0
     assert [r["n_routes"] for r in serving.status_counts(spark, empty).collect()] == [0, 0, 0, 0]
+
+
+def test_queries_use_utc_whatever_the_session_zone(spark, tables_small):
+    from fareindex.plans import reports
+    from tests.compare import diff, duck, duck_rows, spark_rows
+
+    reports.fare_volatility(spark, tables_small).count()  # stores the flags
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = spark_rows(reports.fare_volatility(spark, tables_small))
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert diff(got, duck_rows(duck(tables_small), reports.FARE_VOLATILITY_SQL)) is None
