@@ -73,10 +73,8 @@ def shared_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running fareindex jobs")
-    folder = tempfile.mkdtemp(prefix="fareindex-")
-    sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="fareindex-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def table_path(spark: SparkSession, *parts: str) -> str:
