@@ -35,22 +35,23 @@ Z_THRESHOLD = 2.5
 
 
 def observation_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                       max_files_per_trigger: int = 1, fmt: str = "parquet") -> DataFrame:
+                       max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
     """Observation files arriving in ``folder`` as a stream, with the declared raw schema.
 
     Files may be ``parquet``, ``csv`` (with a header line) or ``json`` lines.
+    Without ``max_files_per_trigger`` every file present when a micro-batch
+    starts goes into it, so files already there when the stream starts form
+    one batch whatever order they were written in.
     """
-    reader = (
-        spark.readStream.schema(RAW_SCHEMA)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-    )
+    reader = spark.readStream.schema(RAW_SCHEMA).option("pathGlobFilter", file_glob)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
         reader = reader.option("header", "true")
     return reader.format(fmt).load(folder)
 
 
-def table_stream(spark: SparkSession, location: str, max_files_per_trigger: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of a stored table, whether it is a folder of Parquet files or one Parquet file.
 
     A file stream reads folders, so a single-file table is streamed from its

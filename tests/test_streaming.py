@@ -42,7 +42,7 @@ def _run_in_two_stops(spark, tmp_path, tables_odd, start, read):
     for group in (files[:2], files[2:]):
         for f in group:
             os.replace(f, landing / os.path.basename(f))
-        start(J.observation_stream(spark, str(landing)), sink, ck).awaitTermination()
+        start(J.observation_stream(spark, str(landing), max_files_per_trigger=1), sink, ck).awaitTermination()
     return read(sink)
 
 
@@ -111,7 +111,7 @@ def test_stream_index_drops_a_route_whose_only_usable_row_turns_duplicate(spark,
         spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1).write.parquet(str(staging))
         part = next(p for p in os.listdir(staging) if p.startswith("part-") and p.endswith(".parquet"))
         os.replace(staging / part, landing / name)
-        J.start_clean_index(J.observation_stream(spark, str(landing)), raw, clean, index, ck, t).awaitTermination()
+        J.start_clean_index(J.observation_stream(spark, str(landing), max_files_per_trigger=1), raw, clean, index, ck, t).awaitTermination()
         return J.read_latest_index(spark, index).collect()
 
     first = run([row(1, 30, Decimal("100.00"))], "a.parquet")
@@ -141,7 +141,7 @@ def test_stream_dedup_state_is_evicted(spark, tmp_path, tables_odd):
     landing.mkdir()
     for f in _stage(f"{tables_odd}/fare_observations.parquet", str(staged), 4):
         os.replace(f, landing / os.path.basename(f))
-    query = J.start_dedup(J.observation_stream(spark, str(landing)), str(tmp_path / "sink"), str(tmp_path / "ck"))
+    query = J.start_dedup(J.observation_stream(spark, str(landing), max_files_per_trigger=1), str(tmp_path / "sink"), str(tmp_path / "ck"))
     query.awaitTermination()
     held = query.lastProgress["stateOperators"][0]["numRowsTotal"]
     keys = J.read_dedup(spark, str(tmp_path / "sink")).count()
