@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareindex.llm.components import whole_groups
-from fareindex.llm.words import hash_spans, text_buffer, text_chunks, whole_windows, window_hashes, word_spans
+from fareindex.llm.words import hash_spans, mix, text_buffer, text_chunks, whole_windows, window_hashes, word_spans
 
 STRETCH = 8 << 20  # bytes of text whose windows are combined before they are sent
-RANGE_BYTES = 24 << 20  # bytes of text, about, whose windows one range of hashes gets
+RANGE_BYTES = 12 << 20  # bytes of text, about, whose windows one range of hashes gets
 
 
 def pack(sorted_values: np.ndarray) -> bytes:
@@ -72,7 +72,7 @@ def _send(size: int, ranges: int):
                         parts.append(int(part[a]))
                         packed.append(pack(sent[a:b]))
                         holders.append(place.astype(np.uint16 if len(own) < 65536 else np.uint32).tobytes())
-                        documents.append(names[own].astype(np.int64).tobytes())
+                        documents.append(pack(names[own].astype(np.uint64)))
                 lost = owner > lowest
                 number += 1
                 if lost.any():  # decided here: passed on as it is, in a part of its own
@@ -90,41 +90,70 @@ def _send(size: int, ranges: int):
     return send
 
 
-def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each document, the windows it gives up: those that a smaller document holds."""
-    for group in whole_groups(batches, "part"):
-        parts = group.column("part").to_numpy()
-        cuts = np.flatnonzero(np.diff(parts)) + 1
-        for a, b in zip([0, *cuts], [*cuts, len(parts)], strict=True):
-            rows = group.slice(a, b - a)
-            hashes, holders = [], []
-            for h, x, d in zip(*(rows.column(c) for c in ("hashes", "holders", "documents")), strict=True):
-                if parts[a] < 0:
-                    hashes.append(np.frombuffer(h.as_py(), np.uint64))
-                    holders.append(np.frombuffer(x.as_py(), np.int64))
-                    continue
-                values = unpack(h.as_py())
-                names = np.frombuffer(d.as_py(), np.int64)
-                places = np.frombuffer(x.as_py(), np.uint16 if len(x.as_py()) == 2 * len(values) else np.uint32)
-                hashes.append(values)
-                holders.append(names[places])
-            hashes, holders = np.concatenate(hashes), np.concatenate(holders)
-            if parts[a] >= 0:
-                order = np.argsort(hashes, kind="stable")
-                hashes, holders = hashes[order], holders[order]
-                begins = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-                counts = np.diff(np.append(begins, len(hashes)))
-                lost = holders > np.repeat(np.minimum.reduceat(holders, begins), counts)
-                hashes, holders = hashes[lost], holders[lost]
-            order = np.argsort(holders, kind="stable")
-            hashes, holders = hashes[order], holders[order]
-            begins = np.flatnonzero(np.append(True, holders[1:] != holders[:-1])) if len(holders) else []
+def _lost_windows(rows: pa.Table, decided: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Windows of one range that a smaller document holds too, and the documents that give them up."""
+    hashes, holders = [], []
+    for h, x, d in zip(*(rows.column(c) for c in ("hashes", "holders", "documents")), strict=True):
+        h, x = h.as_py(), x.as_py()
+        if decided:
+            hashes.append(np.frombuffer(h, np.uint64))
+            holders.append(np.frombuffer(x, np.int64))
+        else:
+            hashes.append(unpack(h))
+            places = np.frombuffer(x, np.uint16 if len(x) == len(h) // 4 else np.uint32)
+            holders.append(unpack(d.as_py()).view(np.int64)[places])
+    hashes, holders = np.concatenate(hashes), np.concatenate(holders)
+    if decided:
+        return hashes, holders
+    order = np.argsort(hashes, kind="stable")
+    hashes, holders = hashes[order], holders[order]
+    begins = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+    lowest = np.minimum.reduceat(holders, begins)
+    lost = holders > np.repeat(lowest, np.diff(np.append(begins, len(hashes))))
+    return hashes[lost], holders[lost]
+
+
+def _split(keys: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
+    """Each distinct key with its part of the columns."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    cuts = np.flatnonzero(np.diff(keys)) + 1
+    for a, b in zip([0, *cuts], [*cuts, len(keys)], strict=True):
+        if b > a:
+            yield (int(keys[a]), *(c[order[a:b]] for c in columns))
+
+
+def _settle(buckets: int):
+    """The windows that documents give up, packed into a row for each range and bucket of documents."""
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in whole_groups(batches, "part"):
+            parts = group.column("part").to_numpy()
+            found = []
+            for part, rows in _split(parts, np.arange(len(parts))):
+                hashes, losers = _lost_windows(group.take(pa.array(rows)), part < 0)
+                bucket = (mix(losers.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+                found += [(b, x.tobytes(), h.tobytes()) for b, x, h in _split(bucket, losers, hashes)]
+            columns = zip(*found, strict=True) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(holders[begins] if len(holders) else [], pa.int64()),
-                 pa.array([x.tobytes() for x in np.split(hashes, begins[1:])] if len(holders) else [], pa.binary())],
-                ["loser", "lost"],
+                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.binary()), strict=True)],
+                ["bucket", "losers", "hashes"],
             )
 
+    return settle
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All windows that a document gives up, in one row."""
+    for group in whole_groups(batches, "bucket"):
+        losers = np.frombuffer(b"".join(group.column("losers").to_pylist()), np.int64)
+        hashes = np.frombuffer(b"".join(group.column("hashes").to_pylist()), np.uint64)
+        found = [(loser, h.tobytes()) for loser, h in _split(losers, hashes)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([x for x, _ in found], pa.int64()), pa.array([h for _, h in found], pa.binary())],
+            ["loser", "lost"],
+        )
+
 
 def _cut(size: int):
     """Merges each document's lost windows into intervals and removes their words."""
@@ -141,7 +170,7 @@ def _cut(size: int):
                     a, b = int(first[i]), int(first[i + 1])
                     gone = np.zeros(b - a + 1, np.int64)
                     if lost[i].is_valid:
-                        names = np.frombuffer(b"".join(lost[i].as_py()), np.uint64)
+                        names = np.frombuffer(lost[i].as_py(), np.uint64)
                         hit = at[begins[i] : begins[i + 1]][np.isin(hashes[begins[i] : begins[i + 1]], names)] - a
                         gone[hit] += 1
                         gone[hit + size] -= 1
@@ -178,8 +207,9 @@ def without_repeated_passages(documents: DataFrame, size: int = 50) -> DataFrame
         _send(size, ranges), "part long, hashes binary, holders binary, documents binary"
     )
     lost = (
-        sent.repartition(F.col("part")).sortWithinPartitions("part").mapInArrow(_settle, "loser long, lost binary")
-        .groupBy("loser").agg(F.collect_list("lost").alias("lost"))
+        sent.repartition("part").sortWithinPartitions("part")
+        .mapInArrow(_settle(4 * ranges), "bucket long, losers binary, hashes binary")
+        .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_by_document, "loser long, lost binary")
     )
     return rows.join(lost, F.col("doc_id") == F.col("loser"), "left").select("doc_id", "text", "lost").mapInArrow(
         _cut(size), "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
