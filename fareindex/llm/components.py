@@ -21,6 +21,8 @@ from fareindex.llm.tables import stored
 BLOCK = 2000  # members compared in one task at once
 ANCHORS = 50  # members of a large group, about, that every block gets
 
+LINKS_PER_TASK = 1_000_000
+
 # Takes the members' payloads; returns a function that says which of the given members match one of them.
 Matcher = Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]
 
@@ -64,8 +66,8 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         yield pa.Table.from_batches(held)
 
 
-def _compare(members: DataFrame, matcher: Matcher) -> DataFrame:
-    """Links within each task group; members have ``task``, ``id``, ``label`` and ``payload``."""
+def _compare(members: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
+    """Links within each task's members, which have ``task``, ``id`` and ``label``."""
 
     def links(batches):
         for rows in whole_groups(batches, "task"):
@@ -83,31 +85,38 @@ def _compare(members: DataFrame, matcher: Matcher) -> DataFrame:
                         b.append(own[y])
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    placed = members.select("task", "id", "label", "payload").repartition("task").sortWithinPartitions("task")
-    return placed.mapInArrow(links, "a long, b long")
+    placed = members.join(payloads, "id").select("task", "id", "label", "payload")
+    return placed.repartition("task").sortWithinPartitions("task").mapInArrow(links, "a long, b long")
 
 
-def linked(members: DataFrame, matcher: Matcher, block: int = BLOCK, anchors: int = ANCHORS) -> DataFrame:
+def linked(members: DataFrame, payloads: DataFrame, matcher: Matcher, block: int = BLOCK,
+           anchors: int = ANCHORS) -> DataFrame:
     """Links ``a``, ``b`` between ids that connect, in each group, all members connected by matching pairs.
 
-    ``members`` has ``group`` and ``id`` (long) and ``payload`` (binary), one row for each member of a group.
+    ``members`` has ``group`` and ``id`` (long), ``payloads`` has ``id`` and ``payload`` (binary), one row for an id.
+    Groups with the same members are compared once. Payloads travel only to the tasks that compare them.
     """
-    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    members = members.join(sizes, "group").withColumn("blocks", F.ceil(F.col("n") / block).cast("int"))
+    members = stored(members.select("group", "id").distinct())
+    same = [F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.hash("id", "id")).alias("y")]
+    groups = members.groupBy("group").agg(*same).filter("n > 1").groupBy("n", "x", "y").agg(F.min("group").alias("group"))
+    members = stored(members.join(groups, "group").select(
+        "group", "id", F.ceil(F.col("n") / block).cast("int").alias("blocks"),
+        (F.pmod(F.xxhash64("id", F.lit(1)), F.ceil(F.col("n") / anchors)) == 0).alias("anchor"),
+    ))
     place = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    anchor = F.pmod(F.xxhash64("id", F.lit(1)), F.ceil(F.col("n") / anchors)) == 0
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
     first = members.withColumn(
-        "part", F.explode(F.when((F.col("blocks") > 1) & anchor, everywhere).otherwise(F.array(place)))
+        "part", F.explode(F.when((F.col("blocks") > 1) & F.col("anchor"), everywhere).otherwise(F.array(place)))
     )
-    links = stored(_compare(
-        first.select(F.xxhash64("group", "part").alias("task"), "id", F.col("id").alias("label"), "payload"), matcher
-    ))
+    first = first.select(F.xxhash64("group", "part").alias("task"), "id", F.col("id").alias("label"))
+    links = stored(_compare(first, payloads, matcher))
     large = members.filter("blocks > 1")
-    if sizes.filter(F.col("n") > block).isEmpty():
+    if large.isEmpty():
         return links
     labels = components(links).withColumnRenamed("id", "of")
-    large = large.join(labels, F.col("id") == F.col("of"), "left").withColumn("label", F.coalesce("component", "id"))
+    large = stored(large.join(labels, F.col("id") == F.col("of"), "left").select(
+        "group", "id", "blocks", F.coalesce("component", "id").alias("label")
+    ))
     main = (
         large.groupBy("group", "label").agg(F.count(F.lit(1)).alias("held"))
         .groupBy("group").agg(F.max_by("label", F.struct("held", "label")).alias("main"), F.sum("held").alias("all"),
@@ -115,13 +124,14 @@ def linked(members: DataFrame, matcher: Matcher, block: int = BLOCK, anchors: in
         .select("group", "main", F.ceil((F.col("all") - F.col("most")) / block).cast("int").alias("rest_blocks"))
         .filter("rest_blocks > 0")
     )
-    large = large.join(main, "group").withColumn("place", place)
+    large = large.join(main, "group")
     rest = large.filter("label != main").withColumns({
         "x": F.pmod(F.xxhash64("id", F.lit(2)), F.col("rest_blocks")).cast("int"), "y": F.explode(everywhere),
     })
-    every = large.withColumns({"x": F.explode(F.sequence(F.lit(0), F.col("rest_blocks") - 1)), "y": F.col("place")})
-    columns = [F.xxhash64("group", "x", "y").alias("task"), "id", "label", "payload"]
-    return stored(links.unionByName(_compare(rest.select(columns).unionByName(every.select(columns)), matcher)))
+    every = large.withColumns({"x": F.explode(F.sequence(F.lit(0), F.col("rest_blocks") - 1)), "y": place})
+    columns = [F.xxhash64("group", "x", "y").alias("task"), "id", "label"]
+    crossed = _compare(rest.select(columns).unionByName(every.select(columns)), payloads, matcher)
+    return stored(links.unionByName(crossed))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -134,17 +144,25 @@ def components(links: DataFrame) -> DataFrame:
     edges = stored(
         links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct()
     )
-    state = None
+    state = _summary(edges)
     while True:
+        # As many tasks as the links need: many near-empty ones would leave more files than links.
+        tasks = 1 + state[0] // LINKS_PER_TASK
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-        up = both.filter("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        low = up.groupBy("a").agg(F.min("b").alias("low"))
+        low = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low")).coalesce(tasks)
+        up = both.filter("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        up = up.coalesce(tasks).distinct().coalesce(tasks)
+        low = up.groupBy("a").agg(F.min("b").alias("low")).coalesce(tasks)
         down = up.join(low, "a").filter("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = stored(down.unionByName(low.select("a", F.col("low").alias("b"))).distinct())
-        now = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == state:
+        edges = stored(
+            down.unionByName(low.select("a", F.col("low").alias("b"))).coalesce(tasks).distinct().coalesce(tasks)
+        )
+        before, state = state, _summary(edges)
+        if state == before:
             break
-        state = now
     roots = edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)
+
+
+def _summary(edges: DataFrame) -> tuple[int, int | None]:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareindex.llm.bloom import possible
 from fareindex.llm.components import components, linked
 from fareindex.llm.tables import stored
 from fareindex.llm.words import (
@@ -73,10 +74,10 @@ def _profiles(words: int) -> Callable:
                 values, begin = shingle_sets(rows.column("text"), words)
                 sizes = np.diff(begin)
                 full = sizes > 0
-                signature = np.zeros((len(sizes), COORDINATES), np.int64)
+                signature = np.zeros((len(sizes), COORDINATES), np.int32)
                 for k in range(COORDINATES) if full.any() else ():
                     low = np.minimum.reduceat(values * _FACTORS[k], begin[:-1][full])
-                    signature[full, k] = mix(low + np.uint64(k)).view(np.int64)
+                    signature[full, k] = mix(low).astype(np.uint32).view(np.int32)
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * COORDINATES), pa.array(signature.ravel())
                 )
@@ -116,13 +117,10 @@ def _similar(percent: int) -> Callable:
 
 def _pack_signatures(batches):
     for batch in batches:
-        values = batch.column("signature").flatten().to_numpy().view(np.uint64).astype(np.uint32)
-        data = pa.py_buffer(values.tobytes())
+        data = pa.py_buffer(batch.column("signature").flatten().to_numpy().tobytes())
         offsets = pa.py_buffer((np.arange(batch.num_rows + 1) * 4 * COORDINATES).astype(np.int32).tobytes())
         packed = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, offsets, data])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), packed, batch.column("prefix")], ["id", "payload", "prefix"]
-        )
+        yield pa.RecordBatch.from_arrays([batch.column("id"), packed], ["id", "payload"])
 
 
 def _sets(words: int) -> Callable:
@@ -135,8 +133,7 @@ def _sets(words: int) -> Callable:
                 right = np.flatnonzero(_nodes(values, begin) == rows.column("id").to_numpy())
                 payload = [values[begin[i] : begin[i + 1]].tobytes() for i in right]
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("group").take(right), rows.column("id").take(right), pa.array(payload, pa.binary())],
-                    ["group", "id", "payload"],
+                    [rows.column("id").take(right), pa.array(payload, pa.binary())], ["id", "payload"]
                 )
 
     return sets
@@ -154,39 +151,34 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     """
     profiles = stored(
         documents.select(F.col("doc_id").cast("long"), "text")
-        .mapInArrow(_profiles(words), "doc_id long, n_shingles long, node long, signature array<long>")
+        .mapInArrow(_profiles(words), "doc_id long, n_shingles long, node long, signature array<int>")
     )
-    usable = profiles.filter("n_shingles > 0 and doc_id is not null")
-    nodes = usable.groupBy(F.col("node").alias("of")).agg(F.min("doc_id").alias("first_id"))
-    signed = (
-        usable.join(nodes, (F.col("node") == F.col("of")) & (F.col("doc_id") == F.col("first_id")))
-        .select(F.col("node").alias("id"), "signature").dropDuplicates(["id"])
+    nodes = stored(
+        profiles.filter("n_shingles > 0 and doc_id is not null").groupBy(F.col("node").alias("of"))
+        .agg(F.min("doc_id").alias("first_id"), F.first("signature").alias("signature"))
     )
 
-    posted = signed.select("id", F.explode("signature").alias("value"))
-    shared = posted.groupBy("value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    rare_first = F.transform(F.array_sort(F.collect_list(F.struct("n", "value"))), lambda x: x["value"])
-    prefixes = (
-        posted.join(shared, "value").groupBy("id").agg(rare_first.alias("values"))
-        .filter(F.size("values") >= MATCHES)
-        .select("id", F.slice("values", 1, F.size("values") - (MATCHES - 1)).alias("prefix"))
+    value = F.shiftleft(F.col("coordinate").cast("long"), 32).bitwiseOR(F.col("low").bitwiseAND(F.lit(0xFFFFFFFF)))
+    posted = nodes.select(F.col("of").alias("id"), F.posexplode("signature").alias("coordinate", "low")).select(
+        "id", value.alias("value")
     )
+    shared = stored(posted.groupBy("value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
+    rare_first = F.transform(F.array_sort(F.collect_list(F.struct("n", "value"))), lambda x: x["value"])
     lists = (
-        signed.join(prefixes, "id").select("id", "signature", "prefix")
-        .mapInArrow(_pack_signatures, "id long, payload binary, prefix array<long>")
-        .select(F.explode("prefix").alias("group"), "id", "payload")
+        possible(posted, ["value"], shared, ["value"]).join(shared, "value").groupBy("id").agg(rare_first.alias("values"))
+        .filter(F.size("values") >= MATCHES)
+        .select(F.explode(F.slice("values", 1, F.size("values") - (MATCHES - 1))).alias("group"), "id")
     )
-    candidates = components(linked(lists, _agreements))
+    signatures = nodes.select(F.col("of").alias("id"), "signature").mapInArrow(_pack_signatures, "id long, payload binary")
+    candidates = stored(components(linked(lists, signatures, _agreements)))
 
-    chosen = candidates.join(nodes, F.col("id") == F.col("of")).select(
-        F.col("component").alias("group"), "id", "first_id"
-    )
+    chosen = candidates.join(nodes, F.col("id") == F.col("of")).select("id", "first_id")
     texts = documents.select(F.col("doc_id").cast("long").alias("first_id"), "text")
     sets = (
-        texts.join(chosen, "first_id").select("group", "id", "text")
-        .mapInArrow(_sets(words), "group long, id long, payload binary")
+        possible(texts, ["first_id"], chosen, ["first_id"]).join(chosen, "first_id").select("id", "text")
+        .mapInArrow(_sets(words), "id long, payload binary").dropDuplicates(["id"])
     )
-    found = components(linked(sets, _similar(percent)))
+    found = stored(components(linked(candidates.select(F.col("component").alias("group"), "id"), sets, _similar(percent))))
 
     members = found.join(nodes, F.col("id") == F.col("of")).select("id", "component", "first_id")
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -14,9 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCKS = 1 << 16  # of 64 bits: at most 65,536 rows are broadcast
-BITS = 4  # set in one block for each key
-
+from fareindex.llm.bloom import possible
 
 def canonical_host(url: Column) -> Column:
     """After the first ``://`` up to a slash, question mark, hash or the end, with A-Z lower-cased."""
@@ -34,16 +32,6 @@ def _after_scheme(url: Column) -> Column:
     return F.when(at > 0, url.substr(at + 3, F.length(url))).otherwise("")
 
 
-def _bloom(host: Column, path: Column) -> tuple[Column, Column]:
-    """Block of a key, and the bits it sets there."""
-    key = F.xxhash64(host, path)
-    bits = F.lit(0).cast("long")
-    for i in range(BITS):
-        place = F.shiftrightunsigned(key, 16 + 6 * i).bitwiseAND(F.lit(63)).cast("int")
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-    return F.pmod(key, F.lit(BLOCKS)), bits
-
-
 def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Verdict on the ``url`` of every page.
 
@@ -62,8 +50,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
         "rule_host is not null and rule_path is not null and verdict is not null"
     )
     listed = listed.groupBy("rule_host", "rule_path").agg(F.max("verdict").alias("verdict"))  # block beats allow
-    block, bits = _bloom(F.col("rule_host"), F.col("rule_path"))
-    bloom = listed.groupBy(block.alias("block")).agg(F.bit_or(bits).alias("filled"))
 
     labels = F.split("host", r"\.")
     hosts = F.transform(
@@ -79,16 +65,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
         .select("host", "path", F.explode(hosts).alias("rule_host"), F.array_distinct(paths).alias("paths"))
         .select("host", "path", "rule_host", F.explode("paths").alias("rule_path"))
     )
-    block, bits = _bloom(F.col("rule_host"), F.col("rule_path"))
-    possible = (
-        offered.withColumns({"block": block, "bits": bits})
-        .join(F.broadcast(bloom), "block")
-        .filter(F.col("filled").bitwiseAND(F.col("bits")) == F.col("bits"))
-        .select("host", "path", "rule_host", "rule_path")
-    )
+    hits = possible(offered, ["rule_host", "rule_path"], listed, ["rule_host", "rule_path"])
     rule = F.concat("rule_host", "rule_path")
     best = (
-        possible.join(listed.hint("shuffle_hash"), ["rule_host", "rule_path"])
+        hits.join(listed.hint("shuffle_hash"), ["rule_host", "rule_path"])
         .groupBy("host", "path")
         .agg(F.max(F.struct(F.length(rule), F.length("rule_host"), rule.alias("rule"), "verdict")).alias("best"))
     )
