@@ -29,9 +29,6 @@ from pyspark.sql import functions as F
 from fareindex.functions.columns import hour_bucket
 from fareindex.schema import DUPLICATE_KEY, LIVE_TIERS, OUTLIER_GROUP, RAW_COLUMNS, TIER_BANDS
 
-# Alias tables up to this many rows are broadcast to the observations.
-MAX_BROADCAST_ALIASES = 100_000
-
 # Tukey fence multiplier and the minimum number of prices in a group before
 # any of them can be called an outlier.
 IQR_FENCE = 1.5
@@ -192,14 +189,8 @@ def tier_fallback(usable_rows: DataFrame) -> DataFrame:
 
 
 def repair_carrier_aliases(observations_df: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Rewrite retired carrier names (exact text) to their current names; other values unchanged.
-
-    The alias table is broadcast after checking it is small; a large one is
-    joined with a shuffle instead.
-    """
+    """Rewrite retired carrier names (exact text) to their current names; other values unchanged."""
     a = aliases.select(F.col("alias").alias("airline"), "canonical")
-    if aliases.count() <= MAX_BROADCAST_ALIASES:
-        a = F.broadcast(a)
     return observations_df.join(a, "airline", "left").select(
         *[F.coalesce(F.col("canonical"), F.col("airline")).alias("airline") if c == "airline" else F.col(c)
           for c in observations_df.columns]

@@ -153,6 +153,7 @@ def iforest_flags(usable_rows: DataFrame, n_trees: int = 100, sample_size: int =
 
     def per_route(pdf: pd.DataFrame) -> pd.DataFrame:
         """Scores and threshold of one route from its (price, count) histogram."""
+        pdf = pdf.sort_values("price_d")  # rows arrive in any order, and the seed has to fix the sample
         origin, destination = pdf["origin"].iat[0], pdf["destination"].iat[0]
         counts = pdf["c"].to_numpy(dtype=np.int64)
         if counts.sum() < min_rows:

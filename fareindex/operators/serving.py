@@ -153,12 +153,8 @@ def route_metrics(latest: DataFrame, usable_rows: DataFrame) -> DataFrame:
 
 
 def route_map(latest: DataFrame, cities: DataFrame, usable_rows: DataFrame) -> DataFrame:
-    """Map rows: routes whose two endpoints are known cities, with coordinates, status and mean fare.
-
-    The city dimension is keyed by three-letter airport codes, so it has at
-    most 26**3 rows; it is broadcast.
-    """
-    c = F.broadcast(cities.select("code", "lat", "lon"))
+    """Map rows: routes whose two endpoints are known cities, with coordinates, status and mean fare."""
+    c = cities.select("code", "lat", "lon")
     o = c.select(F.col("code").alias("origin"), F.col("lat").alias("origin_lat"), F.col("lon").alias("origin_lon"))
     d = c.select(F.col("code").alias("destination"), F.col("lat").alias("dest_lat"), F.col("lon").alias("dest_lon"))
     fares = usable_rows.groupBy(*ROUTE).agg(F.avg(F.col("price").cast("double")).alias("mean_fare"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fareindex.operators import clean as C
 from fareindex.operators import index as I
 from fareindex.plans.common import CLEAN_CTES, DEFAULT_BATCH_TIME, store_path, usable_rows
-from fareindex.sources.tables import write_partition
+from fareindex.sources.tables import write_batch
 
 INDEX_TABLE = "route_index"
 
@@ -22,9 +22,7 @@ def append_index_rows(index_rows: DataFrame, path: str, batch_time: dt.datetime)
     Returns the stored rows of this run.
     """
     run = batch_time.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    write_partition(index_rows.withColumn("run", F.lit(run)), path, "run")
-    spark = index_rows.sparkSession
-    return spark.read.parquet(path).where(F.col("run") == run).drop("run")
+    return write_batch(index_rows, path, "run", run)
 
 
 def compute_route_index(spark: SparkSession, tables_dir: str,

@@ -12,6 +12,7 @@ and the others). Results are written as Parquet (or ``--format csv|json``);
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import os
 
@@ -59,6 +60,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
     parser.add_argument("--master", default=None, help="local master, e.g. local[8], when not on a cluster")
+    instant = lambda text: dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+    parser.add_argument("--batch-time", type=instant, help="run instant in UTC, e.g. 2025-07-01T06:00:00")
+    parser.add_argument("--since", type=instant, help="earliest observation in UTC, for queries that take one")
     args = parser.parse_args(argv)
     queries = available_queries()
     if args.list or not args.query:
@@ -71,7 +75,10 @@ def main(argv: list[str] | None = None) -> None:
         spark = local_session(cores=os.cpu_count() if cores in ("", "*") else int(cores))
     else:
         spark = SparkSession.builder.appName(f"fareindex-{args.query}").getOrCreate()
-    result = queries[args.query](spark, args.tables_dir)
+    given = {k: v for k, v in (("batch_time", args.batch_time), ("since", args.since)) if v}
+    if unknown := set(given) - set(inspect.signature(queries[args.query]).parameters):
+        parser.error(f"{args.query} takes no {' or '.join(sorted(unknown))}")
+    result = queries[args.query](spark, args.tables_dir, **given)
     if args.show:
         result.show(args.show, truncate=False)
     if args.output:

@@ -84,9 +84,10 @@ def write_partition(df: DataFrame, path: str, partition_col: str, fmt: str = "pa
     """Write ``df`` replacing only the partitions of ``partition_col`` it holds.
 
     Re-running a batch therefore replaces that batch instead of appending it twice.
+    Rows are gathered by that column first, which keeps the files few.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", F.col(partition_col)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .format(fmt)
@@ -94,6 +95,16 @@ def write_partition(df: DataFrame, path: str, partition_col: str, fmt: str = "pa
     )
 
 
+def write_batch(df: DataFrame, path: str, column: str, value: str) -> DataFrame:
+    """Write ``df`` as the partition ``column=value`` of the table at ``path``; returns the stored rows.
+
+    The batch replaces what it held before, also when it has no rows now.
+    """
+    folder = f"{path.rstrip('/')}/{column}={value}"
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def write_committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` completed (its ``_SUCCESS`` marker is present)."""
     try:

@@ -14,14 +14,15 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from fareindex.functions.columns import hour_bucket, utc_day
 from fareindex.operators import clean as C
 from fareindex.operators import index as I
-from fareindex.schema import DUPLICATE_KEY, IST_OFFSET_MINUTES, RAW_COLUMNS, RAW_SCHEMA, ROUTE
+from fareindex.schema import DUPLICATE_KEY, IST_OFFSET_MINUTES, RAW_COLUMNS, RAW_SCHEMA, ROUTE, TABLE_SCHEMAS
 from fareindex.sources.ingest import append_new_rows
-from fareindex.sources.tables import write_partition
+from fareindex.sources.tables import empty_frame, path_exists, write_partition
 
 # Observations may arrive up to this late and still count. The watermark
 # trails the newest event by one more hour because duplicate keys use the
@@ -110,6 +111,8 @@ def start_dedup(stream: DataFrame, sink: str, checkpoint: str, available_now: bo
 
 def read_dedup(spark: SparkSession, sink: str) -> DataFrame:
     """One row per duplicate key: the smallest-id version written to the sink."""
+    if not path_exists(spark, sink):
+        return empty_frame(spark, T.StructType([RAW_SCHEMA[c] for c in DEDUP_COLUMNS]))
     rows = spark.read.parquet(sink)
     key = ["source_tier", "origin", "destination", "departure_date", "airline", "hour_bucket"]
     g = rows.groupBy(*key).agg(F.min_by(F.struct(*DEDUP_COLUMNS), F.col("id")).alias("row"))
@@ -136,6 +139,8 @@ def start_daily_fare(stream: DataFrame, sink: str, checkpoint: str, available_no
 
 def read_daily_fare(spark: SparkSession, sink: str) -> DataFrame:
     """Latest version of every (route, IST day) row written to the sink."""
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], "origin string, destination string, ist_day date, mean_price double, n long")
     rows = spark.read.parquet(sink)
     g = rows.groupBy(*ROUTE, "ist_day").agg(F.max_by(F.struct("mean_price", "n"), F.col("batch_id")).alias("v"))
     return g.select(*ROUTE, "ist_day", "v.mean_price", "v.n")
@@ -144,8 +149,12 @@ def read_daily_fare(spark: SparkSession, sink: str) -> DataFrame:
 # --- clean + index ------------------------------------------------------------
 
 def _dep_partition():
-    """Partition value of a row: its departure date, or ``none`` for bands without one."""
-    return F.coalesce(F.col("departure_date").cast("string"), F.lit("none"))
+    """Partition value of a row: its departure date, or for bands without one the UTC day of observation.
+
+    Duplicates of an undated row are observed in the same hour, so they share its partition.
+    """
+    day = F.coalesce(utc_day().cast("string"), F.lit("unknown"))
+    return F.coalesce(F.col("departure_date").cast("string"), F.concat(F.lit("undated-"), day))
 
 
 def clean_index_batch(raw_table: str, clean_table: str, index_table: str, batch_time: dt.datetime):
@@ -206,6 +215,9 @@ def start_clean_index(stream: DataFrame, raw_table: str, clean_table: str, index
 
 def read_latest_index(spark: SparkSession, index_table: str) -> DataFrame:
     """Index rows written by the latest micro-batch (its marker row left out)."""
+    if not path_exists(spark, index_table):
+        return empty_frame(spark, TABLE_SCHEMAS["route_index_history"]).select(
+            *ROUTE, "computed_at_utc", F.col("base_period").cast("date"), "index_value", "n_observations")
     rows = spark.read.parquet(index_table)
     last = rows.select(F.max("batch_id")).scalar()
     return rows.where((F.col("batch_id") == last) & F.col("origin").isNotNull()).drop("batch_id")

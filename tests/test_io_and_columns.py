@@ -62,7 +62,9 @@ def test_since_is_inclusive_and_pushed_down(spark, tables_small, capsys):
 @pytest.mark.parametrize("method", ["rolling_z", "static_z", "iforest"])
 def test_scan_switch(spark, tables_small, method):
     u = usable(flag_observations(read_table(spark, tables_small, "fare_observations")))
-    assert scan_anomalies(u, method).count() >= 0
+    found = scan_anomalies(u, method)
+    assert 0 < found.count() <= u.count()
+    assert found.join(u, "id", "left_anti").isEmpty()
 
 
 def test_scan_switch_rejects_unknown(spark, tables_small):
