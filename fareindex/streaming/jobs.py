@@ -171,10 +171,12 @@ def clean_index_batch(raw_table: str, clean_table: str, index_table: str, batch_
     """
     sums_table = clean_table.rstrip("/") + "_daily_sums"
 
-
     def process(batch: DataFrame, batch_id: int) -> None:
         """Store, re-clean and re-index one micro-batch."""
         spark = batch.sparkSession
+        # Every departure date is a file of its own, so small batches too are written by several tasks. The
+        # setting holds for this stream only, which has a session of its own.
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
         new = batch.select(*RAW_COLUMNS)
         append_new_rows(new.withColumn("dep", _dep_partition()), raw_table, partition_by="dep")
         deps = sorted(r[0] for r in new.select(_dep_partition()).distinct().collect())
