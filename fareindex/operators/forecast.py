@@ -1,6 +1,6 @@
-"""Forecasts of the national daily index and their backtest.
+"""Forecasts of the national and route daily indices and their backtest.
 
-The input series has one row per IST day (bounded by the calendar, not by
+The national series has one row per IST day (bounded by the calendar, not by
 rows), so windows over it without a partition key are cheap. Each forecast
 derives its statistics in one aggregate row and explodes the horizons from
 it; no joins back to the series are needed except day lookups.
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareindex.operators.index import national_daily_series
+from fareindex.schema import ROUTE
 
 HORIZON_DAYS = 30
 SUMMARY_HORIZONS = (1, 3, 7, 14, 30)
@@ -106,3 +107,50 @@ def forecast_backtest(series: DataFrame) -> DataFrame:
     )
     rank = F.row_number().over(Window.orderBy("mape_pct", "method"))
     return g.select("method", "n_days", "mape_pct", "rmse", rank.cast("int").alias("rank"))
+
+
+def route_forecast_drift(daily_index: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Drift forecast of each route's daily index with the route's own one-day-ahead backtest.
+
+    The band is NULL for a route with a single daily change. A day is evaluated
+    when the day before and the day a week before are present, two changes lie
+    before it and its index is not 0; errors are NULL for a route without such
+    days. All figures of a route come from one pass over its days.
+    """
+    days = daily_index.where(F.col("index_value").isNotNull()).select(
+        *ROUTE, "ist_day", F.col("index_value").alias("y"), F.unix_date("ist_day").alias("t"))
+    by_day = Window.partitionBy(*ROUTE).orderBy("t")
+    changes = days.select(
+        "*",
+        (F.col("y") - F.lag("y").over(by_day)).alias("d"),
+        F.max("y").over(by_day.rangeBetween(-1, -1)).alias("naive"),
+        F.max("y").over(by_day.rangeBetween(-SEASON_DAYS, -SEASON_DAYS)).alias("seasonal_naive"),
+    )
+    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    predicted = changes.select(
+        "*",
+        (F.col("naive") + F.avg("d").over(before)).alias("drift"),
+        (F.col("naive").isNotNull() & F.col("seasonal_naive").isNotNull() & (F.col("y") != 0)
+         & (F.count("d").over(before) >= 2)).alias("evaluated"),
+    )
+    errors = []
+    for method in ("naive", "seasonal_naive", "drift"):
+        miss = F.when(F.col("evaluated"), F.col("y") - F.col(method))
+        share = F.when(F.col("evaluated"), F.abs(F.try_divide(miss, F.col("y"))))
+        errors += [(100 * F.avg(share)).alias(f"{method}_mape_pct"), F.sqrt(F.avg(miss * miss)).alias(f"{method}_rmse")]
+    routes = predicted.groupBy(*ROUTE).agg(
+        F.max("ist_day").alias("last_day"),
+        F.max_by("y", "t").alias("last_y"),
+        F.avg("d").alias("change"),
+        F.stddev_samp("d").alias("sigma"),
+        F.count_if("evaluated").alias("n_days"),
+        *errors,
+    )
+    ahead = routes.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
+    forecast = F.col("last_y") + F.col("h") * F.col("change")
+    band = Z95 * F.col("sigma") * F.sqrt("h")
+    return ahead.select(
+        *ROUTE, "h", F.date_add("last_day", F.col("h")).alias("forecast_day"), forecast.alias("forecast"),
+        (forecast - band).alias("low"), (forecast + band).alias("high"), "n_days",
+        *[f"{m}_{e}" for m in ("naive", "seasonal_naive", "drift") for e in ("mape_pct", "rmse")],
+    )

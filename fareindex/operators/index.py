@@ -394,3 +394,94 @@ def national_chained_index(usable_rows: DataFrame) -> DataFrame:
     level = 100 * F.exp(F.sum(F.ln(F.coalesce(F.col("link"), F.lit(1.0)))).over(running))
     return months.select(
         "month", "link", level.alias("index_value"), F.coalesce(F.col("n_routes"), F.lit(0)).alias("n_routes"))
+
+
+# Index runs are scheduled at 00:30 and 12:30 UTC (06:00 and 18:00 in India).
+RUN_SPACING_MICROS = 12 * 3600 * 10**6
+FIRST_RUN_MICROS = 30 * 60 * 10**6
+
+
+def next_run(ts: str = "observed_at_utc") -> Column:
+    """The first scheduled run at or after ``ts``."""
+    past = F.unix_micros(F.col(ts)) - FIRST_RUN_MICROS
+    return F.timestamp_micros(F.unix_micros(F.col(ts)) + F.pmod(-past, F.lit(RUN_SPACING_MICROS)))
+
+
+def index_at_runs(usable_rows: DataFrame) -> DataFrame:
+    """The route index as every scheduled run would have given it from the rows observed up to that run.
+
+    Rows are first summed per route, run and day; running sums over that table
+    give each run's figures, and a route without new rows repeats its last
+    ones until the overall last run. The base day can still be filling up at a
+    route's first runs, so its sums run along too.
+    """
+    sums = usable_rows.groupBy(*ROUTE, next_run().alias("run"), utc_day().alias("day")).agg(
+        F.sum(_price()).alias("s"), F.count(F.lit(1)).alias("n"))
+    base = F.col("day") == F.col("base_period")
+    per_run = (
+        sums.withColumn("base_period", F.min("day").over(Window.partitionBy(*ROUTE)))
+        .groupBy(*ROUTE, "base_period", "run")
+        .agg(F.sum("s").alias("s"), F.sum("n").alias("n"),
+             F.sum(F.when(base, F.col("s"))).alias("base_s"), F.sum(F.when(base, F.col("n"))).alias("base_n"))
+    )
+    in_order = Window.partitionBy(*ROUTE).orderBy("run")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spacing = F.expr("interval 12 hours")
+    last_run = sums.select(F.max("run")).scalar()
+    until = F.coalesce(F.lead("run").over(in_order) - spacing, last_run)
+    totals = per_run.select(
+        *ROUTE, "base_period", "run", until.alias("until"),
+        *[F.sum(c).over(so_far).alias(c) for c in ("s", "n", "base_s", "base_n")])
+    base_mean = F.col("base_s") / F.col("base_n")
+    return totals.where(base_mean != 0).select(
+        F.explode(F.sequence("run", "until", spacing)).alias("computed_at_utc"),
+        *ROUTE,
+        "base_period",
+        F.round(100 * (F.col("s") / F.col("n")) / base_mean, INDEX_DECIMALS).alias("index_value"),
+        F.col("n").alias("n_observations"),
+    )
+
+
+def monthly_basket_index(usable_rows: DataFrame) -> DataFrame:
+    """Monthly fixed-basket (Laspeyres) index per route and for the nation (``ALL``), first month = 100.
+
+    The basket holds every (route, booking window) with rows in the first
+    month, weighted by their number. A month without rows of an entry keeps the
+    entry's last price (``n_carried`` counts those). ``contribution`` is the
+    route's part of the nation's change on the month before, in percent.
+    ``n_observations`` counts the rows of the basket's entries in the month.
+    """
+    entry = [*ROUTE, "booking_window_days"]
+    cells = usable_rows.where(F.col("booking_window_days") > 0).groupBy(
+        *entry, F.trunc(F.to_date("observed_at_utc"), "month").alias("observed")
+    ).agg(F.avg(_price()).alias("p"), F.count(F.lit(1)).alias("n"))
+    months = cells.select(F.min("observed").alias("first"), F.max("observed").alias("last"))
+    first_month, last_month = months.select("first").scalar(), months.select("last").scalar()
+    in_order = Window.partitionBy(*entry).orderBy("observed")
+    until = F.coalesce(F.add_months(F.lead("observed").over(in_order), -1), last_month)
+    prices = (
+        cells.select("*", until.alias("until"), F.first("observed").over(in_order).alias("since"),
+                     F.first("n").over(in_order).alias("q"))
+        .where(F.col("since") == first_month)
+        .select("*", F.explode(F.sequence("observed", "until", F.expr("interval 1 month"))).alias("month"))
+    )
+    carried = F.col("month") != F.col("observed")
+    routes = prices.groupBy("month", *ROUTE).agg(
+        F.sum(F.col("q") * F.col("p")).alias("v"),
+        F.sum(F.when(carried, 0).otherwise(F.col("n"))).cast("bigint").alias("n_observations"),
+        F.count_if(carried).alias("n_carried"),
+    )
+    nation = routes.groupBy("month").agg(
+        *[F.sum(c).alias(c) for c in ("v", "n_observations", "n_carried")]
+    ).select("month", F.lit("ALL").alias("origin"), F.lit("ALL").alias("destination"), "v", "n_observations", "n_carried")
+    before = nation.select(F.add_months("month", 1).alias("month"), F.col("v").alias("nation_before"))
+    by_month = Window.partitionBy(*ROUTE).orderBy("month")
+    change = F.col("v") - F.lag("v").over(by_month)
+    return routes.unionByName(nation).join(before, "month", "left").select(
+        "month",
+        *ROUTE,
+        F.round(F.try_divide(100 * F.col("v"), F.first("v").over(by_month)), INDEX_DECIMALS).alias("index_value"),
+        F.round(F.try_divide(100 * change, F.col("nation_before")), INDEX_DECIMALS).alias("contribution"),
+        "n_observations",
+        "n_carried",
+    )

@@ -7,6 +7,8 @@ run does not gather its history in one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +36,18 @@ def latest_index(history: DataFrame) -> DataFrame:
     )
 
 
+def latest_with_previous(history: DataFrame, run_time: dt.datetime) -> DataFrame:
+    """Latest index row of each route with the value of the row before it; ``is_new`` marks rows of ``run_time``."""
+    recent = Window.partitionBy(*ROUTE).orderBy(F.desc("computed_at_utc"), F.desc("id"))
+    last_two = history.withColumn("place", F.row_number().over(recent)).where(F.col("place") <= 2)
+    latest = F.col("place") == 1
+    return last_two.groupBy(*ROUTE).agg(
+        *[F.max(F.when(latest, F.col(c))).alias(c) for c in ("base_period", "index_value", "n_observations")],
+        F.max(F.when(~latest, F.col("index_value"))).alias("previous_value"),
+        F.max(F.when(latest, F.col("computed_at_utc") == F.lit(run_time))).alias("is_new"),
+    )
+
+
 def latest_index_nonnull(history: DataFrame) -> DataFrame:
     """Per route and per column, the most recent non-null stored value."""
 

@@ -26,7 +26,7 @@ DEFAULT_BATCH_TIME = dt.datetime(2026, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 # Layout version of stored tables and stream checkpoints. Raised whenever a
 # job's stored state changes meaning, so old state is never resumed.
-STORE_VERSION = 7
+STORE_VERSION = 8
 
 
 def store_path(spark: SparkSession, tables_dir: str, name: str) -> str:

@@ -73,3 +73,29 @@ g as (select method, count(*) as n_days, 100 * avg(abs((y - pred) / y)) as mape_
         sqrt(avg((y - pred) ^ 2)) as rmse from e group by method)
 select method, n_days, mape_pct, rmse, (row_number() over (order by mape_pct, method))::int as rank from g
 """
+
+
+def route_forecast_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drift forecast of each route's daily index 30 days ahead, with the route's own backtest."""
+    return Fc.route_forecast_drift(daily_route_index(usable_rows(spark, tables_dir)))
+
+
+ROUTE_FORECAST_DRIFT_SQL = CLEAN_CTES + _DAILY_INDEX_CTE + """
+, y as (select origin, destination, ist_day, index_value as y from dri where index_value is not null and isfinite(index_value)),
+yd as (select *, y - lag(y) over (partition by origin, destination order by ist_day) as d from y),
+bt as (select yd.*, y1.y as y1, y7.y as y7, avg(d) over w as mean_d, count(d) over w as n_d
+       from yd left join y y1 on y1.origin = yd.origin and y1.destination = yd.destination and y1.ist_day = yd.ist_day - 1
+               left join y y7 on y7.origin = yd.origin and y7.destination = yd.destination and y7.ist_day = yd.ist_day - 7
+       window w as (partition by yd.origin, yd.destination order by yd.ist_day rows between unbounded preceding and 1 preceding)),
+e as (select *, y1 is not null and y7 is not null and n_d >= 2 and y <> 0 as ok from bt),
+g as (select origin, destination, max(ist_day) as T, arg_max(y, ist_day) as yT, avg(d) as drift, stddev_samp(d) as sigma,
+        count(*) filter (where ok) as n_days,
+        100 * avg(abs((y - y1) / y)) filter (where ok) as m1, sqrt(avg((y - y1) ^ 2) filter (where ok)) as r1,
+        100 * avg(abs((y - y7) / y)) filter (where ok) as m7, sqrt(avg((y - y7) ^ 2) filter (where ok)) as r7,
+        100 * avg(abs((y - y1 - mean_d) / y)) filter (where ok) as md, sqrt(avg((y - y1 - mean_d) ^ 2) filter (where ok)) as rd
+      from e group by origin, destination)
+select origin, destination, h, (T + h)::date as forecast_day, yT + h * drift as forecast,
+       yT + h * drift - 1.96 * sigma * sqrt(h) as low, yT + h * drift + 1.96 * sigma * sqrt(h) as high,
+       n_days, m1, r1, m7, r7, md, rd
+from g, (select range::int as h from range(1, 31))
+"""

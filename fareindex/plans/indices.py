@@ -13,6 +13,7 @@ from fareindex.plans.common import CLEAN_CTES, DEFAULT_BATCH_TIME, store_path, u
 from fareindex.sources.tables import write_batch
 
 INDEX_TABLE = "route_index"
+RESTATED_HISTORY_TABLE = "route_index_restated"
 
 
 def append_index_rows(index_rows: DataFrame, path: str, batch_time: dt.datetime) -> DataFrame:
@@ -294,3 +295,58 @@ select months.month, links.link,
        coalesce(links.n_routes, 0) as n_routes
 from months left join links using (month)
 """
+
+
+def rebuild_index_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The route index at every scheduled run of the period, restated from today's cleaned observations.
+
+    The restated history is one stored table, which each rebuild replaces as a whole.
+    """
+    rows = I.index_at_runs(usable_rows(spark, tables_dir))
+    path = store_path(spark, tables_dir, RESTATED_HISTORY_TABLE)
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+REBUILD_INDEX_HISTORY_SQL = CLEAN_CTES + """
+, u as (select origin, destination, observed_at_utc at time zone 'UTC' as t, price::double as p from usable),
+span as (select min(t) as lo, max(t) as hi from u),
+grid as (select unnest(generate_series(date_trunc('day', lo) + interval 30 minute, hi + interval 12 hour, interval 12 hour)) as run,
+           lo, hi from span),
+runs as (select run from grid where run >= lo and run < hi + interval 12 hour),
+f as (select origin, destination, min(cast(t as date)) as base_period from u group by all),
+x as (select run, u.origin, u.destination, f.base_period, avg(p) as cur, count(*) as n,
+        avg(p) filter (where cast(t as date) = f.base_period) as base
+      from u join f using (origin, destination) join runs on u.t <= runs.run group by all)
+select run at time zone 'UTC' as computed_at_utc, origin, destination, base_period,
+       round(100 * cur / base, 4) as index_value, n as n_observations
+from x where base <> 0
+"""
+
+
+def monthly_cpi_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly fixed-basket airfare index, national and per route, with each route's part of the change."""
+    return I.monthly_basket_index(usable_rows(spark, tables_dir))
+
+
+MONTHLY_CPI_RELEASE_SQL = CLEAN_CTES + """
+, c as (select origin, destination, booking_window_days as w,
+          date_trunc('month', observed_at_utc at time zone 'UTC')::date as month, avg(price::double) as p, count(*) as n
+        from usable where booking_window_days > 0 group by all),
+span as (select min(month) as lo, max(month) as hi from c),
+months as (select unnest(generate_series(lo, hi, interval 1 month))::date as month from span),
+basket as (select origin, destination, w, n as q from c, span where month = lo),
+x as (select m.month, b.origin, b.destination, q, c.n,
+        last_value(c.p ignore nulls) over (partition by b.origin, b.destination, b.w order by m.month) as p
+      from basket b cross join months m
+      left join c on c.origin = b.origin and c.destination = b.destination and c.w = b.w and c.month = m.month),
+r as (select month, origin, destination, sum(q * p) as v, coalesce(sum(n), 0)::bigint as n_obs,
+        count(*) filter (where n is null) as n_carried from x group by all),
+a as (select * from r union all
+      select month, 'ALL', 'ALL', sum(v), sum(n_obs)::bigint, sum(n_carried)::bigint from r group by month),
+l as (select *, first_value(v) over w as v1, lag(v) over w as v0 from a window w as (partition by origin, destination order by month)),
+nation as (select month, v0 from l where origin = 'ALL')
+select l.month, origin, destination, round(100 * v / nullif(v1, 0), 4) as index_value,
+       round(100 * (v - l.v0) / nullif(nation.v0, 0), 4) as contribution, n_obs as n_observations, n_carried
+from l join nation using (month)
+"""

@@ -25,6 +25,7 @@ from fareindex.plans import (
     feeds,
     forecasts,
     indices,
+    publish,
     reports,
     serving,
     steps,
@@ -32,7 +33,8 @@ from fareindex.plans import (
 )
 from fareindex.session import local_session
 
-PLAN_MODULES = (reports, indices, serving, anomalies, forecasts, cleaning, feeds, collection, streams, steps)
+PLAN_MODULES = (reports, indices, serving, anomalies, forecasts, cleaning, feeds, collection, streams, steps,
+                publish)
 
 
 def available_queries() -> dict:

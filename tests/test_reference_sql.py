@@ -10,6 +10,7 @@ from tests.compare import diff, duck, duck_rows, spark_rows
 
 PLAN_MODULES = [
     "reports", "indices", "serving", "anomalies", "forecasts", "cleaning", "feeds", "collection", "streams", "steps",
+    "publish",
 ]
 
 
