@@ -19,8 +19,9 @@ route in one task, so the scan runs in two bounded steps:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareindex.functions.columns import route_label
@@ -37,17 +38,19 @@ PROBE_SOURCE_DETAIL = "SYNTHETIC_TEST_ROW_NOT_REAL"
 DEFAULT_BLOCK_ROWS = 500_000
 
 
-def route_positions(rows: DataFrame, unit: str = "hour") -> DataFrame:
-    """Adds ``pos``: 1-based position of each row in its route by ``(observed_at_utc, id)``.
+def route_positions(rows: DataFrame, bucket: Column | None = None,
+                    order: Sequence[str] = ("observed_at_utc", "id")) -> DataFrame:
+    """Adds ``pos``: 1-based position of each row in its route by the columns of ``order``.
 
-    Rows are numbered within (route, time bucket of ``unit``); the offsets of
-    the buckets come from a count table with one row per route and bucket.
+    Rows are numbered within (route, ``bucket``), where buckets follow the
+    order (UTC hours unless given); the offsets of the buckets come from a
+    count table with one row per route and bucket.
     """
-    rows = rows.withColumn("_bucket", F.date_trunc(unit, "observed_at_utc"))
+    rows = rows.withColumn("_bucket", F.date_trunc("hour", "observed_at_utc") if bucket is None else bucket)
     counts = rows.groupBy(*ROUTE, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*ROUTE).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*ROUTE, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    in_bucket = F.row_number().over(Window.partitionBy(*ROUTE, "_bucket").orderBy("observed_at_utc", "id"))
+    in_bucket = F.row_number().over(Window.partitionBy(*ROUTE, "_bucket").orderBy(*order))
     return (
         rows.withColumn("_rn", in_bucket)
         .join(offsets, [*ROUTE, "_bucket"])
@@ -57,12 +60,16 @@ def route_positions(rows: DataFrame, unit: str = "hour") -> DataFrame:
 
 
 def rolling_stats(rows: DataFrame, value: str = "price_d", window_rows: int = ROLLING_ROWS,
-                  block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Adds ``roll_n``, ``roll_mean``, ``roll_std`` over each row and its preceding ``window_rows - 1`` rows."""
+                  block_rows: int = DEFAULT_BLOCK_ROWS, bucket: Column | None = None,
+                  order: Sequence[str] = ("observed_at_utc", "id")) -> DataFrame:
+    """Adds ``roll_n``, ``roll_mean``, ``roll_std`` over each row and its preceding ``window_rows - 1`` rows.
+
+    ``bucket`` and ``order`` are those of :func:`route_positions`.
+    """
     carry = window_rows - 1
     if block_rows <= carry:
         raise ValueError("block_rows must exceed the rolling window")
-    positioned = route_positions(rows)
+    positioned = route_positions(rows, bucket, order)
     block = F.floor((F.col("pos") - 1) / block_rows)
     in_tail = ((F.col("pos") - 1) % block_rows) >= (block_rows - carry)
     copies = F.when(
@@ -86,9 +93,11 @@ def rolling_stats(rows: DataFrame, value: str = "price_d", window_rows: int = RO
     )
 
 
-def rolling_z(rows: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def rolling_z(rows: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, bucket: Column | None = None,
+              order: Sequence[str] = ("observed_at_utc", "id")) -> DataFrame:
     """Adds ``z`` = (price - rolling mean) / rolling sample std, NULL with < 3 prices or zero std."""
-    r = rolling_stats(rows.withColumn("price_d", F.col("price").cast("double")), block_rows=block_rows)
+    r = rolling_stats(rows.withColumn("price_d", F.col("price").cast("double")), block_rows=block_rows,
+                      bucket=bucket, order=order)
     z = F.when(
         F.col("roll_n") >= MIN_ROLLING_PRICES,
         F.try_divide(F.col("price_d") - F.col("roll_mean"), F.col("roll_std")),

@@ -12,13 +12,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fareindex.operators.clean import flag_observations, usable
 from fareindex.operators.serving import latest_index
-from fareindex.schema import RAW_SCHEMA
+from fareindex.plans.flag_store import stored_flags
 from fareindex.session import table_path, use_utc
-from fareindex.sources.tables import path_exists, read_table_or_empty, table_location, write_committed
+from fareindex.sources.tables import path_exists, read_table_or_empty, table_location
 
 # Run instant used when a plan is run without one (the scheduler passes its own).
 DEFAULT_BATCH_TIME = dt.datetime(2026, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -26,7 +25,7 @@ DEFAULT_BATCH_TIME = dt.datetime(2026, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 # Layout version of stored tables and stream checkpoints. Raised whenever a
 # job's stored state changes meaning, so old state is never resumed.
-STORE_VERSION = 8
+STORE_VERSION = 9
 
 
 def store_path(spark: SparkSession, tables_dir: str, name: str) -> str:
@@ -49,10 +48,6 @@ def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table_or_empty(spark, tables_dir, "fare_observations")
 
 
-FLAGGED_SCHEMA = T.StructType(
-    RAW_SCHEMA.fields
-    + [T.StructField("is_duplicate", T.BooleanType()), T.StructField("is_outlier", T.BooleanType())]
-)
 FLAGS_TABLE = "observation_flags"
 
 
@@ -75,18 +70,16 @@ def raw_version(spark: SparkSession, tables_dir: str) -> str:
 def flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw observations with duplicate and outlier flags (the clean rules).
 
-    The flags of one version of the raw files are computed once and stored;
-    every query over the same files reads that table, so the reporting
-    queries scan one table with pushed-down filters instead of repeating the
-    flagging shuffles. New or changed raw files give a new version.
+    The flags are stored, and every query over the same raw files reads that
+    table, so the reporting queries scan one table with pushed-down filters
+    instead of repeating the flagging shuffles. New raw files bring the
+    departure months they touch up to date.
     """
     use_utc(spark)
-    if not path_exists(spark, table_location(tables_dir, "fare_observations")):
+    location = table_location(tables_dir, "fare_observations")
+    if not path_exists(spark, location):
         return flag_observations(observations(spark, tables_dir))
-    path = store_path(spark, tables_dir, f"{FLAGS_TABLE}/{raw_version(spark, tables_dir)}")
-    if not write_committed(spark, path):
-        flag_observations(observations(spark, tables_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.schema(FLAGGED_SCHEMA).parquet(path)
+    return stored_flags(spark, location, raw_version(spark, tables_dir), store_path(spark, tables_dir, FLAGS_TABLE))
 
 
 def usable_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

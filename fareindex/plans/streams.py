@@ -87,7 +87,7 @@ def stream_z_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stateful streaming rolling z alerts per route over the last ten prices in arrival order."""
     sink, ck = _paths(spark, tables_dir, "z_alerts")
     J.start_z_alerts(_stream(spark, tables_dir), sink, ck).awaitTermination()
-    return spark.read.parquet(sink)
+    return J.read_z_alerts(spark, sink)
 
 
 STREAM_Z_ALERTS_SQL = """

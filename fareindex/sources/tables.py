@@ -80,16 +80,16 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def write_partition(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:
-    """Write ``df`` replacing only the partitions of ``partition_col`` it holds.
+def write_partition(df: DataFrame, path: str, *partition_cols: str, fmt: str = "parquet") -> None:
+    """Write ``df`` replacing only the partitions of ``partition_cols`` it holds.
 
     Re-running a batch therefore replaces that batch instead of appending it twice.
-    Rows are gathered by that column first, which keeps the files few.
+    Rows are gathered by these columns first, which keeps the files few.
     """
     (
-        df.hint("rebalance", F.col(partition_col)).write.mode("overwrite")
+        df.hint("rebalance", *map(F.col, partition_cols)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(*partition_cols)
         .format(fmt)
         .save(path)
     )

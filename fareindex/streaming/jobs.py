@@ -9,15 +9,16 @@ are the same however the stream was stopped and restarted.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from fareindex.functions.columns import hour_bucket, utc_day
+from fareindex.operators import anomaly as A
 from fareindex.operators import clean as C
 from fareindex.operators import index as I
 from fareindex.schema import DUPLICATE_KEY, IST_OFFSET_MINUTES, RAW_COLUMNS, RAW_SCHEMA, ROUTE, TABLE_SCHEMAS
@@ -29,10 +30,6 @@ from fareindex.sources.tables import empty_frame, path_exists, write_partition
 # hour the observation falls in.
 LATENESS = "21 days"
 LATENESS_WITH_BUCKET = "505 hours"
-LATENESS_DAYS = 21
-ROLLING_ROWS = 10
-MIN_PRICES = 3
-Z_THRESHOLD = 2.5
 
 
 def observation_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -228,111 +225,74 @@ def read_latest_index(spark: SparkSession, index_table: str) -> DataFrame:
 # --- rolling z alerts -----------------------------------------------------------
 
 Z_OUTPUT_SCHEMA = "id bigint, origin string, destination string, price double, z double"
-_KEY_PARTS = ["source_tier", "departure_date", "airline"]
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_HOUR_MICROS = 3_600_000_000
-_LATENESS_MICROS = LATENESS_DAYS * 24 * _HOUR_MICROS + _HOUR_MICROS
-
-
-def _rolling_z(history: np.ndarray, new: np.ndarray) -> np.ndarray:
-    """z of each new price against itself and up to nine preceding prices (NaN when undefined)."""
-    allp = np.concatenate([history, new])
-    pad = np.concatenate([np.full(ROLLING_ROWS - 1, np.nan), allp])
-    win = np.lib.stride_tricks.sliding_window_view(pad, ROLLING_ROWS)[-len(new):]
-    n = np.sum(~np.isnan(win), axis=1)
-    with np.errstate(invalid="ignore", divide="ignore"):
-        mean = np.nanmean(win, axis=1)
-        std = np.sqrt(np.nansum((win - mean[:, None]) ** 2, axis=1) / (n - 1))
-        z = (new - mean) / std
-    z[(n < MIN_PRICES) | ~(std > 0)] = np.nan
-    return z
-
-
-def _key_text(pdf: pd.DataFrame) -> pd.Series:
-    """Duplicate key of each row (without its hour) as text; NULL is marked apart from every string."""
-    key = pd.Series("", index=pdf.index)
-    for c in _KEY_PARTS:
-        v = pdf[c]
-        key = key + pd.Series(np.where(v.isna(), "|-", "|+" + v.astype(str)), index=pdf.index)
-    return key
-
-
-class RollingZAlerts(StatefulProcessor):
-    """Per route: participation by duplicate key (smallest id wins) and rolling z over the last ten prices.
-
-    State per route:
-
-    * ``prices``: the last nine participating prices;
-    * ``seen``: for each UTC hour, the duplicate keys already seen in it; only
-      the hours a micro-batch touches are read;
-    * ``hours``: the hours held in ``seen``. Hours older than the newest one
-      minus the lateness bound are removed, so the state stays bounded.
+# Ids are numbered within runs of this many, which bounds what one task sorts of a busy route.
+ID_RUN = 100_000
+
+
+def z_alerts_batch(sink: str, state: str, block_rows: int = A.DEFAULT_BLOCK_ROWS):
+    """foreachBatch step: rolling z alerts of the arriving rows, per route in id order.
+
+    Two tables under ``state`` carry over from one micro-batch to the next:
+
+    * ``first_rows``: the first-arrived row of each duplicate key. A batch reads only the months it has rows for;
+    * ``last_prices``: per route, the last nine prices that took part.
+
+    Both, and the alerts, are written under the batch's id and computed from earlier batches only, so a replayed
+    batch replaces its own results. The window runs over blocks of a route, so a busy one is spread over tasks.
     """
+    firsts_path, tails_path = f"{state.rstrip('/')}/first_rows", f"{state.rstrip('/')}/last_prices"
+    carry = A.ROLLING_ROWS - 1
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        """Declare the per-route state: last prices, seen keys per hour, held hours."""
-        self.prices = handle.getValueState("prices", "p array<double>")
-        self.hours = handle.getValueState("hours", "h array<bigint>")
-        self.seen = handle.getMapState("seen", "hour bigint", "keys array<string>")
-
-    def handleInputRows(self, key, rows, timerValues):
-        """Process one route's new rows in id order and yield its alerts."""
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values("id", kind="stable")
-        hour = pdf["hour_micros"].astype("int64")
-        text = _key_text(pdf)
-        first_in_batch = ~pd.Series(list(zip(hour, text)), index=pdf.index).duplicated(keep="first")
-        firsts = pdf[first_in_batch]
-        known = {}
-        for h in sorted(set(hour[first_in_batch].tolist())):
-            known[h] = set(self.seen.getValue((h,))[0]) if self.seen.containsKey((h,)) else set()
-        unseen = pd.Series(
-            [t not in known[h] for h, t in zip(hour[first_in_batch], text[first_in_batch])], index=firsts.index
+    def process(batch: DataFrame, batch_id: int) -> None:
+        """Find the rows of one micro-batch that take part, and their alerts."""
+        spark = batch.sparkSession
+
+        def earlier(path: str) -> DataFrame | None:
+            return spark.read.parquet(path).where(F.col("batch_id") < batch_id) if path_exists(spark, path) else None
+
+        row = F.struct("id", F.col("price").cast("double").alias("price"))
+        firsts = (
+            batch.withColumn("hour_bucket", hour_bucket()).groupBy(*DUPLICATE_KEY)
+            .agg(F.min_by(row, F.col("id")).alias("row")).select(*DUPLICATE_KEY, "row.*")
+            .withColumn("month", F.coalesce(F.date_format("hour_bucket", "yyyy-MM"), F.lit("unknown")))
         )
-        takes_part = pd.Series(False, index=pdf.index)
-        takes_part[firsts.index] = unseen & firsts["price_d"].notna()
-        added: dict[int, set] = {}
-        for h, t in zip(hour[first_in_batch][unseen], text[first_in_batch][unseen]):
-            added.setdefault(h, set()).add(t)
-        for h, keys in added.items():
-            self.seen.updateValue((h,), (sorted(known[h] | keys),))
-        held = set(self.hours.get()[0]) if self.hours.exists() else set()
-        held |= set(added)
-        horizon = max(held) - _LATENESS_MICROS if held else None
-        for h in [h for h in held if horizon is not None and h < horizon]:
-            self.seen.removeKey((h,))
-            held.discard(h)
-        self.hours.update((sorted(held),))
-        history = list(self.prices.get()[0]) if self.prices.exists() else []
-        part = pdf[takes_part.to_numpy()]
-        new = part["price_d"].to_numpy(dtype=float)
-        z = _rolling_z(np.asarray(history, dtype=float), new) if len(new) else np.array([])
-        self.prices.update(((history + new.tolist())[-(ROLLING_ROWS - 1):],))
-        hit = np.abs(np.nan_to_num(z, nan=0.0)) > Z_THRESHOLD
-        out = part[hit]
-        yield pd.DataFrame({"id": out["id"].astype("int64"), "origin": key[0], "destination": key[1],
-                            "price": out["price_d"].astype(float), "z": z[hit]})
-
-    def close(self) -> None:
-        """Nothing to release."""
-
-
-def start_z_alerts(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Stateful rolling z alerts per route in arrival (id) order.
-
-    The state is kept in the RocksDB state store, which reads and writes map
-    entries one by one; the session is switched to it before the query
-    starts (queries resumed from a checkpoint keep the store they began with).
-    """
-    spark = stream.sparkSession
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    rows = stream.select(
-        "id", *ROUTE, *_KEY_PARTS,
-        F.unix_micros(hour_bucket()).alias("hour_micros"),
-        F.col("price").cast("double").alias("price_d"),
-    ).withColumn("departure_date", F.col("departure_date").cast("string"))
-    alerts = rows.groupBy(*ROUTE).transformWithStateInPandas(
-        statefulProcessor=RollingZAlerts(), outputStructType=Z_OUTPUT_SCHEMA, outputMode="Append", timeMode="None"
-    )
-    writer = alerts.writeStream.format("parquet").option("path", sink).outputMode("append")
-    return _run(writer, checkpoint, available_now)
+        seen = earlier(firsts_path)
+        if seen is not None:
+            month = F.coalesce(F.date_format("observed_at_utc", "yyyy-MM"), F.lit("unknown"))
+            months = [r[0] for r in batch.select(month).distinct().collect()]
+            seen = seen.where(F.col("month").isin(months)).select(*[F.col(c).alias(f"seen_{c}") for c in DUPLICATE_KEY])
+            same = [F.col(c).eqNullSafe(F.col(f"seen_{c}")) for c in DUPLICATE_KEY]
+            firsts = firsts.join(seen, reduce(and_, same), "left_anti")
+        write_partition(firsts.withColumn("batch_id", F.lit(batch_id)), firsts_path, "batch_id", "month")
+        if not path_exists(spark, firsts_path):
+            return
+
+        new = spark.read.parquet(firsts_path).where((F.col("batch_id") == batch_id) & F.col("price").isNotNull())
+        rows = new.select("id", *ROUTE, "price", F.lit(True).alias("is_new"))
+        tails = earlier(tails_path)
+        if tails is not None:
+            last = tails.select(F.max("batch_id")).scalar()
+            rows = rows.unionByName(tails.where(F.col("batch_id") == last).select("id", *ROUTE, "price", F.lit(False).alias("is_new")))
+        bucket = F.struct("is_new", F.floor(F.col("id") / ID_RUN).alias("run"))
+        z = A.rolling_z(rows, block_rows, bucket, ("id",))
+        alerts = z.where(F.col("is_new") & (F.abs("z") > A.ROLLING_Z_THRESHOLD))
+        write_partition(alerts.select("id", *ROUTE, "price", "z", F.lit(batch_id).alias("batch_id")), sink, "batch_id")
+        latest = F.row_number().over(Window.partitionBy(*ROUTE).orderBy(F.desc("is_new"), F.desc("id")))
+        tail = rows.withColumn("back", latest).where(F.col("back") <= carry)
+        write_partition(tail.select("id", *ROUTE, "price", F.lit(batch_id).alias("batch_id")), tails_path, "batch_id")
+
+    return process
+
+
+def start_z_alerts(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
+                   block_rows: int = A.DEFAULT_BLOCK_ROWS) -> StreamingQuery:
+    """Rolling z alerts per route in arrival (id) order; the carried rows are kept next to ``sink``."""
+    step = z_alerts_batch(sink, sink.rstrip("/") + "_state", block_rows)
+    return _run(stream.writeStream.foreachBatch(step), checkpoint, available_now)
+
+
+def read_z_alerts(spark: SparkSession, sink: str) -> DataFrame:
+    """All alerts written to the sink."""
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], Z_OUTPUT_SCHEMA)
+    return spark.read.parquet(sink).drop("batch_id")

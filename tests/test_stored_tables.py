@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fareindex.operators.iforest import iforest_flags
 from fareindex.plans import cleaning, feeds
-from fareindex.plans.common import store_path, usable_rows
+from fareindex.plans.common import flagged, store_path, usable_rows
 from fareindex.run import available_queries
 from fareindex.schema import RAW_SCHEMA, TABLE_SCHEMAS
 from fareindex.sources.ingest import append_new_rows, ingest, with_obs_month
@@ -110,3 +110,33 @@ def empty_tables(spark, tables_small, tmp_path_factory):
 @pytest.mark.parametrize("name", sorted(available_queries()))
 def test_every_query_runs_without_observations(spark, empty_tables, name):
     available_queries()[name](spark, empty_tables).count()
+
+
+def test_new_files_bring_only_their_departure_months_up_to_date(spark, tmp_path):
+    # Made-up observations: (id, departure month or none, price).
+    def add(rows):
+        full = [(i, MARCH, "t", "KVR", "TPZ", month and dt.date(2025, month, 9), "A", p) for i, month, p in rows]
+        names = ("id long, observed_at_utc timestamp, source_tier string, origin string, destination string, "
+                 "departure_date date, airline string, price double")
+        conform(spark.createDataFrame(full, names), RAW_SCHEMA).coalesce(1).write.mode("append").parquet(
+            str(tmp_path / "fare_observations.parquet"))
+
+    def flags():
+        found = flagged(spark, str(tmp_path))
+        folders = {os.path.dirname(f) for f in found.inputFiles()}
+        return {r.id: r.is_duplicate for r in found.collect()}, folders
+
+    add([(1, 4, 5.0), (2, 5, 5.0), (3, None, 5.0)])
+    first, before = flags()
+    assert first == {1: False, 2: False, 3: False} and len(before) == 3
+    add([(4, 5, 6.0), (5, 6, 6.0)])
+    second, after = flags()
+    assert second == {1: False, 2: False, 3: False, 4: True, 5: False}
+    assert len(after) == 4 and len(before & after) == 2
+    assert flags() == (second, after)
+
+    # A replaced table starts over.
+    empty_frame(spark, RAW_SCHEMA).write.mode("overwrite").parquet(str(tmp_path / "fare_observations.parquet"))
+    assert flags()[0] == {}
+    add([(7, 4, 5.0)])
+    assert flags()[0] == {7: False}

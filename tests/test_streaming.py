@@ -63,7 +63,7 @@ def test_stream_daily_fare(spark, tmp_path, tables_odd):
 def test_stream_z_alerts(spark, tmp_path, tables_odd):
     from fareindex.plans.streams import STREAM_Z_ALERTS_SQL
 
-    got = _run_in_two_stops(spark, tmp_path, tables_odd, J.start_z_alerts, lambda s: spark.read.parquet(s))
+    got = _run_in_two_stops(spark, tmp_path, tables_odd, J.start_z_alerts, lambda s: J.read_z_alerts(spark, s))
     assert diff(spark_rows(got), _oracle(tables_odd, STREAM_Z_ALERTS_SQL)) is None
 
 
@@ -149,66 +149,46 @@ def test_stream_dedup_state_is_evicted(spark, tmp_path, tables_odd):
     assert 0 < held < keys / 5
 
 
-class _Value:
-    """In-memory stand-in for a value state, for driving the processor in a test."""
-
-    def __init__(self):
-        self.v = None
-
-    def exists(self):
-        return self.v is not None
-
-    def get(self):
-        return self.v
-
-    def update(self, v):
-        self.v = v
-
-
-class _Map:
-    """In-memory stand-in for a map state."""
-
-    def __init__(self):
-        self.d = {}
-
-    def containsKey(self, k):
-        return k in self.d
-
-    def getValue(self, k):
-        return self.d[k]
-
-    def updateValue(self, k, v):
-        self.d[k] = v
-
-    def removeKey(self, k):
-        self.d.pop(k, None)
-
-
-class _Handle:
-    def getValueState(self, name, schema):
-        return _Value()
-
-    def getMapState(self, name, key_schema, value_schema):
-        return _Map()
-
-
-def test_z_alert_state_keeps_only_recent_hours():
-    import pandas as pd
-
-    proc = J.RollingZAlerts()
-    proc.init(_Handle())
-    hour = 3_600_000_000
-    # Made-up observations of one route: one row per hour for 40 days, arriving in ten batches.
-    ids = list(range(1, 40 * 24 + 1))
-    pdf = pd.DataFrame({
-        "id": ids, "hour_micros": [i * hour for i in ids], "source_tier": "tier1_google_flights",
-        "departure_date": "2025-06-01", "airline": "A", "price_d": [5000.0 + (i % 7) for i in ids],
-    })
-    for part in range(10):
-        chunk = pdf.iloc[part * 96:(part + 1) * 96]
-        list(proc.handleInputRows(("KVR", "TPZ"), iter([chunk]), None))
-    held = proc.hours.get()[0]
-    newest = max(held)
-    assert all(h >= newest - (21 * 24 + 1) * hour for h in held)
-    assert len(held) <= 21 * 24 + 2 and set(proc.seen.d) == {(h,) for h in held}
-    assert len(proc.prices.get()[0]) == 9
+def test_z_alerts_of_a_busy_route_over_replayed_batches(spark, tmp_path):
+    import datetime as dt
+    import random
+    import statistics
+
+    # Made-up observations: one route holds half of the rows, and some rows repeat an earlier key.
+    rng = random.Random(5)
+    start = dt.datetime(2025, 1, 30)
+    rows = []
+    for i in range(1, 601):
+        route = ("KVR", "TPZ") if i % 2 else ("KVR", f"D{i % 6}")
+        price = None if i % 41 == 0 else 900.0 if i % 17 == 0 else rng.choice([100.0, 101.0, 102.0, 103.0])
+        rows.append((i, start + dt.timedelta(minutes=17 * i), "t", *route, None, rng.choice(["A", "B", None]), price))
+    names = ("id long, observed_at_utc timestamp, source_tier string, origin string, destination string, "
+             "departure_date date, airline string, price double")
+
+    seen, history, want = set(), {}, {}
+    for i, at, _, origin, destination, _, airline, price in rows:
+        key = (origin, destination, airline, at.replace(minute=0))
+        if key in seen:
+            continue
+        seen.add(key)
+        if price is None:
+            continue
+        last = history.setdefault((origin, destination), [])
+        last.append(price)
+        window = last[-10:]
+        if len(window) >= 3 and statistics.stdev(window) > 0:
+            z = (price - statistics.mean(window)) / statistics.stdev(window)
+            if abs(z) > 2.5:
+                want[i] = round(z, 9)
+
+    sink, state = str(tmp_path / "sink"), str(tmp_path / "state")
+    step = J.z_alerts_batch(sink, state, block_rows=13)
+    for batch_id, (low, high) in enumerate([(0, 250), (250, 260), (260, 260), (260, 600)]):
+        batch = spark.createDataFrame(rows[low:high], names)
+        step(batch, batch_id)
+        if batch_id in (1, 3):
+            step(batch, batch_id)
+    got = J.read_z_alerts(spark, sink).collect()
+    assert len(want) > 5 and {r["id"]: round(r["z"], 9) for r in got} == want and len(got) == len(want)
+    tails = spark.read.parquet(f"{state}/last_prices").groupBy("batch_id", "origin", "destination").count().collect()
+    assert max(r["count"] for r in tails) == 9
