@@ -21,11 +21,15 @@ MALE = ("Mr", "Herr", "Monsieur", "Señor", "господин", "Господи
 _NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 
+# A value that is blacked out (one symbol repeated, perhaps in brackets or before a full stop) is no credential.
+_MASKED = r"[(\[{<]*(?<mask>[^\p{L}\p{N}\s])\k<mask>{2,}+[.:!?)\]}>]*(?![^\s\"',;])"
+
 # One alternative for each type; possessive runs keep long words linear.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "secret": r"\bAKIA[0-9A-Z]{16}\b|\b(?:ghp_|sk-)[A-Za-z0-9_-]{16,}+"
-    r"|(?i:\b(?:password|passwd|secret|token|api_?key)\s{0,2}[=:]\s{0,2}[\"']?)[^\s\"',;]{6,}+",
+    "secret": r"\bAKIA[0-9A-Z]{16}\b|\b(?:ghp_|sk-)(?=[_-]*+[A-Za-z0-9])[A-Za-z0-9_-]{16,}+"
+    r"|(?i:\b(?:password|passwd|secret|token|api_?key)\s{0,2}[=:]\s{0,2}[\"']?)"
+    rf"(?!{_MASKED})[^\s\"',;]{{6,}}+",
     "ip": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?![\d]|\.\d)",
     "card": r"(?<![\d-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,4}(?![\d-])",
     "phone": r"(?<![\d(+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)"
@@ -42,6 +46,21 @@ _SYLLABLES = {
 _ENDINGS = {"latin": {"female": "na", "male": "n", "surname": "rsen"},
             "cyrillic": {"female": "на", "male": "н", "surname": "ренко"}}
 
+# Letters that stand in for others of their script; those of a script that is not listed become Latin.
+_LETTERS = {
+    "Cyrillic": "абвгдежзиклмнопрстуфхцчшэюя",
+    "Greek": "αβγδεζηθικλμνξοπρστυφχψω",
+    "Arabic": "ابتثجحخدذرزسشصضطظعغفقكلمنهوي",
+    "Hebrew": "אבגדהוזחטיכלמנסעפצקרשת",
+    "Devanagari": "कखगघचछजझटठडढतथदधनपफबभमयरलवशसह",
+    "Thai": "กขคงจชซดตถทนบปผพมยรลวสหอ",
+    "Hangul": "가나다라마바사아자차카타파하고노도로모보소오조초코토포호",
+    "Hiragana": "あいうえおかきくけこさしすせそたちつてとなにぬねの",
+    "Katakana": "アイウエオカキクケコサシスセソタチツテトナニヌネノ",
+    "Han": "天地人日月山水火木金土石田花草竹米衣食車門雨雪風雲",
+}
+LONGER = 8  # redraws after which a surrogate may be a character longer than its value, as short ones can run out
+
 
 def _byte(seed: Column, place: Column) -> Column:
     """Pseudo-random number from 0 to 255 at a place of the seed's stream."""
@@ -54,20 +73,31 @@ def _digits(text: Column) -> Column:
 
 
 def _like(text: Column, seed: Column) -> Column:
-    """Other letters and digits in the place of those of the text; everything else stays."""
+    """Other letters of the same script and other digits in the place of those of the text; everything else stays."""
 
     def other(c: Column, i: Column) -> Column:
         byte = _byte(seed, i)
-        return (
+        drawn = (
             F.when(c.rlike("[0-9]"), F.pmod(byte, F.lit(10)).cast("string"))
             .when(c.rlike("[a-z]"), F.char(97 + F.pmod(byte, F.lit(26))))
             .when(c.rlike("[A-Z]"), F.char(65 + F.pmod(byte, F.lit(26))))
-            .otherwise(c)
+            .when(c.rlike(r"[^\p{L}\p{N}]"), c)
+            .when(c.rlike(r"\p{N}"), F.pmod(byte, F.lit(10)).cast("string"))
         )
+        for script, letters in _LETTERS.items():
+            letter = F.substring(F.lit(letters), F.pmod(byte, F.lit(len(letters))) + 1, F.lit(1))
+            drawn = drawn.when(c.rlike(rf"\p{{Is{script}}}"), F.when(c.rlike(r"\p{Lu}"), F.upper(letter)).otherwise(letter))
+        return drawn.otherwise(F.char(97 + F.pmod(byte, F.lit(26))))
 
     return F.array_join(F.transform(F.split(text, ""), other), "")
 
 
+def _unlike(text: Column, seed: Column, attempt: Column) -> Column:
+    """As ``_like``, but never out of choices: a text of symbols alone becomes letters, and late attempts get longer."""
+    model = F.when(text.rlike(r"[\p{L}\p{N}]"), text).otherwise(F.repeat(F.lit("a"), F.length(text)))
+    return _like(F.concat(model, F.repeat(F.lit("0"), F.floor(attempt / LONGER).cast("int"))), seed)
+
+
 def _with_check_digit(digits: Column) -> Column:
     """Card number whose last digit makes it valid (Luhn's rule)."""
     body = F.reverse(F.substring(digits, F.lit(1), F.length(digits) - 1))
@@ -101,10 +131,10 @@ def _surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column
     area = F.concat((F.pmod(_byte(seed, F.lit(40)), F.lit(8)) + 2).cast("string"), _like(F.lit("00"), seed))
     exchange = F.when(attempt < 16, F.lit("555")).otherwise(_like(F.lit("000"), F.concat(seed, F.lit("x"))))
     phone = F.when(F.length(value) == 10, F.concat(area, exchange, _like(F.lit("0000"), F.concat(seed, F.lit("n"))))
-                   ).otherwise(_like(value, seed))
+                   ).otherwise(_unlike(value, seed, attempt))
     card = _with_check_digit(F.concat(F.substring(value, 1, 1), _like(F.substring(value, 2, 30), seed)))
     result = (
-        F.when(kind == "email", F.concat(_like(local, seed), F.lit("@"), reserved))
+        F.when(kind == "email", F.concat(_unlike(local, seed, attempt), F.lit("@"), reserved))
         .when(kind == "ip", F.concat_ws(".", *octets))
         .when(kind == "card", card)
         .when(kind == "phone", phone)
@@ -114,7 +144,8 @@ def _surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column
         for role, ending in _ENDINGS[script].items():
             result = result.when(kind == f"{role} {script}", F.initcap(F.concat(stem, F.lit(ending))))
     return result.otherwise(F.concat(
-        F.regexp_extract(value, r"^(AKIA|ghp_|sk-)?", 0), _like(F.regexp_replace(value, r"^(AKIA|ghp_|sk-)", ""), seed)
+        F.regexp_extract(value, r"^(AKIA|ghp_|sk-)?", 0),
+        _unlike(F.regexp_replace(value, r"^(AKIA|ghp_|sk-)", ""), seed, attempt),
     ))
 
 
@@ -155,7 +186,8 @@ def _formatted(kind: Column, raw: Column, surrogate: Column) -> Column:
     filled = F.transform(
         F.split(raw, ""), lambda c, i: F.when(c.rlike("[0-9]"), F.substring(stream, before(i), F.lit(1))).otherwise(c)
     )
-    return F.when(kind.isin("card", "phone"), F.array_join(filled, "")).otherwise(surrogate)
+    longer = F.substring(stream, F.length(digits) + 1, F.length(stream))
+    return F.when(kind.isin("card", "phone"), F.concat(F.array_join(filled, ""), longer)).otherwise(surrogate)
 
 
 def assign_surrogates(values: DataFrame, key: str) -> DataFrame:

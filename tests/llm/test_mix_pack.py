@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import defaultdict
 
@@ -59,6 +60,18 @@ def test_surrogates_keep_type_format_and_identity(documents):
     assert found[2].text is None and found[3].text == "" and found[4].text.startswith("Clean text of 2024-01-02")
 
 
+def test_surrogates_of_values_without_latin_letters(documents):
+    """All addresses and credentials are made up for the test."""
+    masked = ["Password: ********", "Token: ......", 'secret="######".', "password: [******]."]
+    changed = ["password = пароль", "write to __@example.com", "password=!?%&/+", "token: 密码密码密码"]
+    digits = [f"write to {i}@example.com" for i in range(10)]  # every address of one digit is taken
+    found = {r.doc_id: r for r in replace_personal_data(documents(masked + changed + digits), "key").collect()}
+    texts = [found[i].text for i in range(len(found))]
+    assert texts[:4] == masked and [found[i].n_replaced for i in range(4)] == [0] * 4
+    assert not set(texts[4:]) & set(changed + digits) and len(set(texts)) == 18
+    assert re.fullmatch("password = [а-я]{6}", texts[4]) and re.fullmatch(r"write to \w+@example\.com", texts[5])
+
+
 def test_surrogates_stay_distinct(spark):
     """Far more values than there are short names, so many first choices clash."""
     values = spark.range(6000).select(F.lit("female latin").alias("kind"), F.concat(F.lit("N"), "id").alias("value"))
