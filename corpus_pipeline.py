@@ -41,7 +41,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place of every document in training sequences."""
+    """Token ids of every document and their place in training sequences."""
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 

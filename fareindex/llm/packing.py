@@ -26,7 +26,7 @@ from fareindex.llm.tables import stored
 from fareindex.llm.token_ids import WordTokenizer
 from fareindex.llm.words import text_chunks
 
-NUMBERED = 50_000  # pieces of one length that a task numbers at most, about
+NUMBERED = 10_000  # pieces of one length that a task numbers at most, about; each may bring its token ids along
 
 
 def exact_patterns(lengths: np.ndarray, full: int) -> np.ndarray:
@@ -123,7 +123,21 @@ def plan_packing(histogram: np.ndarray) -> Plan:
     return Plan(*(np.array(x, np.int64)[order] for x in (keys, sequences, offsets)), made)
 
 
-def _pieces(tokenizer_path: str, full: int, end_id: int):
+def _payloads(ids: np.ndarray, begins: np.ndarray) -> pa.Array:
+    """Ids from each beginning to the next as bytes, two for an id where that is enough."""
+    narrow = ids.astype("<u2") if ids.max(initial=0) < 1 << 16 else ids
+    ends = np.append(begins, len(ids)).astype(np.int32) * np.int32(narrow.itemsize)
+    return pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(ends), pa.py_buffer(narrow.tobytes())])
+
+
+def _id_lists(payloads: pa.Array, lengths: pa.Array) -> pa.Array:
+    sizes = lengths.to_numpy()
+    ids = [np.frombuffer(p, f"<u{len(p) // n}") for p, n in zip(payloads.to_pylist(), sizes.tolist(), strict=True)]
+    begins = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(begins), pa.array(np.concatenate([np.zeros(0, np.int32), *ids]).astype(np.int32)))
+
+
+def _pieces(tokenizer_path: str, full: int, end_id: int, with_ids: bool):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = None
         for batch in batches:
@@ -140,29 +154,33 @@ def _pieces(tokenizer_path: str, full: int, end_id: int):
                 length = np.minimum(sizes[owner] - start, full)
                 raw, at = ids.tobytes(), 4 * (begins[owner] + start)
                 checks = [zlib.crc32(raw[a:b]) for a, b in zip(at.tolist(), (at + 4 * length).tolist(), strict=True)]
+                payloads = [_payloads(ids, begins[owner] + start)] if with_ids else []
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id").take(pa.array(owner)), pa.array(piece, pa.int32()), pa.array(start),
-                     pa.array(length), pa.array(checks, pa.int64())],
-                    ["doc_id", "piece", "start", "length", "ids_crc32"],
+                     pa.array(length), pa.array(checks, pa.int64()), *payloads],
+                    ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids],
                 )
 
     return pieces
 
 
-def pack_documents(documents: DataFrame, tokenizer_path: str, full: int = 2048, end_id: int = 0) -> DataFrame:
-    """Place of every document in sequences of at most ``full`` tokens.
+def pack_documents(documents: DataFrame, tokenizer_path: str, full: int = 2048, end_id: int = 0,
+                   with_ids: bool = True) -> DataFrame:
+    """Token ids of every document and their place in sequences of at most ``full`` tokens.
 
     A document is the ids of its text and one ``end_id``; a null text counts as empty. Only documents of more than
     ``full`` tokens are cut, into pieces of ``full`` tokens and a last one. Returns a row for each piece: ``doc_id``,
     ``piece`` (from 0), ``start`` (the document's tokens before it), ``length``, ``ids_crc32`` (of its ids as
-    little-endian 32-bit numbers), ``sequence_id`` and ``offset`` (its place there, without gaps). Repeated rows are
-    packed as often as they come; a document may lack an id. An empty table gives an empty result; other columns are
-    ignored.
+    little-endian 32-bit numbers), ``ids`` (left out unless ``with_ids``, for a report of the places alone),
+    ``sequence_id`` and ``offset`` (its place there, without gaps): the ids of a sequence's pieces by offset are the
+    training sequence. Repeated rows are packed as often as they come; a document may lack an id. An empty table gives
+    an empty result; other columns are ignored.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
+    schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
     pieces = stored(documents.select("doc_id", "text").mapInArrow(
-        _pieces(tokenizer_path, full, end_id),
-        f"doc_id {kind}, piece int, start long, length long, ids_crc32 long",
+        _pieces(tokenizer_path, full, end_id, with_ids), schema + ", ids binary" * with_ids
     ))
     histogram = np.zeros(full + 1, np.int64)  # one row for each length at most
     for row in pieces.groupBy("length").count().collect():
@@ -177,18 +195,19 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, full: int = 2048,
     inside = Window.partitionBy("length", "part").orderBy("doc_id", "piece", "ids_crc32")
     numbered = (
         grouped.withColumn("number", F.row_number().over(inside) - 1)
-        .join(sizes.select("length", "part", before.alias("before")), ["length", "part"])
-        .select("doc_id", "piece", "start", "length", "ids_crc32", (F.col("number") + F.col("before")).alias("number"))
+        .join(F.broadcast(sizes.select("length", "part", before.alias("before"))), ["length", "part"])
+        .select(*columns, (F.col("number") + F.col("before")).alias("number"))
     )
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sequence, offset = plan.value.place(batch.column("length").to_numpy(), batch.column("number").to_numpy())
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:5], pa.array(sequence), pa.array(offset)],
-                [*batch.schema.names[:5], "sequence_id", "offset"],
-            )
-
-    return numbered.mapInArrow(
-        place, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
-    )
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1000):  # lists of ids are large
+                batch = whole.slice(at, 1000)
+                length = batch.column("length")
+                sequence, offset = plan.value.place(length.to_numpy(), batch.column("number").to_numpy())
+                ids = [_id_lists(batch.column("ids"), length)] if with_ids else []
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns[:5], *ids, pa.array(sequence), pa.array(offset)], [*columns, "sequence_id", "offset"]
+                )
+
+    return numbered.mapInArrow(place, schema + ", ids array<int>" * with_ids + ", sequence_id long, offset long")

@@ -60,7 +60,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document in training sequences of 2,048 tokens."""
-    return pack_documents(table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return pack_documents(table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), with_ids=False)
 
 
 def surrogate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -133,3 +133,17 @@ def test_pipeline_runs_on_odd_tables(spark, data_root):
     empty = spark.read.parquet(os.path.join(data_root, "odd", "documents.parquet")).limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, data_root).count() == 0
+def test_packed_sequences_hold_the_token_ids(documents, prose):
+    path = tokenizer_file("word_bpe_49k.json")
+    texts = [prose(5 + 9 * i, i) for i in range(12)] + [None, prose(40, 3)]
+    sequences, of = defaultdict(list), defaultdict(list)
+    for r in sorted(pack_documents(documents(texts), path, full=64).collect(), key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == len(sequences[r.sequence_id]) and len(r.ids) == r.length
+        sequences[r.sequence_id] += r.ids
+        of[r.doc_id].append((r.piece, r.ids))
+    assert max(map(len, sequences.values())) <= 64
+    for i, text in enumerate(texts):
+        ids = Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids
+        assert [x for _, piece in sorted(of[i]) for x in piece] == [*ids, 0]
+
+
