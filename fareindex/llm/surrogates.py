@@ -31,7 +31,7 @@ PATTERNS = {
     r"|(?i:\b(?:password|passwd|secret|token|api_?key)\s{0,2}[=:]\s{0,2}[\"']?)"
     rf"(?!{_MASKED})[^\s\"',;]{{6,}}+",
     "ip": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?![\d]|\.\d)",
-    "card": r"(?<![\d-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,4}(?![\d-])",
+    "card": r"(?<![\d-])(?:(?:2[2-7]|[3-6]\d)\d\d(?:[ -]?\d{4}){2}[ -]?\d{1,4}|3\d{3}[ -]\d{6}[ -]\d{4,5})(?![\d-])",
     "phone": r"(?<![\d(+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)"
     r"|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)",
     "person": rf"\b(?:{'|'.join(FEMALE + MALE)})\b\.? {_NAME}(?: {_NAME})?",
@@ -132,7 +132,7 @@ def _surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column
     exchange = F.when(attempt < 16, F.lit("555")).otherwise(_like(F.lit("000"), F.concat(seed, F.lit("x"))))
     phone = F.when(F.length(value) == 10, F.concat(area, exchange, _like(F.lit("0000"), F.concat(seed, F.lit("n"))))
                    ).otherwise(_unlike(value, seed, attempt))
-    card = _with_check_digit(F.concat(F.substring(value, 1, 1), _like(F.substring(value, 2, 30), seed)))
+    card = _with_check_digit(F.concat(F.substring(value, 1, 2), _like(F.substring(value, 3, 30), seed)))
     result = (
         F.when(kind == "email", F.concat(_unlike(local, seed, attempt), F.lit("@"), reserved))
         .when(kind == "ip", F.concat_ws(".", *octets))
@@ -225,7 +225,9 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     mentions = stored(dirty.select(F.col("text_key").alias("of"), F.explode("found").alias("match")).distinct())
 
     parts = mentions.select("match").distinct().select("match", F.posexplode(_parts(F.col("match"))).alias("place", "part"))
-    parts = stored(parts.select("match", "place", "part.*"))
+    # A number without a valid check digit is no card and stays as it is.
+    card = (F.col("kind") != "card") | F.call_function("luhn_check", F.col("value"))
+    parts = stored(parts.select("match", "place", "part.*").filter(card))
     renamed = (
         parts.join(assign_surrogates(parts, key), ["kind", "value"])
         .withColumn("new", F.concat("lead", _formatted(F.col("kind"), F.col("raw"), F.col("surrogate"))))
@@ -236,9 +238,11 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("match", "new"))).alias("names")
     )
     between = F.split("text", ANY, -1)
-    replaced = F.transform("found", lambda m: F.try_element_at("names", m))
+    replaced = F.transform("found", lambda m: F.coalesce(F.try_element_at("names", m), m))
     woven = F.zip_with(between, replaced, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
-    changed = dirty.join(by_text, F.col("text_key") == F.col("of")).select(
-        "doc_id", F.array_join(woven, "").alias("text"), F.size("found").cast("long").alias("n_replaced")
+    n_replaced = F.size(F.filter("found", lambda m: F.map_contains_key("names", m)))
+    changed = dirty.join(by_text, F.col("text_key") == F.col("of"), "left").select(
+        "doc_id", F.when(F.col("names").isNull(), F.col("text")).otherwise(F.array_join(woven, "")).alias("text"),
+        F.when(F.col("names").isNull(), 0).otherwise(n_replaced).cast("long").alias("n_replaced"),
     )
     return clean.unionByName(changed)

@@ -72,6 +72,18 @@ def test_surrogates_of_values_without_latin_letters(documents):
     assert re.fullmatch("password = [а-я]{6}", texts[4]) and re.fullmatch(r"write to \w+@example\.com", texts[5])
 
 
+def test_only_numbers_with_a_valid_check_digit_are_cards(documents):
+    """All card numbers are made up for the test or published for testing."""
+    cards = ["4111-1111-1111-1111", "2223 0031 2200 3222", "3782 822463 10005", "378282246310005", "3056 930902 5904"]
+    plain = ["4111-1111-1111-1112", "part 3141592653589793 of pi", "3782 822463 10006"]
+    found = {r.doc_id: r for r in replace_personal_data(documents(cards + plain + [f"{cards[0]} {plain[0]}"]), "key").collect()}
+    for i, card in enumerate(cards):
+        assert found[i].text != card and found[i].text[:2] == card[:2] and found[i].n_replaced == 1
+        assert re.sub(r"\d", "0", found[i].text) == re.sub(r"\d", "0", card)
+    assert [(found[i].text, found[i].n_replaced) for i in (5, 6, 7)] == [(text, 0) for text in plain]
+    assert found[8].text == f"{found[0].text} {plain[0]}" and found[8].n_replaced == 1
+
+
 def test_surrogates_stay_distinct(spark):
     """Far more values than there are short names, so many first choices clash."""
     values = spark.range(6000).select(F.lit("female latin").alias("kind"), F.concat(F.lit("N"), "id").alias("value"))
