@@ -53,9 +53,19 @@ def exact_groups(documents: DataFrame, salts: int = 16, digest: Callable[[Column
 
 
 def drop_copies(documents: DataFrame) -> DataFrame:
-    """The documents that stay, one of each group of equal texts, with all their columns."""
+    """One row of each group of equal texts, with all its columns.
+
+    It has the smallest id of the group. Where several rows have that, or none has an id, a hash of the row decides.
+    """
     digest = sha256(F.regexp_replace(F.coalesce("text", F.lit("")), BLANKS, " "))
-    keep = exact_groups(documents).filter("kept").select("text_sha256", F.col("doc_id").alias("keep_id")).distinct()
+    kept = exact_groups(documents).filter("kept").groupBy("text_sha256", F.col("doc_id").alias("keep_id"))
+    keep = stored(kept.agg(F.count(F.lit(1)).alias("n_rows")))
     rows = documents.select(F.struct(*documents.columns).alias("row"), digest.alias("digest"))
     same = (F.col("digest") == F.col("text_sha256")) & F.col("row.doc_id").eqNullSafe(F.col("keep_id"))
-    return rows.join(keep, same, "left_semi").select("row.*")
+    tied = keep.filter("n_rows > 1")
+    if tied.isEmpty():
+        return rows.join(keep, same, "left_semi").select("row.*")
+    single = rows.join(keep.filter("n_rows = 1"), same, "left_semi").select("row")
+    # Combined within each task first, so rows repeated without end don't meet in one.
+    chosen = rows.join(tied, same, "left_semi").groupBy("digest").agg(F.min_by("row", F.xxhash64("row")).alias("row"))
+    return single.unionByName(chosen.select("row")).select("row.*")

@@ -51,6 +51,13 @@ def test_drop_copies_keeps_all_columns_and_clashing_names(documents):
     assert {r.keep_id for r in kept.collect()} == {"mine"}
 
 
+def test_drop_copies_keeps_one_of_repeated_rows(documents):
+    rows = [(1, "a b"), (1, "a b"), (1, "a\nb"), (2, "a b"), (None, "c"), (None, "c"), (3, "d"), (None, "d"), (4, "e")]
+    kept = drop_copies(documents(rows)).collect()
+    assert sorted((" ".join(r.text.split()), r.doc_id) for r in kept) == [("a b", 1), ("c", None), ("d", 3), ("e", 4)]
+    assert sorted(map(str, kept)) == sorted(map(str, drop_copies(documents(rows[::-1])).collect()))
+
+
 def shingles(text, n):
     words = [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in WORD.findall(text or "")]
     return {tuple(words[i : i + n]) for i in range(len(words) - n + 1)} if len(words) >= n else {tuple(words)} - {()}
