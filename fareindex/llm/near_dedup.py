@@ -82,8 +82,9 @@ def _profiles(words: int) -> Callable:
                     pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * COORDINATES), pa.array(signature.ravel())
                 )
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id").cast(pa.int64()), pa.array(sizes), pa.array(_nodes(values, begin)), lists],
-                    ["doc_id", "n_shingles", "node", "signature"],
+                    [rows.column("doc_id").cast(pa.int64()), rows.column("text_key"), pa.array(sizes),
+                     pa.array(_nodes(values, begin)), lists],
+                    ["doc_id", "text_key", "n_shingles", "node", "signature"],
                 )
 
     return profiles
@@ -149,9 +150,14 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     no component and is kept. Rows that repeat an id count as one document where their texts agree. An empty table
     gives an empty result; other columns are ignored.
     """
+    return _labelled(documents, words, percent).drop("text_key")
+
+
+def _labelled(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """``near_duplicates`` with a hash of each text, which tells apart texts that share an id."""
     profiles = stored(
-        documents.select(F.col("doc_id").cast("long"), "text")
-        .mapInArrow(_profiles(words), "doc_id long, n_shingles long, node long, signature array<int>")
+        documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
+        .mapInArrow(_profiles(words), "doc_id long, text_key long, n_shingles long, node long, signature array<int>")
     )
     nodes = stored(
         profiles.filter("n_shingles > 0 and doc_id is not null").groupBy(F.col("node").alias("of"))
@@ -187,16 +193,18 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         "of", F.coalesce("component_id", "first_id").alias("component_id")
     )
     linkable = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("node"))
-    result = profiles.select("doc_id", "n_shingles", linkable.alias("node")).join(
+    result = profiles.select("doc_id", "text_key", "n_shingles", linkable.alias("node")).join(
         named, F.col("node") == F.col("of"), "left"
     )
     component = F.coalesce("component_id", "doc_id")
     return result.select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
+        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"),
+        "text_key",
     )
 
 
 def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One document of each component, the one with the smallest id, with all columns."""
-    dropped = near_duplicates(documents, words, percent).filter("not kept").select(F.col("doc_id").alias("dropped"))
-    return documents.join(dropped, documents["doc_id"] == dropped["dropped"], "left_anti")
+    dropped = _labelled(documents, words, percent).filter("not kept").select(F.col("doc_id").alias("dropped"), "text_key")
+    same = (documents["doc_id"] == dropped["dropped"]) & (F.xxhash64(documents["text"]) == dropped["text_key"])
+    return documents.join(dropped, same, "left_anti")

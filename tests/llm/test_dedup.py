@@ -101,6 +101,12 @@ def test_drop_near_duplicates_keeps_columns(documents, prose):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
 
 
+def test_text_that_shares_the_id_of_a_near_copy_stays(documents, prose):
+    text, other = prose(100, 1), prose(100, 2)
+    kept = drop_near_duplicates(documents([(1, text), (2, text + " more"), (2, other)])).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, text), (2, other)]
+
+
 def test_large_groups_are_linked_across_blocks(spark):
     """Numbers match when they differ by at most 3: two long chains, far larger than a block."""
     ids = [*range(0, 300, 2), *range(1000, 1300, 3)]
