@@ -130,10 +130,11 @@ def mix_sources(documents: DataFrame, epochs: float = 1.5, cycle: tuple[float, .
 
 
 def mixed_documents(documents: DataFrame, epochs: float = 1.5, cycle: tuple[float, ...] = (5, 2, 1),
-                    seed: int = 0) -> DataFrame:
+                    seed: int = 0, whole: bool = False) -> DataFrame:
     """The mix itself: each document as often as it is taken, with all its columns.
 
-    The document at a source's cut ends after the words that the budget still has room for.
+    The document at a source's cut ends after the words that the budget still has room for. With ``whole`` it is taken
+    or left as a whole, whichever is closer to the budget, so every text stays as it is.
     """
     _, cuts = mix_plan(documents, epochs, cycle, seed)
     cuts = cuts.withColumnRenamed("source", "of")
@@ -145,6 +146,8 @@ def mixed_documents(documents: DataFrame, epochs: float = 1.5, cycle: tuple[floa
         rows.join(F.broadcast(cuts), rows["source"].eqNullSafe(cuts["of"]))
         .withColumn("taken", _taken())
         .filter("taken > 0")
+        .withColumn("taken", F.round(F.col("taken") / F.col("size")) * F.col("size") if whole else F.col("taken"))
+        .filter("taken > 0")
         .select("row", "size", "taken", F.explode(F.sequence(F.lit(1), repeats)).alias("epoch"))
     )
     words = F.least("size", F.col("taken") - (F.col("epoch") - 1) * F.col("size")).cast("int")

@@ -112,6 +112,17 @@ def test_mix_meets_its_targets(documents, prose):
     assert sum(len(r.text.split()) for r in taken.collect()) == sum(r.taken for r in found)
 
 
+def test_whole_documents_in_the_mix(documents, prose):
+    rows = [(i, prose(5 + i % 40, i).replace(" ", "\n"), "ab"[i % 2]) for i in range(101)]
+    table = documents(rows)
+    budget = {r.doc_id: r.taken for r in mix_sources(table).collect()}
+    taken = mixed_documents(table, whole=True).collect()
+    assert {r.text for r in taken} <= {text for _, text, _ in rows}
+    for source in "ab":
+        words = sum(len(r.text.split()) for r in taken if r.source == source)
+        assert abs(words - sum(budget[i] for i, _, s in rows if s == source)) <= 22
+
+
 def test_plan_uses_every_piece_once():
     rng = np.random.default_rng(1)
     histogram = np.bincount(rng.integers(1, 65, 5000), minlength=65)
@@ -139,12 +150,6 @@ def test_packed_ids_are_those_of_the_tokenizer(documents, prose):
     assert {(r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in found} == expected
 
 
-def test_pipeline_runs_on_odd_tables(spark, data_root):
-    packed = corpus_pipeline.run(spark, os.path.join(data_root, "odd"))
-    assert packed.count() > 500 and packed.agg(F.max("length")).first()[0] <= 2048
-    empty = spark.read.parquet(os.path.join(data_root, "odd", "documents.parquet")).limit(0)
-    for _, stage in corpus_pipeline.STAGES:
-        assert stage(spark, empty, data_root).count() == 0
 def test_packed_sequences_hold_the_token_ids(documents, prose):
     path = tokenizer_file("word_bpe_49k.json")
     texts = [prose(5 + 9 * i, i) for i in range(12)] + [None, prose(40, 3)]
@@ -159,3 +164,9 @@ def test_packed_sequences_hold_the_token_ids(documents, prose):
         assert [x for _, piece in sorted(of[i]) for x in piece] == [*ids, 0]
 
 
+def test_pipeline_runs_on_odd_tables(spark, data_root):
+    packed = corpus_pipeline.run(spark, os.path.join(data_root, "odd"))
+    assert packed.count() > 500 and packed.agg(F.max("length")).first()[0] <= 2048
+    empty = spark.read.parquet(os.path.join(data_root, "odd", "documents.parquet")).limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, empty, data_root).count() == 0
