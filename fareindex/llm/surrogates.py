@@ -2,7 +2,8 @@
 
 Every value found gets one surrogate for the whole corpus, derived from a secret key: the same person, address or
 number stays recognisable as the same, and different ones stay different. Phone and card numbers keep their
-punctuation, cards their issuer and a valid check digit, names their gender and script. Surrogates are checked
+punctuation, cards their issuer and a valid check digit, names their gender and script. A name is known by a title;
+its words are then replaced wherever the same text has them, with a title or without. Surrogates are checked
 against each other and against all real values; one that clashes is drawn anew until none does.
 
 Everything is DataFrame expressions. Only texts with a match are taken apart, and a value mentioned everywhere is
@@ -11,14 +12,25 @@ combined before its surrogate is joined.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareindex.llm.tables import stored
 
-FEMALE = ("Mrs", "Ms", "Frau", "Madame", "Mme", "Señora", "госпожа", "Госпожа")
+FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Mlle", "Señora", "Señorita", "госпожа", "Госпожа")
 MALE = ("Mr", "Herr", "Monsieur", "Señor", "господин", "Господин")
-_NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
+EITHER = ("Dr", "Prof", "Doctor", "Professor", "Mx")
+_TITLE = rf"(?:(?:{'|'.join(FEMALE + MALE + EITHER)})(?:\.\s{{0,2}}|\s{{1,2}}))++"
+_WORD = r"(?:\p{Lu}[\p{L}\p{M}]*+(?:['’-]\p{Lu}[\p{L}\p{M}]++)++|\p{Lu}[\p{L}\p{M}]++)"
+# Initials and particles, which stand before a word of a name.
+_SMALL = (
+    r"(?:(?:(?:\p{Lu}\.)++|\p{Lu}|van|von|vom|zu|zur|der|den|de|del|della|di|da|das|do|dos|du|la|le|ter|ten|bin|bint|ibn"
+    r"|al|el|af|av|y) |(?:al|el|d|l)[-'’])*+"
+)
+_NAME = rf"{_SMALL}{_WORD}(?: {_SMALL}{_WORD}){{0,3}}"
+_INITIALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 
 # A value that is blacked out (one symbol repeated, perhaps in brackets or before a full stop) is no credential.
@@ -34,7 +46,7 @@ PATTERNS = {
     "card": r"(?<![\d-])(?:(?:2[2-7]|[3-6]\d)\d\d(?:[ -]?\d{4}){2}[ -]?\d{1,4}|3\d{3}[ -]\d{6}[ -]\d{4,5})(?![\d-])",
     "phone": r"(?<![\d(+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)"
     r"|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)",
-    "person": rf"\b(?:{'|'.join(FEMALE + MALE)})\b\.? {_NAME}(?: {_NAME})?",
+    "person": rf"(?<![\p{{L}}\p{{N}}]){_TITLE}{_NAME}",
 }
 ANY = "|".join(PATTERNS.values())
 
@@ -43,8 +55,8 @@ _SYLLABLES = {
     "latin": ("ba", "de", "fi", "go", "ka", "le", "mi", "no", "ra", "se", "ti", "vo", "za", "lu", "ne", "do"),
     "cyrillic": ("ба", "де", "фи", "го", "ка", "ле", "ми", "но", "ра", "се", "ти", "во", "за", "лу", "не", "до"),
 }
-_ENDINGS = {"latin": {"female": "na", "male": "n", "surname": "rsen"},
-            "cyrillic": {"female": "на", "male": "н", "surname": "ренко"}}
+_ENDINGS = {"latin": {"female": "na", "male": "n", "given": "s", "surname": "rsen"},
+            "cyrillic": {"female": "на", "male": "н", "given": "ль", "surname": "ренко"}}
 
 # Letters that stand in for others of their script; those of a script that is not listed become Latin.
 _LETTERS = {
@@ -149,7 +161,53 @@ def _surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column
     ))
 
 
-def _parts(found: Column) -> Column:
+def _other_initials(text: Column, key: str) -> Column:
+    """Each initial becomes another one, the same throughout the corpus."""
+    for letters in _INITIALS:
+        order = sorted(letters, key=lambda c: hashlib.sha256(f"{key}|{c}".encode()).digest())
+        text = F.translate(text, "".join(order), "".join(order[1:] + order[:1]))
+    return text
+
+
+def _name_parts(found: Column, kinds: Column, key: str) -> Column:
+    """Words of a name as ``_parts`` has them; ``kinds`` are those of its words if it has no title."""
+    title = F.when(kinds == "", F.regexp_extract(found, f"^{_TITLE}", 0)).otherwise("")
+    gender = F.when(title.rlike(rf"(?:^|\s|\.)(?:{'|'.join(FEMALE)})[.\s]"), "female").when(
+        title.rlike(rf"(?:^|\s|\.)(?:{'|'.join(MALE)})[.\s]"), "male").otherwise("given")
+    name = F.substring(found, F.length(title) + 1, F.length(found))
+    words, gaps = F.regexp_extract_all(name, F.lit(_WORD), F.lit(0)), F.split(name, _WORD)
+
+    def part(word: Column, i: Column) -> Column:
+        script = F.when(word.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+        role = F.when(i == F.size(words) - 1, "surname").otherwise(gender)
+        return F.struct(
+            F.concat(F.when(i == 0, title).otherwise(""), _other_initials(F.get(gaps, i), key)).alias("lead"),
+            F.when(kinds == "", F.concat_ws(" ", role, script)).otherwise(F.get(F.split(kinds, ","), i)).alias("kind"),
+            word.alias("raw"),
+            F.when(word == F.upper(word), F.initcap(word)).otherwise(word).alias("value"),
+        )
+
+    return F.transform(words, part)
+
+
+def _kinds(found: Column, people: Column) -> Column:
+    """Types of the words of a match that repeats a name of ``people`` without a title, else an empty text."""
+    words = F.regexp_extract_all(found, F.lit(_WORD), F.lit(0))
+    kind = lambda word: F.get(F.filter(people, lambda p: F.upper(p["raw"]) == F.upper(word)), F.lit(0))["kind"]
+    repeated = (F.size(people) > 0) & ~found.rlike(f"^{_TITLE}") & found.rlike(f"^{_NAME}$")
+    listed = F.array_join(F.transform(words, lambda word: F.coalesce(kind(word), F.lit("surname latin"))), ",")
+    return F.when(repeated & kind(F.get(words, F.lit(0))).isNotNull(), listed).otherwise("")
+
+
+def _with_names(people: Column) -> Column:
+    """``ANY`` and the names of ``people``, in runs of up to four words."""
+    end = r"(?![\p{L}\p{N}])"
+    words = F.array_distinct(F.flatten(F.transform(people, lambda p: F.array(p["raw"], F.upper(p["raw"])))))
+    word = F.concat(F.lit("(?:"), F.array_join(F.reverse(F.array_sort(words)), "|"), F.lit(f"){end}"))
+    return F.concat(F.lit(rf"{ANY}|(?<![\p{{L}}\p{{N}}])"), word, F.lit(f"(?: {_SMALL}"), word, F.lit("){0,3}"))
+
+
+def _parts(found: Column, kinds: Column, key: str) -> Column:
     """Pieces of a match: text that stays before it (``lead``), its type, the text itself and its canonical form."""
 
     def part(lead: Column, kind: Column | str, raw: Column, value: Column) -> Column:
@@ -160,20 +218,13 @@ def _parts(found: Column) -> Column:
     whole = lambda kind: f"^(?:{PATTERNS[kind]})$"
     label = F.regexp_extract(found, r"^(?i:password|passwd|secret|token|api_?key)\s{0,2}[=:]\s{0,2}[\"']?", 0)
     value = F.substring(found, F.length(label) + 1, F.length(found))
-    title = F.regexp_extract(found, r"^\S+ ", 0)
-    names = F.split(F.substring(found, F.length(title) + 1, F.length(found)), " ")
-    script = F.when(found.rlike(r"\p{IsCyrillic}$"), "cyrillic").otherwise("latin")
-    gender = F.when(title.rlike(f"^(?:{'|'.join(FEMALE)})\\b"), "female").otherwise("male")
-    given, surname = F.get(names, F.lit(0)), F.element_at(names, -1)
-    family = lambda lead: part(lead, F.concat_ws(" ", F.lit("surname"), script), surname, surname)
     return (
-        F.when(found.rlike(whole("email")), F.array(part(none, "email", found, F.lower(found))))
+        F.when(kinds != "", _name_parts(found, kinds, key))
+        .when(found.rlike(whole("email")), F.array(part(none, "email", found, F.lower(found))))
         .when(found.rlike(whole("ip")), F.array(part(none, "ip", found, found)))
         .when(found.rlike(whole("card")), F.array(part(none, "card", found, _digits(found))))
         .when(found.rlike(whole("phone")), F.array(part(none, "phone", found, F.right(_digits(found), F.lit(10)))))
-        .when(found.rlike(whole("person")) & (F.size(names) == 1), F.array(family(title)))
-        .when(found.rlike(whole("person")),
-              F.array(part(title, F.concat_ws(" ", gender, script), given, given), family(F.lit(" "))))
+        .when(found.rlike(whole("person")), _name_parts(found, kinds, key))
         .otherwise(F.array(part(label, "secret", value, value)))
     )
 
@@ -187,7 +238,8 @@ def _formatted(kind: Column, raw: Column, surrogate: Column) -> Column:
         F.split(raw, ""), lambda c, i: F.when(c.rlike("[0-9]"), F.substring(stream, before(i), F.lit(1))).otherwise(c)
     )
     longer = F.substring(stream, F.length(digits) + 1, F.length(stream))
-    return F.when(kind.isin("card", "phone"), F.concat(F.array_join(filled, ""), longer)).otherwise(surrogate)
+    return F.when(kind.isin("card", "phone"), F.concat(F.array_join(filled, ""), longer)).when(
+        kind.rlike(" (?:latin|cyrillic)$") & (raw == F.upper(raw)), F.upper(surrogate)).otherwise(surrogate)
 
 
 def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
@@ -219,25 +271,42 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     rows = documents.select("doc_id", "text")
     hit = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
     clean = rows.filter(~hit).withColumn("n_replaced", F.lit(0).cast("long"))
-    found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
+    titled = F.filter("found", lambda m: m.rlike(f"^{_TITLE}{_NAME}$"))
+    people = F.flatten(F.transform(titled, lambda m: _name_parts(m, F.lit(""), key)))
+    named = F.size("people") > 0
     # Equal texts share a key; should different ones, they share the surrogates of both, which does no harm.
-    dirty = rows.filter(hit).withColumns({"text_key": F.xxhash64("text"), "found": found})
-    mentions = stored(dirty.select(F.col("text_key").alias("of"), F.explode("found").alias("match")).distinct())
+    dirty = (
+        rows.filter(hit)
+        .withColumns({"text_key": F.xxhash64("text"), "found": F.regexp_extract_all("text", F.lit(ANY), F.lit(0))})
+        .withColumn("people", people)
+        .withColumn("pattern", F.when(named, _with_names(F.col("people"))).otherwise(ANY))
+        .withColumn("found", F.when(named, F.regexp_extract_all("text", F.col("pattern"), F.lit(0))).otherwise(F.col("found")))
+    )
+    mention = F.transform("found", lambda m: F.struct(m.alias("match"), _kinds(m, F.col("people")).alias("kinds")))
+    mentions = dirty.select(F.col("text_key").alias("of"), F.explode(mention).alias("mention"))
+    mentions = stored(mentions.select("of", "mention.*").distinct())
 
-    parts = mentions.select("match").distinct().select("match", F.posexplode(_parts(F.col("match"))).alias("place", "part"))
+    parts = mentions.select("match", "kinds").distinct().select(
+        "match", "kinds", F.posexplode(_parts(F.col("match"), F.col("kinds"), key)).alias("place", "part")
+    )
     # A number without a valid check digit is no card and stays as it is.
     card = (F.col("kind") != "card") | F.call_function("luhn_check", F.col("value"))
-    parts = stored(parts.select("match", "place", "part.*").filter(card))
+    parts = stored(parts.select("match", "kinds", "place", "part.*").filter(card))
+    if not parts.filter(F.col("kind").startswith("given")).isEmpty():  # another title may tell the gender
+        known = parts.filter(F.col("kind").rlike("^(?:fe)?male ")).groupBy(F.col("value").alias("of_value"))
+        known = known.agg(F.min("kind").alias("known"))
+        same = (F.col("value") == F.col("of_value")) & F.col("kind").startswith("given")
+        parts = parts.join(known, same, "left").withColumn("kind", F.coalesce("known", "kind")).drop("known", "of_value")
     renamed = (
         parts.join(assign_surrogates(parts, key), ["kind", "value"])
         .withColumn("new", F.concat("lead", _formatted(F.col("kind"), F.col("raw"), F.col("surrogate"))))
-        .groupBy("match").agg(F.array_sort(F.collect_list(F.struct("place", "new"))).alias("new"))
-        .select("match", F.array_join(F.col("new.new"), "").alias("new"))
+        .groupBy("match", "kinds").agg(F.array_sort(F.collect_list(F.struct("place", "new"))).alias("new"))
+        .select("match", "kinds", F.array_join(F.col("new.new"), "").alias("new"))
     )
-    by_text = mentions.join(renamed, "match").groupBy("of").agg(
+    by_text = mentions.join(renamed, ["match", "kinds"]).groupBy("of").agg(
         F.map_from_entries(F.collect_list(F.struct("match", "new"))).alias("names")
     )
-    between = F.split("text", ANY, -1)
+    between = F.when(named, F.split("text", F.col("pattern"), -1)).otherwise(F.split("text", ANY, -1))
     replaced = F.transform("found", lambda m: F.coalesce(F.try_element_at("names", m), m))
     woven = F.zip_with(between, replaced, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
     n_replaced = F.size(F.filter("found", lambda m: F.map_contains_key("names", m)))

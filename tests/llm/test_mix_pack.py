@@ -84,6 +84,24 @@ def test_only_numbers_with_a_valid_check_digit_are_cards(documents):
     assert found[8].text == f"{found[0].text} {plain[0]}" and found[8].n_replaced == 1
 
 
+def test_whole_names_are_replaced_with_and_without_title(documents):
+    """All persons and what is said of them are made up for the test."""
+    texts = [
+        "Mr. John F. Kennedy spoke. Kennedy's car came; JOHN F. KENNEDY left.", "Mrs Mary Ann Smith", "Mr McDonald and Mr. O'Brien",
+        "Prof. Dr. Jan van der Berg, then Miss Rossi-Bianchi", "Mrs. Anna Smith came. Later Anna Smith met Dr. Smith and Smithson.",
+        "Dr. Anna Smith", "Anna Smith without a title anywhere",
+    ]
+    found = {r.doc_id: r.text for r in replace_personal_data(documents(texts), "key").collect()}
+    real = r"(?i)kennedy|john|mary|\bann\b|smith\b|donald|brien|\bjan\b|berg|rossi|bianchi|anna\b"
+    assert not [found[i] for i in range(6) if re.search(real, found[i])] and found[6] == texts[6]
+    first = re.fullmatch(r"Mr\. (\w+) ([A-Z])\. (\w+) spoke\. (\w+)'s car came; (\w+) ([A-Z])\. (\w+) left\.", found[0])
+    given, initial, surname, *later = first.groups()
+    assert initial != "F" and later == [surname, given.upper(), initial, surname.upper()]
+    anna = re.fullmatch(r"Mrs\. (\w+ (\w+)) came\. Later (\w+ \w+) met Dr\. (\w+) and Smithson\.", found[4]).groups()
+    assert anna[0] == anna[2] and anna[1] == anna[3] and found[5] == f"Dr. {anna[0]}"
+    assert re.fullmatch(r"Prof\. Dr\. \w+ van der \w+, then Miss \w+", found[3])
+
+
 def test_surrogates_stay_distinct(spark):
     """Far more values than there are short names, so many first choices clash."""
     values = spark.range(6000).select(F.lit("female latin").alias("kind"), F.concat(F.lit("N"), "id").alias("value"))
