@@ -71,9 +71,11 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(
+    data: np.ndarray, offsets: np.ndarray, blank: np.ndarray = BLANK
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and for each text the number of its first word (one more entry at the end)."""
-    ink = ~BLANK[data]
+    ink = ~blank[data]
     starts = ink.copy()
     starts[1:] &= ~ink[:-1]
     ends = ink.copy()
