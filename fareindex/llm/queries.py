@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareindex.llm.collocations import collocations
 from fareindex.llm.exact_dedup import exact_groups
 from fareindex.llm.language import fit_languages, identify_languages
 from fareindex.llm.mixing import mix_sources
@@ -86,3 +87,8 @@ def unique_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document under a unigram model."""
     return count_tokens(table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words of each language."""
+    return collocations(table(spark, tables_dir, "documents"))
