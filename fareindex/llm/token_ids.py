@@ -57,7 +57,7 @@ class WordTokenizer:
         starts = self.used + np.cumsum(lengths) - lengths
         self.flat[self.used : self.used + len(flat)] = flat
         self.used += len(flat)
-        return starts << 24 | lengths
+        return starts << 32 | lengths
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a column of texts without nulls, and the position where each text begins (one more at the end)."""
@@ -71,15 +71,19 @@ class WordTokenizer:
             accented = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] != 0x97) & (data[1:] != 0xB7)
             letter[1:] |= accented
             cuts = np.flatnonzero(letter[:-1] & _CLOSING[data[1:]]) + 1
-            cuts = np.setdiff1d(cuts, offsets)
-            starts, ends = np.union1d(starts, cuts), np.union1d(ends, cuts)
+            edges = np.zeros(len(data) + 1, bool)
+            edges[offsets] = True
+            cuts = cuts[~edges[cuts]]
+            # Cuts lie inside words, so no position comes twice. A stable sort merges two sorted runs in one pass.
+            starts = np.sort(np.concatenate([starts, cuts]), kind="stable")
+            ends = np.sort(np.concatenate([ends, cuts]), kind="stable")
         hashes = hash_spans(data, starts, ends, FOLD_CASE)
         if len(data) > 1:
             marks = np.flatnonzero((data[:-1] == ord("<")) & (data[1:] == ord("|")))  # a special token has its case
             special = np.unique(np.searchsorted(starts, marks, "right") - 1)
             hashes[special] = ~hash_spans(data, starts[special], ends[special], KEEP_CASE)
         places = self.table.look_up(hashes, data, starts, ends) if len(starts) else np.zeros(0, np.int64)
-        lengths = places & 0xFFFFFF
-        ids = self.flat[ragged_range(places >> 24, lengths)]
+        lengths = places & 0xFFFFFFFF
+        ids = self.flat[ragged_range(places >> 32, lengths)]
         begins = np.append(0, np.cumsum(lengths))[np.searchsorted(starts, offsets)]
         return ids, begins
