@@ -5,10 +5,10 @@ all other occurrences. Stripes of different tasks are merged entry by entry. The
 an entry is the count of a longer phrase, the sum over a stripe that of its prefix, and its largest entry tells whether
 a longer phrase covers the prefix.
 
-A phrase is no more frequent than its parts. So a first pass counts hashes of words and of pairs; the second one names a
-following word only where the pair may be frequent, and leaves the rest to the entry for all others. What is frequent
-enters a filter of limited size. A hash shared by several phrases lets more through, never less, and the counts
-themselves are taken over the words as written.
+A phrase is no more frequent than its parts. So a first pass counts hashes of words and of pairs, and a second one hashes
+of three words whose pairs may both be frequent. Stripes then name a following word only where the longer phrase may be
+frequent, and leave the rest to the entry for all others. What is frequent enters a filter of limited size. A hash shared
+by several phrases lets more through, never less, and the counts themselves are taken over the words as written.
 """
 
 from __future__ import annotations
@@ -59,13 +59,14 @@ class _Words:
         lasts = first[1:] - 1
         self.followed[lasts[np.diff(first) > 0]] = False
 
-    def hashes(self) -> tuple[np.ndarray, np.ndarray]:
-        """Hash of each word with its language, and of each pair that begins with it."""
+    def hashes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash of each word with its language, and those of the pairs and triples that begin with it."""
         word = _string_hashes(self.words)[self.word]
         one = mix(word + mix(_string_hashes(self.langs))[self.lang])
-        two = np.zeros_like(one)
+        two, three = np.zeros_like(one), np.zeros_like(one)
         two[:-1] = mix(one[:-1] * np.uint64(3) + word[1:])
-        return one, two
+        three[:-2] = mix(two[:-2] * np.uint64(5) + word[2:])
+        return one, two, three
 
 
 def _string_hashes(strings: pa.Array) -> np.ndarray:
@@ -81,17 +82,29 @@ def _chunks(batches: Batches) -> Iterator[_Words]:
                 yield words
 
 
-def _hash_counts(batches: Batches) -> Batches:
-    """Occurrences of the hashes of words and pairs."""
-    for words in _chunks(batches):
-        one, two = words.hashes()
-        hashes, n = np.unique(np.concatenate([one, two[words.followed]]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
+def _listed(frequent: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the filter has the bit of each hash."""
+    place = hashes & np.uint64(64 * len(frequent) - 1)
+    return (frequent[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _triples(words: _Words, two: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where a pair that may be frequent begins, and where it is followed by another one."""
+    pair = words.followed & _listed(frequent, two)
+    return pair, pair & np.append(pair[1:], False)
+
 
+def _frequent_filter(documents: DataFrame, min_count: int, pairs: np.ndarray | None = None) -> np.ndarray:
+    """Bits of all hashes that occur often enough, one for each: of words and pairs, or of triples given the pairs' filter."""
 
-def _frequent_filter(documents: DataFrame, min_count: int) -> np.ndarray:
-    """Bits of all hashes that occur often enough, one for each."""
-    counts = documents.mapInArrow(_hash_counts, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    def hash_counts(batches: Batches) -> Batches:
+        for words in _chunks(batches):
+            one, two, three = words.hashes()
+            hashes = np.concatenate([one, two[words.followed]]) if pairs is None else three[_triples(words, two, pairs)[1]]
+            hashes, n = np.unique(hashes, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
+
+    counts = documents.mapInArrow(hash_counts, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
     frequent = stored(counts.filter(F.col("n") >= min_count).select("hash"))
     size = 1 << 16
     while size < min(16 * frequent.count(), MOST_FILTER_BITS):
@@ -104,13 +117,9 @@ def _frequent_filter(documents: DataFrame, min_count: int) -> np.ndarray:
     return table.view(np.uint64)
 
 
-def _stripes(frequent: np.ndarray) -> Callable[[Batches], Batches]:
+def _stripes(frequent: np.ndarray, triples: np.ndarray) -> Callable[[Batches], Batches]:
     """Stripes of each chunk of text: ``followers`` and ``counts`` of a prefix; a null follower stands for all others."""
 
-    def listed(hashes: np.ndarray) -> np.ndarray:
-        place = hashes & np.uint64(64 * len(frequent) - 1)
-        return (frequent[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
-
     def stripes(words: _Words, lang: np.ndarray, prefix: list[np.ndarray], follower: np.ndarray) -> pa.RecordBatch:
         """Counts the followers (-1 for others) of equal prefixes."""
         key = lang
@@ -134,16 +143,17 @@ def _stripes(frequent: np.ndarray) -> Callable[[Batches], Batches]:
 
     def run(batches: Batches) -> Batches:
         for words in _chunks(batches):
-            one, two = words.hashes()
-            pair = words.followed & listed(two)
+            one, two, three = words.hashes()
+            pair, triple = _triples(words, two, frequent)
+            triple &= _listed(triples, three)
             following = np.append(words.word[1:], -1)
-            follower = np.where(pair, following, -1)
-            common = np.flatnonzero(listed(one))
+            common = np.flatnonzero(_listed(frequent, one))
             if len(common):
-                yield stripes(words, words.lang[common], [words.word[common]], follower[common])
+                yield stripes(words, words.lang[common], [words.word[common]], np.where(pair, following, -1)[common])
             pairs = np.flatnonzero(pair)
             if len(pairs):
-                yield stripes(words, words.lang[pairs], [words.word[pairs], following[pairs]], follower[pairs + 1])
+                third = np.where(triple[pairs], following[pairs + 1], -1)
+                yield stripes(words, words.lang[pairs], [words.word[pairs], following[pairs]], third)
 
     return run
 
@@ -174,9 +184,10 @@ def collocations(documents: DataFrame, min_count: int = 10, covered_percent: int
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     frequent = _frequent_filter(texts, min_count)
+    triples = _frequent_filter(texts, min_count, frequent)
     totals = texts.mapInArrow(_word_totals, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n"))
     schema = "lang string, first string, second string, followers array<string>, counts array<long>"
-    entries = texts.mapInArrow(_stripes(frequent), schema).select(
+    entries = texts.mapInArrow(_stripes(frequent, triples), schema).select(
         "lang", "first", "second", F.inline(F.arrays_zip(F.col("followers").alias("follower"), F.col("counts").alias("n")))
     )
     merged = stored(entries.groupBy("lang", "first", "second", "follower").agg(F.sum("n").alias("n")))
@@ -187,8 +198,8 @@ def collocations(documents: DataFrame, min_count: int = 10, covered_percent: int
     words = F.when(F.col("second") == "", F.array("first", "follower")).otherwise(F.array("first", "second", "follower"))
     phrases = found.select("lang", words.alias("words"), F.col("n").alias("a"))
 
-    triples = phrases.filter(F.size("words") == 3)
-    inside = triples.select("lang", F.explode(F.array(F.slice("words", 1, 2), F.slice("words", 2, 2))).alias("words"), "a")
+    longest = phrases.filter(F.size("words") == 3)
+    inside = longest.select("lang", F.explode(F.array(F.slice("words", 1, 2), F.slice("words", 2, 2))).alias("words"), "a")
     inside = inside.groupBy("lang", "words").agg(F.max("a").alias("longer"))
     covered = F.coalesce(100 * F.col("longer") >= covered_percent * F.col("a"), F.lit(False))
     phrases = stored(phrases.join(inside, ["lang", "words"], "left").filter(~covered).select("lang", "words", "a"))
