@@ -38,7 +38,7 @@ _MASKED = r"[(\[{<]*(?<mask>[^\p{L}\p{N}\s])\k<mask>{2,}+[.:!?)\]}>]*(?![^\s\"',
 
 # One alternative for each type; possessive runs keep long words linear.
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "secret": r"\bAKIA[0-9A-Z]{16}\b|\b(?:ghp_|sk-)(?=[_-]*+[A-Za-z0-9])[A-Za-z0-9_-]{16,}+"
     r"|(?i:\b(?:password|passwd|secret|token|api_?key)\s{0,2}[=:]\s{0,2}[\"']?)"
     rf"(?!{_MASKED})[^\s\"',;]{{6,}}+",

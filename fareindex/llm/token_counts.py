@@ -18,6 +18,7 @@ from sentencepiece import SentencePieceProcessor
 from fareindex.llm.words import WordTable, hash_spans, mix, text_buffer, text_chunks, word_spans
 
 WORD_MARK = "▁"  # begins every word in the vocabulary
+SHARED = 256  # characters up to which words go through the trie; longer ones share too little with others
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -38,6 +39,7 @@ class UnigramCounter:
         self.scores = (-np.log(places) - np.log((1 / places).sum()))[order]
         self.unknown = float(self.scores.min(initial=0.0)) - 10
         slots = 1 << 20  # a first look at the hash's top bits tells most strings that are no piece
+        self.by_piece = dict(zip(pieces, (-np.log(places) - np.log((1 / places).sum())).tolist(), strict=True))
         self.there = np.zeros(slots, bool)
         self.there[hashes >> np.uint64(44)] = True
 
@@ -48,8 +50,29 @@ class UnigramCounter:
             h = (h * int(_BASE) + ord(c) + 1) % 2**64
         return int(mix(np.array([h], np.uint64))[0])
 
+    def _count_long(self, word: str) -> int:
+        """Number of tokens of one word, in time that grows with its length."""
+        score, tokens = [0.0], [0]
+        for end in range(1, len(word) + 1):
+            width = len(word[end - 1].encode())
+            best, count = score[-1] + self.unknown * width, tokens[-1] + width
+            for start in range(end - 1, max(end - self.longest, 0) - 1, -1):
+                piece = self.by_piece.get(word[start:end])
+                if piece is not None:
+                    gap = score[start] + piece - best
+                    if gap > 1e-9 or (gap > -1e-9 and tokens[start] + 1 < count):
+                        best, count = score[start] + piece, tokens[start] + 1
+            score.append(best)
+            tokens.append(count)
+        return tokens[-1]
+
     def counts(self, words: list[str]) -> np.ndarray:
         """Number of tokens of each word."""
+        long = [i for i, w in enumerate(words) if len(w) > SHARED]
+        if long:
+            result = self.counts([w if len(w) <= SHARED else "" for w in words])
+            result[long] = [self._count_long(words[i]) for i in long]
+            return result
         if not words:
             return np.zeros(0, np.int64)
         lengths = np.array([len(w) for w in words])

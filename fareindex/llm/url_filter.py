@@ -2,8 +2,8 @@
 
 A rule lists a host and a path with a verdict. It fits a URL whose host is the rule's or a subdomain of it and whose
 path starts with the rule's. Each URL offers the keys under which a rule may be listed: every suffix of its host at
-a dot with every prefix of its path at a slash (and the whole path). The Bloom filter drops nearly all of them
-before anything is shuffled; it has a fixed number of 64-bit blocks, so its broadcast has a fixed size however long
+a dot with every prefix of its path at a slash (and the whole path), as far as the longest listed ones go. The Bloom
+filter drops nearly all of them before anything is shuffled; it has a fixed number of 64-bit blocks, so its broadcast has a fixed size however long
 the list grows, and what it wrongly lets through ends in the exact join.
 """
 
@@ -51,13 +51,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     )
     listed = listed.groupBy("rule_host", "rule_path").agg(F.max("verdict").alias("verdict"))  # block beats allow
 
+    # No rule has more labels or steps than these, so a long URL offers no more keys than a short one.
+    parts = listed.agg(F.max(F.size(F.split("rule_host", r"\."))), F.max(F.size(F.split("rule_path", "/")))).first()
+    most_labels, most_steps = [F.lit(n or 1) for n in parts]
     labels = F.split("host", r"\.")
     hosts = F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
+        F.sequence(F.greatest(F.lit(1), F.size(labels) - most_labels + 1), F.size(labels)),
+        lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."),
     )
     steps = F.split("path", "/")
     paths = F.transform(
-        F.sequence(F.lit(1), F.size(steps)),
+        F.sequence(F.lit(1), F.least(F.size(steps), most_steps)),
         lambda i: F.concat(F.array_join(F.slice(steps, 1, i), "/"), F.when(i < F.size(steps), "/").otherwise("")),
     )
     offered = (
