@@ -5,10 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareindex.operators import anomaly as A
+from fareindex.operators.clean import flag_observations, usable
+from fareindex.operators.fare_model import learn_prices, score_fares
 from fareindex.operators.iforest import iforest_flags as _iforest
-from fareindex.plans.common import CLEAN_CTES, DEFAULT_BATCH_TIME, usable_rows
+from fareindex.plans.common import CLEAN_CTES, DEFAULT_BATCH_TIME, observations, raw_version, store_path, usable_rows
+from fareindex.sources.tables import write_committed
 
 
 def anomaly_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,3 +77,23 @@ from k where rn <= 2 order by round(abs(zz), 2) desc, id
 def iforest_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Isolation-forest anomaly score and flag for every usable row of routes with ten rows or more."""
     return _iforest(usable_rows(spark, tables_dir))
+
+
+def score_new_fares(spark: SparkSession, tables_dir: str, since: str | None = None) -> DataFrame:
+    """Score of every fare observed at or after ``since`` under each route's prices before it.
+
+    ``since`` is a UTC time such as ``2025-12-01 06:00:00``, by default 30 days before the latest observation. The model is
+    learned from usable rows before it and stored; later calls with the same observations and ``since`` only read it.
+    """
+    rows = observations(spark, tables_dir)
+    if since is None:
+        since = rows.agg((F.max("observed_at_utc") - F.expr("interval 720 hours")).cast("string")).first()[0]
+        if since is None:  # nothing has been observed
+            return score_fares(rows, learn_prices(rows))
+    start = F.lit(since).cast("timestamp")
+    key = "".join(c for c in since if c.isdigit())
+    path = store_path(spark, tables_dir, f"price_model/{raw_version(spark, tables_dir)}-{key}")
+    if not write_committed(spark, path):
+        earlier = flag_observations(rows.where(F.col("observed_at_utc") < start))
+        learn_prices(usable(earlier)).write.mode("overwrite").parquet(path)
+    return score_fares(rows.where(F.col("observed_at_utc") >= start), spark.read.parquet(path))

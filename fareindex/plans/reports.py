@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareindex.operators import reports as R
 from fareindex.operators.clean import is_usable_lenient
-from fareindex.plans.common import CLEAN_CTES, LATEST_CTE, flagged, latest, observations, usable_rows
+from fareindex.operators.summaries import period_quantiles, renew_summaries
+from fareindex.plans.common import CLEAN_CTES, LATEST_CTE, flagged, latest, observations, store_path, usable_rows
 from fareindex.sources.tables import read_table
 
 # Limit of the fares endpoint: the most recent usable rows served.
@@ -339,3 +340,9 @@ CARRIER_SHARE_TREND_SQL = CLEAN_CTES + """
         from usable where airline is not null group by all)
 select *, n_obs / sum(n_obs) over (partition by origin, destination, month) as share from g
 """
+
+
+def period_fare_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and quartiles of fares per route for months, quarters and years, from stored daily summaries."""
+    summaries = renew_summaries(spark, usable_rows(spark, tables_dir), store_path(spark, tables_dir, "fare_summaries"))
+    return period_quantiles(summaries)

@@ -17,6 +17,7 @@ from fareindex.plans.indices import COMPUTE_ROUTE_INDEX_SQL as _ROUTE_INDEX_SQL
 from fareindex.session import use_utc
 from fareindex.sources.tables import table_location
 from fareindex.streaming import jobs as J
+from fareindex.streaming.closed_days import read_closed_days, start_closed_days
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
@@ -67,6 +68,29 @@ from fare_observations where price is not null group by all
 """
 
 
+def stream_closed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily mean fare per route, published once two days after the end of the day; later fares are only counted."""
+    sink, ck = _paths(spark, tables_dir, "closed_days")
+    start_closed_days(_stream(spark, tables_dir), sink, ck).awaitTermination()
+    return read_closed_days(spark, sink)
+
+
+STREAM_CLOSED_DAYS_SQL = """
+with arrived as (
+  select *, cast((observed_at_utc at time zone 'UTC') + interval 330 minute as date) as ist_day,
+         max(observed_at_utc) over (order by id rows between unbounded preceding and 1 preceding) as clock
+  from fare_observations
+), dated as (
+  select *, (cast(ist_day + 1 as timestamp) - interval 330 minute + interval 2 day) at time zone 'UTC' as deadline from arrived
+)
+select origin, destination, ist_day, avg(price::double) filter (where coalesce(clock < deadline, true)) as mean_price,
+       count(*) filter (where coalesce(clock < deadline, true)) as n_obs, count(*) filter (where clock >= deadline) as n_late
+from dated
+where price is not null and deadline <= (select max(observed_at_utc) from fare_observations)
+group by all
+"""
+
+
 def stream_clean_index(spark: SparkSession, tables_dir: str,
                        batch_time: dt.datetime = DEFAULT_BATCH_TIME) -> DataFrame:
     """Streaming re-clean of touched departure dates and route index refresh per micro-batch."""

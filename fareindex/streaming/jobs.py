@@ -64,7 +64,7 @@ def table_stream(spark: SparkSession, location: str, max_files_per_trigger: int
     return observation_stream(spark, location, "*.parquet", max_files_per_trigger)
 
 
-def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def run_stream(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -83,7 +83,7 @@ def _per_batch_sink(path: str):
 def start_ingest(stream: DataFrame, raw_sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append arriving rows to the raw table; the file sink's log makes each file land exactly once."""
     writer = stream.writeStream.format("parquet").option("path", raw_sink).outputMode("append")
-    return _run(writer, checkpoint, available_now)
+    return run_stream(writer, checkpoint, available_now)
 
 
 # --- dedup ------------------------------------------------------------------
@@ -103,7 +103,7 @@ def start_dedup(stream: DataFrame, sink: str, checkpoint: str, available_now: bo
     firsts = keyed.groupBy(*DUPLICATE_KEY).agg(F.min_by(F.struct(*DEDUP_COLUMNS), F.col("id")).alias("row"))
     out = firsts.select("row.*", "hour_bucket")
     writer = out.writeStream.outputMode("update").foreachBatch(_per_batch_sink(sink))
-    return _run(writer, checkpoint, available_now)
+    return run_stream(writer, checkpoint, available_now)
 
 
 def read_dedup(spark: SparkSession, sink: str) -> DataFrame:
@@ -131,7 +131,7 @@ def start_daily_fare(stream: DataFrame, sink: str, checkpoint: str, available_no
     ist_start = F.col("w.start") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(IST_OFFSET_MINUTES))
     out = agg.select(*ROUTE, F.to_date(ist_start.cast("timestamp_ntz")).alias("ist_day"), "mean_price", "n")
     writer = out.writeStream.outputMode("update").foreachBatch(_per_batch_sink(sink))
-    return _run(writer, checkpoint, available_now)
+    return run_stream(writer, checkpoint, available_now)
 
 
 def read_daily_fare(spark: SparkSession, sink: str) -> DataFrame:
@@ -209,7 +209,7 @@ def start_clean_index(stream: DataFrame, raw_table: str, clean_table: str, index
                       batch_time: dt.datetime, available_now: bool = True) -> StreamingQuery:
     """Run :func:`clean_index_batch` on every micro-batch of ``stream``, checkpointed at ``checkpoint``."""
     writer = stream.writeStream.foreachBatch(clean_index_batch(raw_table, clean_table, index_table, batch_time))
-    return _run(writer, checkpoint, available_now)
+    return run_stream(writer, checkpoint, available_now)
 
 
 def read_latest_index(spark: SparkSession, index_table: str) -> DataFrame:
@@ -288,7 +288,7 @@ def start_z_alerts(stream: DataFrame, sink: str, checkpoint: str, available_now:
                    block_rows: int = A.DEFAULT_BLOCK_ROWS) -> StreamingQuery:
     """Rolling z alerts per route in arrival (id) order; the carried rows are kept next to ``sink``."""
     step = z_alerts_batch(sink, sink.rstrip("/") + "_state", block_rows)
-    return _run(stream.writeStream.foreachBatch(step), checkpoint, available_now)
+    return run_stream(stream.writeStream.foreachBatch(step), checkpoint, available_now)
 
 
 def read_z_alerts(spark: SparkSession, sink: str) -> DataFrame:

@@ -192,3 +192,41 @@ def test_z_alerts_of_a_busy_route_over_replayed_batches(spark, tmp_path):
     assert len(want) > 5 and {r["id"]: round(r["z"], 9) for r in got} == want and len(got) == len(want)
     tails = spark.read.parquet(f"{state}/last_prices").groupBy("batch_id", "origin", "destination").count().collect()
     assert max(r["count"] for r in tails) == 9
+
+
+def test_closed_days_are_published_once_whatever_the_batches(spark, tmp_path, tables_odd):
+    from fareindex.plans.streams import STREAM_CLOSED_DAYS_SQL, stream_closed_days
+    from fareindex.streaming.closed_days import read_closed_days, start_closed_days
+
+    expected = _oracle(tables_odd, STREAM_CLOSED_DAYS_SQL)
+    sink = str(tmp_path / "sink")
+    got = _run_in_two_stops(spark, tmp_path, tables_odd, start_closed_days, lambda s: read_closed_days(spark, s))
+    assert diff(spark_rows(got), expected) is None
+    published = spark.read.parquet(f"{sink}/published")
+    assert published.count() == published.select("origin", "destination", "ist_day").distinct().count()
+    assert published.select("batch").distinct().count() > 1
+    # Only open days are remembered: the last two and the clock's own.
+    assert spark.read.parquet(f"{sink}/open").where("slot = 1").select("ist_day").distinct().count() <= 5
+    assert diff(spark_rows(stream_closed_days(spark, tables_odd)), expected) is None
+
+
+def test_a_repeated_batch_replaces_its_rows(spark, tmp_path):
+    """The stream stops after writing a batch but before recording it, so the batch runs again."""
+    from fareindex.streaming.closed_days import read_closed_days, start_closed_days
+
+    landing, sink, ck = tmp_path / "landing", str(tmp_path / "sink"), tmp_path / "ck"
+    landing.mkdir()
+    # Made-up fares of one route: the third closes the first day, the fourth comes too late for it.
+    rows = [(1, "2025-01-01 10:00:00", 100), (2, "2025-01-01 11:00:00", 200), (3, "2025-01-05 00:00:00", 300), (4, "2025-01-01 12:00:00", 999)]
+    for part in (rows[:2], rows[2:]):
+        con = duckdb.connect()
+        con.execute("set TimeZone = 'UTC'")
+        values = ", ".join(f"({i}::bigint, timestamptz '{t}+00', 'AAA', 'BBB', {p}::decimal(10,2))" for i, t, p in part)
+        con.execute(f"copy (select * from (values {values}) t(id, observed_at_utc, origin, destination, price)) to '{landing}/{part[0][0]}.parquet'")
+        start_closed_days(J.observation_stream(spark, str(landing)), sink, str(ck)).awaitTermination()
+    first = [tuple(r)[3:] for r in read_closed_days(spark, sink).collect()]
+    assert first == [(150.0, 2, 1)]
+    for name in ("1", ".1.crc"):
+        (ck / "commits" / name).unlink()
+    start_closed_days(J.observation_stream(spark, str(landing)), sink, str(ck)).awaitTermination()
+    assert [tuple(r)[3:] for r in read_closed_days(spark, sink).collect()] == first
