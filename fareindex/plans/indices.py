@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fareindex.operators import clean as C
 from fareindex.operators import index as I
+from fareindex.operators.bootstrap import index_confidence as _index_confidence
 from fareindex.plans.common import CLEAN_CTES, DEFAULT_BATCH_TIME, store_path, usable_rows
 from fareindex.sources.tables import write_batch
 
@@ -350,3 +351,8 @@ select l.month, origin, destination, round(100 * v / nullif(v1, 0), 4) as index_
        round(100 * (v - l.v0) / nullif(nation.v0, 0), 4) as contribution, n_obs as n_observations, n_carried
 from l join nation using (month)
 """
+
+
+def index_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """95 % interval of each route's point-to-point index and of the national one, from resampled observations."""
+    return _index_confidence(usable_rows(spark, tables_dir))
