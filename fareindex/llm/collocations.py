@@ -25,6 +25,7 @@ from fareindex.llm.tables import spread_join, stored
 from fareindex.llm.words import hash_spans, mix, text_buffer, text_chunks, word_spans
 
 MOST_FILTER_BITS = 1 << 28  # 32 MB
+CHUNK_BYTES = 1 << 20  # text counted at once; the arrays for it take some forty times as much
 
 _PIECE_END = np.zeros(256, bool)
 _PIECE_END[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -76,7 +77,7 @@ def _string_hashes(strings: pa.Array) -> np.ndarray:
 
 def _chunks(batches: Batches) -> Iterator[_Words]:
     for batch in batches:
-        for chunk in text_chunks(batch, "text"):
+        for chunk in text_chunks(batch, "text", CHUNK_BYTES):
             words = _Words(chunk)
             if len(words.word):
                 yield words
