@@ -25,7 +25,7 @@ DEFAULT_BATCH_TIME = dt.datetime(2026, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 # Layout version of stored tables and stream checkpoints. Raised whenever a
 # job's stored state changes meaning, so old state is never resumed.
-STORE_VERSION = 9
+STORE_VERSION = 10
 
 
 def store_path(spark: SparkSession, tables_dir: str, name: str) -> str:
@@ -39,6 +39,15 @@ def store_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     return table_path(spark, key, name)
 
 
+def served_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of tables that collecting and publishing jobs over ``tables_dir`` keep up to date.
+
+    It holds the given observations with all collected feeds, and the index history with all published runs. Every
+    report takes it as its tables folder, and then shows what the last run published.
+    """
+    return store_path(spark, tables_dir, "served")
+
+
 def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw fare observations of the tables folder, read with the declared schema (times in UTC).
 
@@ -79,7 +88,7 @@ def flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
     location = table_location(tables_dir, "fare_observations")
     if not path_exists(spark, location):
         return flag_observations(observations(spark, tables_dir))
-    return stored_flags(spark, location, raw_version(spark, tables_dir), store_path(spark, tables_dir, FLAGS_TABLE))
+    return stored_flags(spark, location, store_path(spark, tables_dir, FLAGS_TABLE))
 
 
 def usable_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,17 +1,13 @@
-"""Stored duplicate and outlier flags, kept up to date month by month.
+"""Stored duplicate and outlier flags: one table, partitioned by departure month.
 
 Duplicates and outlier groups lie within one departure date, so files added to the raw table can only change the flags
-of the departure months they hold rows for. An update flags those months anew, in a folder of its own, and then
-publishes a list of the month folders that make up the new version; all other months stay where they are. A reader
-sees a whole version or none, and jobs that update at the same time don't disturb each other.
+of the departure months they hold rows for. Those partitions are overwritten, all others stay as they are. The files
+that the flags cover are listed last, so an update that was stopped is done again. Two jobs should not update the flags
+of one raw table at the same time.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +15,7 @@ from pyspark.sql import types as T
 from fareindex.functions.columns import utc_day
 from fareindex.operators.clean import flag_observations
 from fareindex.schema import RAW_SCHEMA
-from fareindex.sources.tables import path_exists
+from fareindex.sources.tables import path_exists, write_partition
 
 FLAGGED_SCHEMA = T.StructType(
     RAW_SCHEMA.fields
@@ -33,48 +29,29 @@ def flag_month() -> Column:
     return F.coalesce(F.date_format("departure_date", "yyyy-MM"), F.concat(F.lit("undated-"), observed))
 
 
-def stored_flags(spark: SparkSession, raw_path: str, version: str, store: str) -> DataFrame:
-    """Flagged rows of the raw table at ``raw_path``, whose present files are known as ``version``."""
-    published = f"{store}/versions/version={version}"
-    folders = _published(spark, published)
-    if not folders:
-        _update(spark, raw_path, published, store)
-        folders = _published(spark, published)
-    return spark.read.schema(FLAGGED_SCHEMA).parquet(*folders)
-
-
-def _published(spark: SparkSession, path: str) -> list[str]:
-    """Month folders of a version, none if it isn't there yet."""
-    try:
-        rows = spark.read.schema("run string, folder string").parquet(path).collect()
-    except AnalysisException:
-        return []
-    # Jobs that updated at once have published a list each; any of them is whole.
-    return [r["folder"] for r in rows if r["run"] == rows[0]["run"]]
-
-
-def _update(spark: SparkSession, raw_path: str, published: str, store: str) -> None:
-    run = f"r{uuid.uuid4().hex}"  # never read back as a number
+def stored_flags(spark: SparkSession, raw_path: str, store: str) -> DataFrame:
+    """Flagged rows of the raw table at ``raw_path``, kept in the folder ``store`` and brought up to date first."""
+    flags, covered = f"{store}/flags", f"{store}/files"
     files = spark.read.format("binaryFile").load(raw_path).select("path", "length", "modificationTime")
+    months = None
+    if path_exists(spark, covered):
+        listed = files.withColumn("n", F.lit(1)).union(spark.read.parquet(covered).withColumn("n", F.lit(-1)))
+        changed = listed.groupBy(*files.columns).agg(F.sum("n").alias("n")).where("n <> 0").select("path", "n").collect()
+        if not changed:
+            return _read(spark, flags)
+        if all(r["n"] > 0 for r in changed):  # files were only added
+            added = spark.read.schema(RAW_SCHEMA).parquet(*[r["path"] for r in changed])
+            months = [r[0] for r in added.select(flag_month()).distinct().collect()]
     raw = spark.read.schema(RAW_SCHEMA).parquet(raw_path)
-    kept: dict[str, str] = {}
-    if path_exists(spark, f"{store}/versions"):
-        versions = spark.read.parquet(f"{store}/versions")
-        last = versions.agg(F.max_by("run", "made_at")).first()[0]
-        before = spark.read.parquet(f"{store}/files/run={last}")
-        if before.join(files, before.columns, "left_anti").isEmpty():  # files were only added
-            added = [r[0] for r in files.join(before, files.columns, "left_anti").select("path").collect()]
-            new = spark.read.schema(RAW_SCHEMA).parquet(*added) if added else raw.limit(0)
-            touched = [r[0] for r in new.select(flag_month()).distinct().collect()]
-            kept = {r["month"]: r["folder"] for r in versions.where(F.col("run") == last).collect()
-                    if r["month"] not in touched}
-            raw = raw.where(flag_month().isin(touched))
-    data = f"{store}/flags/run={run}"
-    flagged = flag_observations(raw).withColumn("month", flag_month())
-    flagged.hint("rebalance", F.col("month")).write.partitionBy("month").parquet(data)
-    written = spark.read.parquet(data).select("month").distinct().collect() if path_exists(spark, data) else []
-    folders = kept | {r["month"]: f"{data}/month={r['month']}" for r in written}
-    files.write.parquet(f"{store}/files/run={run}")
-    rows = [(month, folder, time.time()) for month, folder in folders.items()] or [(None, data, time.time())]
-    spark.createDataFrame(rows, "month string, folder string, made_at double").coalesce(1).write.parquet(
-        f"{published}/run={run}")
+    if months is None:
+        flagged = flag_observations(raw).withColumn("month", flag_month()).hint("rebalance", F.col("month"))
+        flagged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(flags)
+    else:
+        flagged = flag_observations(raw.where(flag_month().isin(months)))
+        write_partition(flagged.withColumn("month", flag_month()), flags, "month")
+    files.write.mode("overwrite").parquet(covered)
+    return _read(spark, flags)
+
+
+def _read(spark: SparkSession, flags: str) -> DataFrame:
+    return spark.read.schema(FLAGGED_SCHEMA).parquet(flags).select(*FLAGGED_SCHEMA.fieldNames())

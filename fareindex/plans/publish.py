@@ -7,41 +7,39 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareindex.operators import clean as C
 from fareindex.operators import serving as S
 from fareindex.plans import feeds
 from fareindex.plans.cleaning import ALERTS_TABLE, CLEAN_TABLE, RAW_TABLE, batch_key, run_daily_batch
-from fareindex.plans.common import CLEAN_CTES, DEFAULT_BATCH_TIME, index_history, observations, store_path
+from fareindex.plans.common import (
+    CLEAN_CTES, DEFAULT_BATCH_TIME, flagged, index_history, observations, served_dir, store_path,
+)
 from fareindex.plans.indices import INDEX_TABLE
-from fareindex.schema import INDEX_HISTORY_SCHEMA, RAW_SCHEMA, ROUTE
+from fareindex.schema import INDEX_HISTORY_SCHEMA, ROUTE
 from fareindex.sources.ingest import append_new_rows, with_obs_month
-from fareindex.sources.tables import conform, path_exists, write_batch
+from fareindex.sources.tables import conform, read_table_or_empty, table_location, write_batch
+
+SERVED_HISTORY_TABLE = "served/route_index_history.parquet"
 
-SERVED_HISTORY_TABLE = "route_index_history"
+# Lists that reports look names up in; they are served as given.
+LOOKUP_TABLES = ("cities", "carrier_aliases", "tracked_routes")
 
 # Run instant when none is given: an hour after the other jobs' one, so no job replaces another's batch.
 PUBLISH_TIME = DEFAULT_BATCH_TIME + dt.timedelta(hours=1)
 
 
-def served_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored index history together with the rows of all runs published since."""
-    history = index_history(spark, tables_dir)
-    path = store_path(spark, tables_dir, SERVED_HISTORY_TABLE)
-    if not path_exists(spark, path):
-        return history
-    return history.unionByName(conform(spark.read.parquet(path), INDEX_HISTORY_SCHEMA))
-
-
 def append_to_history(spark: SparkSession, tables_dir: str, index_rows: DataFrame, batch_time: dt.datetime) -> None:
     """Append one run's index rows to the served history, replacing that run's if it was published before.
 
-    Ids continue above those of the other runs, in route order; there is one row per route to number.
+    The served history starts with the given one. Ids continue above those of the other runs, in route order; there is
+    one row per route to number.
     """
-    others = served_history(spark, tables_dir).where(F.col("computed_at_utc") != F.lit(batch_time))
+    path = store_path(spark, tables_dir, SERVED_HISTORY_TABLE)
+    write_batch(index_history(spark, tables_dir), path, "run", "given")
+    served = index_history(spark, served_dir(spark, tables_dir))
+    others = served.where(F.col("computed_at_utc").isNull() | (F.col("computed_at_utc") != F.lit(batch_time)))
     last_id = others.select(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     numbered = index_rows.withColumn("id", F.lit(last_id) + F.row_number().over(Window.orderBy(*ROUTE)))
-    write_batch(conform(numbered, INDEX_HISTORY_SCHEMA), store_path(spark, tables_dir, SERVED_HISTORY_TABLE),
-                "run", batch_key(batch_time))
+    write_batch(conform(numbered, INDEX_HISTORY_SCHEMA), path, "run", batch_key(batch_time))
 
 
 def collect_and_publish(spark: SparkSession, tables_dir: str, batch_time: dt.datetime = PUBLISH_TIME) -> DataFrame:
@@ -49,23 +47,27 @@ def collect_and_publish(spark: SparkSession, tables_dir: str, batch_time: dt.dat
 
     ``batch_time`` must be later than that of earlier runs. Every step skips or
     replaces what it stored before, so a run that stopped can be repeated. An
-    error in any step ends the run before the history changes.
+    error in any step ends the run before the history changes. Reports over
+    :func:`fareindex.plans.common.served_dir` read the observations, flags and
+    index history that this run stored.
     """
-    raw_path = store_path(spark, tables_dir, RAW_TABLE)
-    append_new_rows(with_obs_month(observations(spark, tables_dir)), raw_path, partition_by="obs_month")
+    served = served_dir(spark, tables_dir)
+    append_new_rows(with_obs_month(observations(spark, tables_dir)), store_path(spark, tables_dir, RAW_TABLE),
+                    partition_by="obs_month")
     feeds.offers_to_observations(spark, tables_dir)
     feeds.payloads_to_observations(spark, tables_dir)
     feeds.tariff_to_band_observations(spark, tables_dir)
-    raw = conform(spark.read.parquet(raw_path), RAW_SCHEMA)
+    for name in LOOKUP_TABLES:
+        read_table_or_empty(spark, tables_dir, name).write.mode("overwrite").parquet(table_location(served, name))
     index_rows = run_daily_batch(
-        C.flag_observations(raw),
+        flagged(spark, served),
         batch_time,
         store_path(spark, tables_dir, CLEAN_TABLE),
         store_path(spark, tables_dir, INDEX_TABLE),
         store_path(spark, tables_dir, ALERTS_TABLE),
     )
     append_to_history(spark, tables_dir, index_rows, batch_time)
-    return S.latest_with_previous(served_history(spark, tables_dir), batch_time)
+    return S.latest_with_previous(index_history(spark, served), batch_time)
 
 
 COLLECT_AND_PUBLISH_SQL = feeds.FEED_OBS_CTES + """

@@ -23,9 +23,9 @@ def table_location(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read one stored table with its declared schema."""
+    """Read one stored table with its declared schema; columns it is partitioned by besides are left out."""
     schema = schema or TABLE_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_location(base_dir, name))
+    return spark.read.schema(schema).parquet(table_location(base_dir, name)).select(*schema.fieldNames())
 
 
 def read_table_or_empty(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from fareindex.operators import collection as K
 from fareindex.operators import index as I
-from fareindex.plans import publish
+from fareindex.plans import feeds, publish, reports, serving
 from fareindex.plans.cleaning import ALERTS_TABLE, CLEAN_TABLE, RAW_TABLE, batch_key
-from fareindex.plans.common import store_path
-from fareindex.schema import RAW_SCHEMA
+from fareindex.plans.common import index_history, served_dir, store_path
+from fareindex.schema import OFFER_RESULTS_SCHEMA, RAW_SCHEMA
+from fareindex.sources.ingest import append_feed_rows, append_new_rows, with_obs_month
 from fareindex.sources.tables import conform
 
 COLUMNS = """id long, observed_at_utc timestamp, source_tier string, source_detail string, origin string,
@@ -55,10 +56,40 @@ def test_next_run_follows_the_published_one(spark, own_tables):
     later = publish.PUBLISH_TIME + dt.timedelta(hours=12)
     second = publish.collect_and_publish(spark, own_tables, later).where("is_new").collect()
     assert second and all(r.previous_value == first[r.origin, r.destination].index_value for r in second)
-    ids = publish.served_history(spark, own_tables).select("id")
+    ids = index_history(spark, served_dir(spark, own_tables)).select("id")
     assert ids.count() == ids.distinct().count()
 
 
+def test_reports_over_the_served_tables_show_what_was_published(spark, own_tables):
+    published = {(r.origin, r.destination): r.index_value for r in publish.collect_and_publish(spark, own_tables).collect()}
+    served = served_dir(spark, own_tables)
+    carriers = reports.airline_stats(spark, served)
+    added = carriers.join(reports.airline_stats(spark, own_tables), carriers.columns, "left_anti")
+    assert added.count() > 0  # carriers whose collected fares count
+    shown = {(r.origin, r.destination): r.index_value for r in serving.index_latest(spark, served).collect()}
+    assert shown == published
+    for report in (serving.route_map, reports.unknown_codes):
+        report(spark, served).count()
+
+
+def test_feed_rows_of_any_key_are_stored_once_above_all_ids(spark, tmp_path):
+    # Made-up offers whose keys exceed 32 bits, one of them near the end of BIGINT.
+    def mapped(keys):
+        offers = spark.createDataFrame([(k, "2025-03-01 10:00:00", "KVR", "TPZ", "₹4,500") for k in keys],
+                                       "offer_id long, observed_at_utc string, origin string, destination string, price string")
+        rows = feeds.FD.offers_to_observations(conform(offers, OFFER_RESULTS_SCHEMA))
+        return feeds.FD.with_feed_key(rows, "offer_id")
+
+    target = str(tmp_path / "raw")
+    given = observed(spark, [offer(10**18 + 5 * 10**17, dt.datetime(2025, 1, 1), 100.0)])
+    append_new_rows(with_obs_month(given), target, partition_by="obs_month")
+    for keys in ([3 * 10**9, 10**10], [10**10, 7, 9 * 10**18], [7]):
+        append_feed_rows(mapped(keys), target)
+    stored = spark.read.schema("id long, feed_key long").parquet(target).orderBy("id").collect()
+    assert [r.feed_key for r in stored] == [None, 3 * 10**9, 10**10, 7, 9 * 10**18]
+    assert len({r.id for r in stored}) == 5
+
+
 def test_index_at_runs_counts_up_and_repeats_quiet_runs(spark):
     rows = observed(spark, [
         offer(1, dt.datetime(2025, 1, 1, 0, 30), 100.0),

@@ -123,8 +123,7 @@ def test_new_files_bring_only_their_departure_months_up_to_date(spark, tmp_path)
 
     def flags():
         found = flagged(spark, str(tmp_path))
-        folders = {os.path.dirname(f) for f in found.inputFiles()}
-        return {r.id: r.is_duplicate for r in found.collect()}, folders
+        return {r.id: r.is_duplicate for r in found.collect()}, set(found.inputFiles())
 
     add([(1, 4, 5.0), (2, 5, 5.0), (3, None, 5.0)])
     first, before = flags()
