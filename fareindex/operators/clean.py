@@ -135,11 +135,8 @@ def is_usable() -> Column:
 
 def is_usable_lenient() -> Column:
     """Serving-layer predicate: flags false or NULL, and a price present."""
-    return (
-        (~F.coalesce(F.col("is_duplicate"), F.lit(False)))
-        & (~F.coalesce(F.col("is_outlier"), F.lit(False)))
-        & F.col("price").isNotNull()
-    )
+    unset = lambda flag: F.col(flag).isNull() | ~F.col(flag)  # a form that scans can filter by
+    return unset("is_duplicate") & unset("is_outlier") & F.col("price").isNotNull()
 
 
 def usable(flagged: DataFrame) -> DataFrame:

@@ -262,13 +262,15 @@ def most_recent(rows: DataFrame, n: int, ts: str = "observed_at_utc", tie: str =
     An ordered take sends up to ``n`` rows from every partition to one task.
     Rows are therefore first counted per UTC day (one row per day); the latest
     day from which at least ``n`` rows remain bounds a filter, and the ordered
-    take runs only on the rows of those last days.
+    take runs only on the rows of those last days. The filter compares the time
+    itself, so a Parquet scan skips whatever is older.
     """
     days = rows.groupBy(F.to_date(ts).alias("d")).agg(F.count(F.lit(1)).alias("c"))
     from_end = Window.orderBy(F.desc("d")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cutoff = days.select("d", F.sum("c").over(from_end).alias("cum")).where(F.col("cum") >= n).agg(
-        F.max("d")).scalar()
-    recent = rows.where(F.coalesce(F.to_date(ts) >= cutoff, F.lit(True)))
+    enough = days.select("d", F.sum("c").over(from_end).alias("cum")).where(F.col("cum") >= n)
+    everything = F.lit("0001-01-01").cast("timestamp")  # with fewer rows than asked for
+    cutoff = enough.agg(F.coalesce(F.max("d").cast("timestamp"), everything)).scalar()
+    recent = rows.where((F.col(ts) >= cutoff) | F.col(ts).isNull())
     return recent.orderBy(F.desc(ts), F.desc(tie)).limit(n)
 
 

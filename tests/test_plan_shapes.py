@@ -48,6 +48,12 @@ def test_flag_filters_and_pruning_reach_the_scan(spark, tables_small, capsys):
     assert "raw_ref" not in scan and "source_detail" not in scan
 
 
+def test_latest_fares_skip_older_rows_in_the_scan(spark, tables_small, capsys):
+    for report in (reports.fares_latest, reports.recent_fares):
+        pushed = re.findall(r"PushedFilters: (.*)", plan_text(report(spark, tables_small), capsys))
+        assert any("GreaterThanOrEqual(observed_at_utc" in p and "is_outlier" in p for p in pushed)
+
+
 def test_first_hits_per_route_are_cut_before_the_shuffle(spark, tables_small, capsys):
     assert "WindowGroupLimit" in plan_text(anomalies.static_z_alerts(spark, tables_small), capsys)
 
