@@ -195,7 +195,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, full: int = 2048,
     inside = Window.partitionBy("length", "part").orderBy("doc_id", "piece", "ids_crc32")
     numbered = (
         grouped.withColumn("number", F.row_number().over(inside) - 1)
-        .join(F.broadcast(sizes.select("length", "part", before.alias("before"))), ["length", "part"])
+        .join(sizes.select("length", "part", before.alias("before")), ["length", "part"])  # both lie by these keys
         .select(*columns, (F.col("number") + F.col("before")).alias("number"))
     )
 

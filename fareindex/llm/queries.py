@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,8 +66,13 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def surrogate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with personal data replaced; the key comes from SURROGATE_KEY where that is set."""
-    return replace_personal_data(table(spark, tables_dir, "documents"), os.environ.get("SURROGATE_KEY", "fareindex"))
+    """Every document with personal data replaced.
+
+    The key comes from SURROGATE_KEY. Without one each run draws its own, so nobody can look up the surrogate of a
+    guessed value, and surrogates of different runs don't match.
+    """
+    key = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+    return replace_personal_data(table(spark, tables_dir, "documents"), key)
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

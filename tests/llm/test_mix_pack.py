@@ -15,6 +15,7 @@ import corpus_pipeline
 from fareindex.llm.mixing import capped_shares, mix_sources, mixed_documents
 from fareindex.llm.packing import pack_documents, plan_packing
 from fareindex.llm.queries import URL_RULES, tokenizer_file
+from fareindex.llm.queries import surrogate_texts
 from fareindex.llm.surrogates import assign_surrogates, replace_personal_data
 from fareindex.llm.url_filter import judge_urls
 
@@ -109,6 +110,16 @@ def test_surrogates_stay_distinct(spark):
     assert found.select("surrogate").distinct().count() == 6000
 
 
+def test_surrogates_without_a_key_differ_from_run_to_run(spark, documents, tmp_path, monkeypatch):
+    # A made-up address.
+    documents(["write to anna.smith@example.com today"]).write.parquet(str(tmp_path / "documents.parquet"))
+    run = lambda: surrogate_texts(spark, str(tmp_path)).first().text
+    monkeypatch.delenv("SURROGATE_KEY", raising=False)
+    assert len({run(), run(), run()}) == 3
+    monkeypatch.setenv("SURROGATE_KEY", "made-up key")
+    assert run() == run()
+
+
 def test_shares_are_capped_and_add_up():
     share = capped_shares({"a": 10, "b": 100, "c": 100, None: 0}, {"a": 5, "b": 2, "c": 1, None: 5}, 315)
     assert share["a"] == 20 and abs(sum(share.values()) - 315) < 1e-9 and share[None] == 0
