@@ -7,23 +7,22 @@ batch stamp.
 Plan shape (chosen for skewed data, where one route or one key may hold a
 large share of all rows):
 
-* Duplicates: the first row of each duplicate key is found with an
-  aggregate (``min`` of ``(observed_at_utc, id)`` packed in one decimal),
-  which Spark combines map-side in a hash aggregate, so a hot key never
-  gathers its rows in one task. The winners are
-  joined back on ``id``, which is unique and spreads evenly.
+* Duplicates: a window over each duplicate key. A key holds what one carrier
+  asked for one departure day of one route within one hour, so even a busy
+  route is dealt to many tasks, and whole rows are shuffled only once.
 * Outliers: exact quartiles per (route, departure day) with the ``percentile``
   aggregate, also combined map-side (its buffer is a value -> count map, so it
   is bounded by distinct prices, not rows). The fences table has one row per
-  group and is joined back on the group key; adaptive execution broadcasts it
-  when its measured size is small and splits skewed partitions when it is not.
+  group and is joined back on the group key. A caller that has stored it can
+  pass it on, so that a small one is broadcast and no row is shuffled for it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareindex.functions.columns import hour_bucket
@@ -112,14 +111,22 @@ def outlier_fences(obs: DataFrame) -> DataFrame:
     )
 
 
-def flag_observations(obs: DataFrame) -> DataFrame:
-    """Raw columns plus ``is_duplicate`` and ``is_outlier``; one row per input row."""
+def flag_observations(obs: DataFrame, fences: DataFrame | None = None, gathered_by: Sequence[str] = ()) -> DataFrame:
+    """Raw columns plus ``is_duplicate`` and ``is_outlier``; one row per input row.
+
+    ``fences`` are those of :func:`outlier_fences` if they are known already. ``gathered_by`` names columns by which
+    ``obs`` is partitioned; they must follow from the duplicate key, are kept, and save another shuffle.
+    """
     price = F.col("price").cast("double")
     outlier = F.coalesce((price < F.col("fence_lo")) | (price > F.col("fence_hi")), F.lit(False))
+    by_time = Window.partitionBy(*gathered_by, *DUPLICATE_KEY).orderBy(
+        F.asc_nulls_last("observed_at_utc"), F.asc_nulls_last("id")).rowsBetween(Window.unboundedPreceding, 0)
+    first_id = F.first(F.when(F.col("observed_at_utc").isNotNull(), F.col("id")), ignorenulls=True).over(by_time)
     return (
-        obs.join(outlier_fences(obs), OUTLIER_GROUP, "left")
-        .join(first_of_keys(obs), F.col("id") == F.col("first_id"), "left")
-        .select(*RAW_COLUMNS, F.col("first_id").isNull().alias("is_duplicate"), outlier.alias("is_outlier"))
+        obs.join(outlier_fences(obs) if fences is None else fences, OUTLIER_GROUP, "left")
+        .select(*RAW_COLUMNS, *gathered_by, hour_bucket().alias("hour_bucket"), outlier.alias("is_outlier"))
+        .withColumn("is_duplicate", ~F.coalesce(F.col("id") == first_id, F.lit(False)))
+        .select(*RAW_COLUMNS, "is_duplicate", "is_outlier", *gathered_by)
     )
 
 

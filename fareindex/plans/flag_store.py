@@ -12,16 +12,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareindex.functions.columns import utc_day
-from fareindex.operators.clean import flag_observations
-from fareindex.schema import RAW_SCHEMA
-from fareindex.sources.tables import path_exists, write_partition
+from fareindex.functions.columns import hour_bucket, utc_day
+from fareindex.operators.clean import flag_observations, outlier_fences
+from fareindex.schema import OUTLIER_GROUP, RAW_SCHEMA
+from fareindex.sources.tables import gather, path_exists
 
 FLAGGED_SCHEMA = T.StructType(
     RAW_SCHEMA.fields
     + [T.StructField("is_duplicate", T.BooleanType()), T.StructField("is_outlier", T.BooleanType())]
 )
 
+# Outlier fences, one for each route and departure day, that every task may hold: some 100 MB.
+MOST_BROADCAST_FENCES = 1_000_000
+
 
 def flag_month() -> Column:
     """Departure month of a row; a row without departure date goes by the month it was observed in."""
@@ -42,13 +45,18 @@ def stored_flags(spark: SparkSession, raw_path: str, store: str) -> DataFrame:
         if all(r["n"] > 0 for r in changed):  # files were only added
             added = spark.read.schema(RAW_SCHEMA).parquet(*[r["path"] for r in changed])
             months = [r[0] for r in added.select(flag_month()).distinct().collect()]
-    raw = spark.read.schema(RAW_SCHEMA).parquet(raw_path)
-    if months is None:
-        flagged = flag_observations(raw).withColumn("month", flag_month()).hint("rebalance", F.col("month"))
-        flagged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(flags)
-    else:
-        flagged = flag_observations(raw.where(flag_month().isin(months)))
-        write_partition(flagged.withColumn("month", flag_month()), flags, "month")
+    raw = spark.read.schema(RAW_SCHEMA).parquet(raw_path).withColumn("month", flag_month())
+    if months is not None:
+        raw = raw.where(F.col("month").isin(months))
+    outlier_fences(raw).write.mode("overwrite").parquet(f"{store}/fences")
+    fences = spark.read.parquet(f"{store}/fences")
+    if fences.count() <= MOST_BROADCAST_FENCES:
+        fences = F.broadcast(fences)
+    # Month and hour follow from the duplicate key, so its rows stay together in the one shuffle before the write.
+    rows = gather(raw, "month", F.xxhash64(*OUTLIER_GROUP, hour_bucket()))
+    flagged = flag_observations(rows, fences, gathered_by=["month", "split"]).drop("split")
+    replaced = "static" if months is None else "dynamic"
+    flagged.write.mode("overwrite").option("partitionOverwriteMode", replaced).partitionBy("month").parquet(flags)
     files.write.mode("overwrite").parquet(covered)
     return _read(spark, flags)
 

@@ -6,10 +6,12 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from fareindex.operators.clean import flag_observations
+from fareindex.operators.clean import flag_observations, outlier_fences
 from fareindex.plans import anomalies, forecasts, indices, reports, serving
-from fareindex.sources.tables import read_table
+from fareindex.plans.flag_store import flag_month
+from fareindex.sources.tables import gather, read_table
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -39,6 +41,15 @@ def test_duplicate_aggregate_is_hash_based(spark, tables_small, capsys):
     assert "SortAggregate" not in text and "HashAggregate" in text
 
 
+def test_stored_flags_shuffle_whole_rows_once(spark, tables_small, tmp_path, capsys):
+    raw = read_table(spark, tables_small, "fare_observations").withColumn("month", flag_month())
+    outlier_fences(raw).write.parquet(str(tmp_path / "fences"))
+    fences = F.broadcast(spark.read.parquet(str(tmp_path / "fences")))
+    rows = gather(raw, "month", F.hash("origin", "destination"))
+    text = plan_text(flag_observations(rows, fences, gathered_by=["month", "split"]), capsys)
+    assert len(re.findall(r"^\(\d+\) Exchange$", text, re.M)) == 1
+
+
 def test_flag_filters_and_pruning_reach_the_scan(spark, tables_small, capsys):
     text = plan_text(reports.airline_stats(spark, tables_small), capsys)
     details = re.search(r"\n\(\d+\) Scan parquet.*?\n\n", text, re.S)
