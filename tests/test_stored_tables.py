@@ -14,6 +14,7 @@ from fareindex.plans.common import flagged, store_path, usable_rows
 from fareindex.run import available_queries
 from fareindex.schema import RAW_SCHEMA, TABLE_SCHEMAS
 from fareindex.sources.ingest import append_new_rows, ingest, with_obs_month
+from fareindex.sources import tables
 from fareindex.sources.tables import conform, empty_frame, write_partition
 
 MARCH, MAY = dt.datetime(2025, 3, 5), dt.datetime(2025, 5, 5)
@@ -33,6 +34,15 @@ def test_id_delivered_again_in_another_month_is_not_appended(spark, tmp_path):
     assert sorted(r.id for r in spark.read.parquet(target).collect()) == [1, 2, 3]
 
 
+def test_large_month_is_appended_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_ROWS", 100, raising=False)
+    rows = [(i, MARCH + dt.timedelta(hours=i % 300), 5.0) for i in range(1000)]
+    append_new_rows(with_obs_month(raw(spark, rows)), str(tmp_path / "raw"), partition_by="obs_month")
+    stored = spark.read.parquet(str(tmp_path / "raw"))
+    sizes = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == stored.select("id").distinct().count() == 1000 and max(sizes) < 500
+
+
 def test_upsert_moves_a_corrected_row_to_its_new_month(spark, tmp_path):
     target = str(tmp_path / "clean")
     cleaning.upsert_by_id(raw(spark, [(1, MARCH, 5.0)]), target)
