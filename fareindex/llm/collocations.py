@@ -1,9 +1,9 @@
 """Phrases of two or three words that occur together more often than their parts would by chance, for each language.
 
-Counts are kept as stripes: a prefix of one or two words holds a counter of the words that follow it, and an entry for
-all other occurrences. Stripes of different tasks are merged entry by entry. The merged stripes answer every question:
-an entry is the count of a longer phrase, the sum over a stripe that of its prefix, and its largest entry tells whether
-a longer phrase covers the prefix.
+Counts are kept as stripes: a prefix of one or two words holds a counter of the words that follow it. A single word's
+stripe also has an entry for all other occurrences, so its sum is the count of the word; a pair is counted by its entry in
+the stripe of its first word. Stripes of different tasks are merged entry by entry. The merged stripes answer every
+question: an entry is the count of a longer phrase, and the largest one tells whether a longer phrase covers the prefix.
 
 A phrase is no more frequent than its parts. So a first pass counts hashes of words and of pairs, and a second one hashes
 of three words whose pairs may both be frequent. Stripes then name a following word only where the longer phrase may be
@@ -25,7 +25,9 @@ from fareindex.llm.tables import spread_join, stored
 from fareindex.llm.words import hash_spans, mix, text_buffer, text_chunks, word_spans
 
 MOST_FILTER_BITS = 1 << 28  # 32 MB
+COUNTED_BITS = np.uint64((1 << 40) - 1)  # of a hash; more than the filter tells apart, and fewer bytes to shuffle
 CHUNK_BYTES = 1 << 20  # text counted at once; the arrays for it take some forty times as much
+TASK_WORDS = 16_000_000  # words whose phrases one task may merge before the shuffle, some 100 MB of text
 
 _PIECE_END = np.zeros(256, bool)
 _PIECE_END[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -102,7 +104,7 @@ def _frequent_filter(documents: DataFrame, min_count: int, pairs: np.ndarray | N
         for words in _chunks(batches):
             one, two, three = words.hashes()
             hashes = np.concatenate([one, two[words.followed]]) if pairs is None else three[_triples(words, two, pairs)[1]]
-            hashes, n = np.unique(hashes, return_counts=True)
+            hashes, n = np.unique(hashes & COUNTED_BITS, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
 
     counts = documents.mapInArrow(hash_counts, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
@@ -151,10 +153,9 @@ def _stripes(frequent: np.ndarray, triples: np.ndarray) -> Callable[[Batches], B
             common = np.flatnonzero(_listed(frequent, one))
             if len(common):
                 yield stripes(words, words.lang[common], [words.word[common]], np.where(pair, following, -1)[common])
-            pairs = np.flatnonzero(pair)
+            pairs = np.flatnonzero(triple)
             if len(pairs):
-                third = np.where(triple[pairs], following[pairs + 1], -1)
-                yield stripes(words, words.lang[pairs], [words.word[pairs], following[pairs]], third)
+                yield stripes(words, words.lang[pairs], [words.word[pairs], following[pairs]], following[pairs + 1])
 
     return run
 
@@ -184,16 +185,21 @@ def collocations(documents: DataFrame, min_count: int = 10, covered_percent: int
     each time, other columns are ignored, and an empty table gives an empty result.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    totals = stored(texts.mapInArrow(_word_totals, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n")))
     frequent = _frequent_filter(texts, min_count)
+    # Frequent phrases recur, so fewer tasks with more text each leave fewer counts to shuffle.
+    n_words = totals.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    texts = texts.coalesce(max(2 * documents.sparkSession.sparkContext.defaultParallelism, n_words // TASK_WORDS))
     triples = _frequent_filter(texts, min_count, frequent)
-    totals = texts.mapInArrow(_word_totals, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n"))
     schema = "lang string, first string, second string, followers array<string>, counts array<long>"
     entries = texts.mapInArrow(_stripes(frequent, triples), schema).select(
         "lang", "first", "second", F.inline(F.arrays_zip(F.col("followers").alias("follower"), F.col("counts").alias("n")))
     )
     merged = stored(entries.groupBy("lang", "first", "second", "follower").agg(F.sum("n").alias("n")))
 
-    prefixes = merged.groupBy("lang", "first", "second").agg(F.sum("n").alias("f"))
+    after_words = merged.filter("second = ''")
+    pairs = after_words.filter("follower is not null").select("lang", "first", F.col("follower").alias("second"), F.col("n").alias("f"))
+    prefixes = after_words.groupBy("lang", "first", "second").agg(F.sum("n").alias("f")).unionByName(pairs)
     prefixes = stored(prefixes.filter(F.col("f") >= min_count))
     found = merged.filter((F.col("n") >= min_count) & F.col("follower").isNotNull())
     words = F.when(F.col("second") == "", F.array("first", "follower")).otherwise(F.array("first", "second", "follower"))

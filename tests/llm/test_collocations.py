@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from fareindex.llm import collocations as module
@@ -63,6 +65,16 @@ def test_a_full_filter_changes_nothing_and_the_best_stay(spark, rows, monkeypatc
     assert found == brute(rows, 2, keep=5)
 
 
+def test_pairs_have_stripes_only_of_frequent_triples():
+    batch = pa.RecordBatch.from_arrays([pa.array(["a b c a b d"]), pa.array(["en"])], ["text", "lang"])
+    every, none = ~np.zeros(1, np.uint64), np.zeros(1, np.uint64)
+    listed = lambda triples: [r for b in module._stripes(every, triples)(iter([batch])) for r in b.to_pylist()]
+    assert {r["first"] for r in listed(none)} == {*"abcd"}
+    assert not [r for r in listed(none) if r["second"]]
+    after = {(r["first"], r["second"]): dict(zip(r["followers"], r["counts"], strict=True)) for r in listed(every)}
+    assert after["a", "b"] == {"c": 1, "d": 1} and after["a", ""] == {"b": 2}
+
+
 def test_products_beyond_64_bits_are_exact(spark):
     row = spark.createDataFrame([(3_000_000_001, 4_000_000_007, 5_000_000_029)], "a long, l long, r long")
     a, left, right = row.first()
