@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from fareindex.functions.columns import hour_bucket, utc_day
 from fareindex.operators.clean import flag_observations, outlier_fences
 from fareindex.schema import OUTLIER_GROUP, RAW_SCHEMA
-from fareindex.sources.tables import gather, path_exists
+from fareindex.sources.tables import gather, path_exists, small_scans
 
 FLAGGED_SCHEMA = T.StructType(
     RAW_SCHEMA.fields
@@ -56,7 +56,8 @@ def stored_flags(spark: SparkSession, raw_path: str, store: str) -> DataFrame:
     rows = gather(raw, "month", F.xxhash64(*OUTLIER_GROUP, hour_bucket()))
     flagged = flag_observations(rows, fences, gathered_by=["month", "split"]).drop("split")
     replaced = "static" if months is None else "dynamic"
-    flagged.write.mode("overwrite").option("partitionOverwriteMode", replaced).partitionBy("month").parquet(flags)
+    with small_scans(spark):
+        flagged.write.mode("overwrite").option("partitionOverwriteMode", replaced).partitionBy("month").parquet(flags)
     files.write.mode("overwrite").parquet(covered)
     return _read(spark, flags)
 

@@ -43,6 +43,25 @@ def test_large_month_is_appended_by_several_tasks(spark, tmp_path, monkeypatch):
     assert sum(sizes) == stored.select("id").distinct().count() == 1000 and max(sizes) < 500
 
 
+def test_files_are_appended_and_flagged_in_small_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "SCAN_SIZE", "2k", raising=False)
+    source = str(tmp_path / "fare_observations.parquet")
+    raw(spark, [(i, MARCH + dt.timedelta(hours=i), 5.0) for i in range(400)]).repartition(16).write.parquet(source)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    tracker = spark.sparkContext.statusTracker()
+    steps = {
+        "append": lambda: append_new_rows(with_obs_month(spark.read.parquet(source)), str(tmp_path / "raw"), partition_by="obs_month"),
+        "flag": lambda: flagged(spark, str(tmp_path)),
+    }
+    for name, step in steps.items():
+        spark.sparkContext.setJobGroup(f"small pieces: {name}", name)
+        step()
+        stages = [s for j in tracker.getJobIdsForGroup(f"small pieces: {name}") for s in tracker.getJobInfo(j).stageIds]
+        assert max(tracker.getStageInfo(s).numTasks for s in stages if tracker.getStageInfo(s)) >= 16
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == size
+
+
 def test_upsert_moves_a_corrected_row_to_its_new_month(spark, tmp_path):
     target = str(tmp_path / "clean")
     cleaning.upsert_by_id(raw(spark, [(1, MARCH, 5.0)]), target)
